@@ -45,7 +45,9 @@ US_STATES = {
     "Wisconsin": "WI", "Wyoming": "WY",
 }
 
-_STATE_MAP = F.create_map(*[F.lit(x) for kv in US_STATES.items() for x in kv])
+
+def _state_map() -> Column:
+    return F.create_map(*[F.lit(x) for kv in US_STATES.items() for x in kv])
 
 
 def title_case(c) -> Column:
@@ -66,7 +68,7 @@ def state_code(c) -> Column:
     """Two-character values stay; full state names (any case) map to codes."""
     x = _c(c)
     return F.when(F.length(x) == 2, x).otherwise(
-        F.try_element_at(_STATE_MAP, title_case(x)))
+        F.try_element_at(_state_map(), title_case(x)))
 
 
 # Name parts removed when stripping an owner name (exact, case-sensitive).
