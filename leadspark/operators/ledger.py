@@ -489,3 +489,95 @@ def file_acceptance_gate(uploads: DataFrame, accounts: DataFrame, profiles: Data
     passes = ~low & (((pct >= 25) & (pct < 90)) | skip | (F.col("n") < 100))
     reason = F.when(low, "confidence").when(~passes, "distribution")
     return j.select("file_id", "email", passes.alias("passes"), reason.alias("reason"))
+
+
+# ------------------------------------------------------------ ROI funnel
+
+# Improvement of contact, appointment and close rates with scored lists.
+ROI_IMPROVEMENT = {"contact": 1.35, "appointment": 1.25, "close": 1.20}
+
+
+def roi_funnel(accounts: DataFrame, contact_rate: float = 10.0, appointment_rate: float = 30.0,
+               close_rate: float = 20.0, job_value: float = 10000.0) -> DataFrame:
+    """Leads -> contacts -> appointments -> deals -> revenue per account,
+    current and improved. Monthly leads are the account's own monthly
+    allowance (custom rows per month), else its credits."""
+    leads = F.coalesce(F.col("custom_rows_per_month"), F.col("row_credits"), F.lit(0)).cast("double")
+
+    def funnel(prefix, c_rate, a_rate, k_rate):
+        contacts = F.floor(leads * c_rate / 100)
+        appts = F.floor(contacts * a_rate / 100)
+        deals = F.floor(appts * k_rate / 100)
+        return [contacts.cast("bigint").alias(f"{prefix}_contacts"),
+                appts.cast("bigint").alias(f"{prefix}_appointments"),
+                deals.cast("bigint").alias(f"{prefix}_deals"),
+                F.floor(deals * job_value).cast("bigint").alias(f"{prefix}_revenue")]
+
+    f = ROI_IMPROVEMENT
+    return accounts.select("email", leads.cast("bigint").alias("monthly_leads"),
+                           *funnel("current", contact_rate, appointment_rate, close_rate),
+                           *funnel("improved", contact_rate * f["contact"], appointment_rate * f["appointment"],
+                                   close_rate * f["close"]))
+
+
+# ------------------------------------------------------ credit deduction
+
+POSTPAID_MARKER = "POSTPAID"
+
+
+def deduct_credits(uploads: DataFrame, accounts: DataFrame, tiers: DataFrame) -> DataFrame:
+    """Per delivered file, in completion order per account and month: the
+    plan allowance left before it, the overrun beyond that allowance, the
+    part covered by credits (the credit balance only decreases, so it is a
+    running sum) and the price of the rest. Lead-generation files and
+    post-paid plans consume no credits."""
+    pt = plan_tiers(tiers)
+    acc = accounts.select("email", F.upper("pricing_plan.plan").alias("_plan"),
+                          F.coalesce(F.col("row_credits"), F.lit(0)).alias("_credits"),
+                          "custom_rows_per_month")
+    d = delivered_uploads(uploads).filter(F.col("completion_date").isNotNull()) \
+        .withColumn("_src", F.lower(F.trim("source"))) \
+        .select("file_id", "email", "rows", "completion_date", "_src",
+                F.date_trunc("month", "completion_date").alias("_month"))
+    d = number_rows(d, ["email", "_month"], ["completion_date", "file_id"], name="_k", running={"_used": "rows"})
+    j = resolve_plan(d.join(acc, "email", "left"), "_plan", pt.select("plan"), "plan")
+    j = j.join(pt.select("plan", "tiers", "monthly_rows"), "plan", "left")
+    limit = F.when(F.col("plan") == "CUSTOM", F.coalesce("custom_rows_per_month", F.lit(0))) \
+        .otherwise(F.coalesce("monthly_rows", F.lit(0)))
+    exempt = F.coalesce(F.col("_src") == "lead_generation", F.lit(False)) | F.col("plan").contains(POSTPAID_MARKER)
+    remaining = F.greatest(F.lit(0), limit - (F.col("_used") - F.col("rows")))
+    overrun = F.when(exempt, 0).otherwise(F.greatest(F.lit(0), F.col("rows") - remaining))
+    j = j.withColumn("remaining_before", remaining.cast("bigint")).withColumn("overrun", overrun.cast("bigint"))
+    j = number_rows(j, ["email"], ["completion_date", "file_id"], name="_o", running={"_over": "overrun"})
+    credits = F.coalesce(F.col("_credits"), F.lit(0))
+    before = F.greatest(F.lit(0), credits - (F.col("_over") - F.col("overrun")))
+    from_credits = F.least(before, F.col("overrun"))
+    j = j.withColumn("from_credits", from_credits.cast("bigint")) \
+        .withColumn("billable", (F.col("overrun") - F.col("from_credits")).cast("bigint")) \
+        .withColumn("balance_after", (before - F.col("from_credits")).cast("bigint"))
+    return j.select("file_id", "email", "plan", "rows", "remaining_before", "overrun", "from_credits", "billable",
+                    tier_amount("billable", "tiers").alias("amount"), "balance_after")
+
+
+def monthly_billing_run(accounts: DataFrame, uploads: DataFrame, payments: DataFrame, tiers: DataFrame,
+                        year: int = 2025, month: int = 6) -> DataFrame:
+    """Month-end run: post-paid invoices, roll-over credits and repriced
+    failed payments, combined into one update row per account."""
+    last_day = (dt.date(year + (month == 12), month % 12 + 1, 1) - dt.timedelta(days=1)).isoformat()
+    inv = postpaid_invoices(accounts, uploads, tiers, year, month).select(
+        "email", F.col("amount").alias("invoice_amount"), "cohort", F.col("status").alias("invoice_status"))
+    roll = rollover_credits(accounts, uploads, tiers, last_day).select("email", "added", "new_roll_over")
+    rep = reprice_failed_payments(payments, accounts, tiers).groupBy("email").agg(
+        F.count(F.lit(1)).alias("repriced_payments"), F.sum("amount").cast("decimal(18,4)").alias("repriced_amount"))
+    base = accounts.select("email", F.coalesce("roll_over_credits", F.lit(0)).alias("_rolled"))
+    out = base.join(inv, "email", "left").join(roll, "email", "left").join(rep, "email", "left")
+    return out.select("email", "invoice_amount", "cohort", "invoice_status",
+                      F.coalesce("added", F.lit(0)).cast("bigint").alias("rolled_over"),
+                      F.coalesce("new_roll_over", "_rolled").cast("bigint").alias("roll_over_credits"),
+                      F.coalesce("repriced_payments", F.lit(0)).cast("bigint").alias("repriced_payments"),
+                      "repriced_amount")
+
+
+def write_billing_run(run: DataFrame, path: str, year: int, month: int) -> None:
+    """Write the run's account updates to ``path/period=YYYY-MM`` (idempotent)."""
+    run.write.mode("overwrite").parquet(f"{path}/period={year:04d}-{month:02d}")

@@ -63,7 +63,8 @@ def _chunk_fold(v: Column, chunk: Column) -> Column:
     return F.aggregate(chunk, init, step)
 
 
-def similarity_stats(test: DataFrame, train: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def similarity_stats(test: DataFrame, train: DataFrame, chunk_rows: int = CHUNK_ROWS,
+                     carry: tuple = ()) -> DataFrame:
     """Per test row: min, max and mean of cosine similarity, euclidean and
     manhattan distance to every training row (rows need a ``vec``)."""
     tr = train.filter(F.col("vec").isNotNull())
@@ -82,7 +83,7 @@ def similarity_stats(test: DataFrame, train: DataFrame, chunk_rows: int = CHUNK_
     per_vec = part.groupBy("vec").agg(*aggs)
     out_cols = [f"{m}_{k}" for m in MEASURES for k in ("min", "max", "avg")]
     j = test.filter(F.col("vec").isNotNull()).join(per_vec, "vec")
-    return j.select(*KEY, *out_cols)
+    return j.select(*KEY, *carry, *out_cols)
 
 
 def files_by_size(leads: DataFrame) -> DataFrame:
@@ -119,3 +120,38 @@ def centroid_outliers(test: DataFrame, train: DataFrame, q: float = 0.95) -> Dat
     cut = exact_quantiles(tr, "_d", [q], prefix="q").select("q0").scalar()
     t = test.filter(F.col("vec").isNotNull()).withColumn("distance", dist(F.col("vec")))
     return t.select(*KEY, "distance", (F.col("distance") > cut).alias("is_outlier"))
+
+
+def noise_controls(rows: DataFrame, seed: int = 7, widen: float = 3.0, train_share: float = 0.67,
+                   dims: int = 3) -> DataFrame:
+    """Real rows plus one generated control row each, drawn uniformly in
+    [Q1 - widen * IQR, Q3 + widen * IQR] per dimension; every row is
+    assigned to 'train' (share ``train_share``) or 'test' by a seeded hash.
+    Quartiles are exact (``exact_quantiles``)."""
+    from leadspark.operators.sampling import row_uniform
+    r = rows.filter(F.col("vec").isNotNull())
+    bounds = []
+    for i in range(dims):
+        q = exact_quantiles(r.select(F.element_at("vec", i + 1).alias("_x")), "_x", [0.25, 0.75], prefix="q")
+        q1, q3 = q.select("q0").scalar(), q.select("q1").scalar()
+        bounds.append((q1 - widen * (q3 - q1), q3 + widen * (q3 - q1)))
+    real = r.select(*KEY, "vec", F.lit(False).alias("is_generated"))
+    gen = r.select(*KEY, F.array(*[lo + row_uniform(seed + i, *KEY) * (hi - lo) for i, (lo, hi) in enumerate(bounds)])
+                   .alias("vec"), F.lit(True).alias("is_generated"))
+    both = real.unionByName(gen)
+    u = row_uniform(seed + 100, *KEY, "is_generated")
+    return both.withColumn("split", F.when(u < train_share, "train").otherwise("test"))
+
+
+def best_measure(stats: DataFrame, measures=("cos_avg", "euc_avg", "man_avg")) -> DataFrame:
+    """Per measure, the share of real rows among the most similar half of
+    real and generated rows; the best measure has the largest share.
+    Cosine is a similarity (higher is closer), the others distances."""
+    from leadspark.operators.ordering import number_rows
+    long = stats.select("is_generated", *[(-F.col(m) if m.startswith("cos") else F.col(m)).alias(m)
+                                          for m in measures]) \
+        .unpivot(["is_generated"], list(measures), "measure", "value").filter(F.col("value").isNotNull())
+    num = number_rows(long, ["measure"], ["value"], name="_pos")
+    n = long.groupBy("measure").agg(F.count(F.lit(1)).alias("_n"))
+    half = num.join(n, "measure").filter(F.col("_pos") <= F.col("_n") / 2)
+    return half.groupBy("measure").agg((F.avg((~F.col("is_generated")).cast("double")) * 100).alias("real_pct"))
