@@ -19,7 +19,7 @@ from leadspark.operators.common import bounded_broadcast
 from leadspark.operators.stats import exact_quantiles
 
 KEY = ["file_id", "line_no"]
-CHUNK_ROWS = 20_000
+CHUNK_ROWS = 4096
 MEASURES = ["cos", "euc", "man"]
 
 
@@ -30,56 +30,78 @@ def lead_vector(market="market_price", area="living_area_sqft", equity="equity_p
     return F.when(m.isNotNull() & a.isNotNull() & e.isNotNull(), v)
 
 
-def _chunk_fold(v: Column, chunk: Column) -> Column:
-    """Fold one chunk of training vectors into min/max/sum per measure."""
-    def measures(t):
-        dot = F.aggregate(F.zip_with(v, t, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-        nv = F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
-        nt = F.sqrt(F.aggregate(t, F.lit(0.0), lambda s, x: s + x * x))
-        cos = F.when((nv > 0) & (nt > 0), dot / (nv * nt))
-        euc = F.sqrt(F.aggregate(F.zip_with(v, t, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x))
-        man = F.aggregate(F.zip_with(v, t, lambda x, y: F.abs(x - y)), F.lit(0.0), lambda s, x: s + x)
-        return cos, euc, man
-
-    init = F.struct(*[F.lit(None).cast("double").alias(f"{m}_{k}") for m in MEASURES for k in ("min", "max")],
-                    *[F.lit(0.0).alias(f"{m}_sum") for m in MEASURES],
-                    *[F.lit(0).cast("long").alias(f"{m}_n") for m in MEASURES])
-
-    def step(acc, t):
-        vals = dict(zip(MEASURES, measures(t)))
-        fields = []
-        for m in MEASURES:
-            x = vals[m]
-            fields.append(F.when(x.isNull(), acc[f"{m}_min"]).otherwise(
-                F.least(F.coalesce(acc[f"{m}_min"], x), x)).alias(f"{m}_min"))
-            fields.append(F.when(x.isNull(), acc[f"{m}_max"]).otherwise(
-                F.greatest(F.coalesce(acc[f"{m}_max"], x), x)).alias(f"{m}_max"))
-        for m in MEASURES:
-            fields.append((acc[f"{m}_sum"] + F.coalesce(vals[m], F.lit(0.0))).alias(f"{m}_sum"))
-        for m in MEASURES:
-            fields.append((acc[f"{m}_n"] + F.when(vals[m].isNotNull(), 1).otherwise(0)).alias(f"{m}_n"))
-        return F.struct(*fields)
-
-    return F.aggregate(chunk, init, step)
+def _block_stats_fn(dims: int):
+    """cogroup function: one test block x one train chunk -> per test
+    vector min / max / sum / count of each measure (numpy, in sub-blocks
+    so memory stays bounded). Built here so it is shipped by value."""
+    sub = 512
+
+    def fn(key, left, right):
+        import numpy as np
+        import pandas as pd
+        cols = ["vec"] + [f"{m}_{k}" for m in ("cos", "euc", "man") for k in ("min", "max", "sum", "n")]
+        if len(left) == 0 or len(right) == 0:
+            return pd.DataFrame({c: [] for c in cols})
+        tv = np.stack(left["vec"].to_numpy()).astype("float64").reshape(len(left), dims)
+        rv = np.stack(right["vec"].to_numpy()).astype("float64").reshape(len(right), dims)
+        nr = np.sqrt((rv * rv).sum(axis=1))
+        out = {c: [] for c in cols[1:]}
+        for i in range(0, len(tv), sub):
+            t = tv[i:i + sub]
+            nt = np.sqrt((t * t).sum(axis=1))
+            diff = t[:, None, :] - rv[None, :, :]
+            euc = np.sqrt((diff * diff).sum(axis=2))
+            man = np.abs(diff).sum(axis=2)
+            den = nt[:, None] * nr[None, :]
+            with np.errstate(invalid="ignore", divide="ignore"):
+                cos = np.where(den > 0, (t @ rv.T) / np.where(den > 0, den, 1.0), np.nan)
+            for name, m in (("cos", cos), ("euc", euc), ("man", man)):
+                ok = ~np.isnan(m)
+                cnt = ok.sum(axis=1)
+                out[f"{name}_min"].append(np.where(cnt > 0, np.nanmin(np.where(ok, m, np.inf), axis=1), np.nan))
+                out[f"{name}_max"].append(np.where(cnt > 0, np.nanmax(np.where(ok, m, -np.inf), axis=1), np.nan))
+                out[f"{name}_sum"].append(np.where(ok, m, 0.0).sum(axis=1))
+                out[f"{name}_n"].append(cnt.astype("int64"))
+        res = {k: np.concatenate(v) for k, v in out.items()}
+        res["vec"] = list(left["vec"].to_numpy())
+        return pd.DataFrame({c: res[c] for c in cols})
+
+    return fn
+
+
+BLOCK_ROWS = 4096
 
 
 def similarity_stats(test: DataFrame, train: DataFrame, chunk_rows: int = CHUNK_ROWS,
-                     carry: tuple = ()) -> DataFrame:
+                     carry: tuple = (), block_rows: int = BLOCK_ROWS, dims: int = 3) -> DataFrame:
     """Per test row: min, max and mean of cosine similarity, euclidean and
-    manhattan distance to every training row (rows need a ``vec``)."""
-    tr = train.filter(F.col("vec").isNotNull())
-    n_chunks = F.greatest(F.lit(1), F.ceil(tr.agg(F.count(F.lit(1))).scalar() / F.lit(chunk_rows)))
+    manhattan distance to every training row (rows need a ``vec``).
+
+    Blocked all-pairs: distinct test vectors are split into blocks and
+    training rows into chunks of exactly ``chunk_rows`` (positions from the
+    skew-safe ``number_rows``); every (block, chunk) pair is one cogroup
+    computed with numpy; partial statistics are combined per test vector.
+    """
     from leadspark.operators.ordering import number_rows
-    ordered = number_rows(tr.select("vec", F.xxhash64("vec").alias("_h")), [], ["_h"], name="_pos")
-    chunks = ordered.select("vec", F.floor((F.col("_pos") - 1) / chunk_rows).alias("_chunk")) \
-        .groupBy("_chunk").agg(F.collect_list("vec").alias("_train"))
-    vecs = test.filter(F.col("vec").isNotNull()).select("vec").distinct() \
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)))
-    part = vecs.join(chunks, "_chunk").select("vec", _chunk_fold(F.col("vec"), F.col("_train")).alias("s"))
+    tv = test.filter(F.col("vec").isNotNull()).select("vec").distinct()
+    tr = train.filter(F.col("vec").isNotNull()).select("vec")
+    n_blocks = F.greatest(F.lit(1), F.ceil(tv.agg(F.count(F.lit(1))).scalar() / F.lit(block_rows)))
+    n_chunks = F.greatest(F.lit(1), F.ceil(tr.agg(F.count(F.lit(1))).scalar() / F.lit(chunk_rows)))
+    left = tv.withColumn("b", F.pmod(F.xxhash64("vec"), n_blocks)) \
+        .withColumn("c", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)))
+    num = number_rows(tr.withColumn("_h", F.xxhash64("vec")), [], ["_h"], name="_pos")
+    right = num.select("vec", F.floor((F.col("_pos") - 1) / chunk_rows).alias("c")) \
+        .withColumn("b", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)))
+    stat_cols = [f"{m}_{k}" for m in MEASURES for k in ("min", "max", "sum", "n")]
+    schema = "vec array<double>, " + ", ".join(f"{c} {'long' if c.endswith('_n') else 'double'}"
+                                                for c in stat_cols)
+    left = left.select(F.col("b"), F.col("c"), F.col("vec").alias("vec"))
+    right = right.select(F.col("b"), F.col("c"), F.col("vec").alias("vec"))
+    part = left.groupBy("b", "c").cogroup(right.groupBy("b", "c")).applyInPandas(_block_stats_fn(dims), schema)
     aggs = []
     for m in MEASURES:
-        aggs += [F.min(f"s.{m}_min").alias(f"{m}_min"), F.max(f"s.{m}_max").alias(f"{m}_max"),
-                 (F.sum(f"s.{m}_sum") / F.sum(f"s.{m}_n")).alias(f"{m}_avg")]
+        aggs += [F.min(f"{m}_min").alias(f"{m}_min"), F.max(f"{m}_max").alias(f"{m}_max"),
+                 (F.sum(f"{m}_sum") / F.sum(f"{m}_n")).alias(f"{m}_avg")]
     per_vec = part.groupBy("vec").agg(*aggs)
     out_cols = [f"{m}_{k}" for m in MEASURES for k in ("min", "max", "avg")]
     j = test.filter(F.col("vec").isNotNull()).join(per_vec, "vec")
