@@ -101,7 +101,7 @@ def similarity_stats(test: DataFrame, train: DataFrame, chunk_rows: int = CHUNK_
     aggs = []
     for m in MEASURES:
         aggs += [F.min(f"{m}_min").alias(f"{m}_min"), F.max(f"{m}_max").alias(f"{m}_max"),
-                 (F.sum(f"{m}_sum") / F.sum(f"{m}_n")).alias(f"{m}_avg")]
+                 F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_n")).alias(f"{m}_avg")]
     per_vec = part.groupBy("vec").agg(*aggs)
     out_cols = [f"{m}_{k}" for m in MEASURES for k in ("min", "max", "avg")]
     j = test.filter(F.col("vec").isNotNull()).join(per_vec, "vec")
