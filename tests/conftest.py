@@ -39,6 +39,24 @@ def sf0001(data_root) -> str:
 
 
 def _norm(v):
+    import datetime as dt
+    from decimal import Decimal
+    if isinstance(v, Decimal):
+        v = float(v)
+    if hasattr(v, "to_pydatetime"):
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        if v.time() == dt.time(0):
+            return v.date().isoformat()
+        return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -65,9 +83,11 @@ def pandas_rows(pdf, columns) -> list:
     for rec in pdf[columns].itertuples(index=False):
         vals = []
         for v in rec:
-            if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT:
+            if v is None or v is pd.NaT or (not hasattr(v, "__len__") and pd.isna(v)):
                 vals.append(None)
-            elif hasattr(v, "item") and not isinstance(v, (list, tuple)):
+            elif hasattr(v, "to_pydatetime"):
+                vals.append(_norm(v))
+            elif hasattr(v, "item") and getattr(v, "ndim", 0) == 0:
                 vals.append(_norm(v.item()))
             elif isinstance(v, (list, tuple)) or (hasattr(v, "tolist")):
                 vals.append(_norm(list(v.tolist() if hasattr(v, "tolist") else v)))
