@@ -52,16 +52,15 @@ def _state_map() -> Column:
 
 def title_case(c) -> Column:
     """Upper-case each letter that starts the text or follows a non-letter;
-    lower-case every other letter (the rule of Python's ``str.title``)."""
-    chars = F.split(F.lower(_c(c)), "")
-    out = F.transform(
-        chars,
-        lambda ch, i: F.when(
-            (i == 0) | ~F.coalesce(chars[i - 1].rlike("^\\p{L}$"), F.lit(False)),
-            F.upper(ch),
-        ).otherwise(ch),
-    )
-    return F.when(_c(c).isNotNull(), F.array_join(out, ""))
+    lower-case every other letter (the rule of Python's ``str.title``).
+
+    The text is cut into runs of letters and runs of other characters;
+    each letter run is capitalised, so the work is per run, not per
+    character."""
+    x = F.col(c) if isinstance(c, str) else c
+    runs = F.regexp_extract_all(x, F.lit("(\\p{L}+|[^\\p{L}]+)"), 1)
+    out = F.transform(runs, lambda r: F.when(r.rlike("^\\p{L}"), F.initcap(r)).otherwise(r))
+    return F.when(x.isNotNull(), F.array_join(out, ""))
 
 
 def state_code(c) -> Column:

@@ -79,22 +79,27 @@ def posterior_best_subset(test: DataFrame, train: DataFrame, features: list[str]
     x = tuples.select(*features, F.explode(masks).alias("_s"))
     inset = {i: F.array_contains("_s.pos", i) for i in range(k)}
     x = x.filter(F.forall("_s.pos", lambda i: F.element_at(F.array(*[F.col(f).isNotNull() for f in features]), i + 1)))
-    probe = x.select(*features, F.col("_s.gid").alias("_gid"), F.col("_s.pos").alias("_pos"),
-                     *[F.when(inset[i], F.col(f).cast("string")).alias(f"_k{i}") for i, f in enumerate(features)])
-    c = counts.select("_gid", "_m", "_p", *[F.col(f).cast("string").alias(f"_k{i}") for i, f in enumerate(features)])
-    cond = [probe["_gid"] == c["_gid"]] + [probe[f"_k{i}"].eqNullSafe(c[f"_k{i}"]) for i in range(k)]
-    hits = probe.join(c, cond).select(*[probe[f] for f in features], probe["_pos"].alias("_pos"),
-                                      _posterior(F.col("_p"), F.col("_m")).alias("posterior"))
+    # One string key per (subset, values): rolled-up / unused features are
+    # null on both sides and share a marker, so a plain equi-join matches.
+    def key(gid, vals):
+        return F.concat_ws("\u0001", gid.cast("string"), *[F.coalesce(v, F.lit("\u0000")) for v in vals])
+
+    probe = x.select(*features, F.col("_s.pos").alias("_pos"),
+                     key(F.col("_s.gid"), [F.when(inset[i], F.col(f).cast("string"))
+                                           for i, f in enumerate(features)]).alias("_key"))
+    c = counts.select("_m", "_p", key(F.col("_gid"), [F.col(f).cast("string") for f in features]).alias("_key"))
+    hits = probe.join(c, "_key").select(*features, "_pos", _posterior(F.col("_p"), F.col("_m")).alias("posterior"))
     best = hits.groupBy(*features).agg(
         F.min(F.struct((-F.col("posterior")).alias("np"), F.size("_pos").alias("sz"), F.col("_pos").alias("ps")))
         .alias("_b"))
     names = F.array(*[F.lit(f) for f in features])
     best = best.select(*features, (-F.col("_b.np")).alias("posterior"),
                        F.transform("_b.ps", lambda i: F.element_at(names, i + 1)).alias("features"))
-    overall = counts.filter(F.col("_gid") == (1 << k) - 1).agg(F.first(_posterior(F.col("_p"), F.col("_m")))).scalar()
-    cond2 = [test[f].eqNullSafe(best[f]) for f in features]
-    j = test.join(best, cond2, "left")
-    return j.select(*[test[c] for c in KEY], F.coalesce(F.col("posterior"), overall).alias("posterior"),
+    overall = train.agg(_posterior(F.sum("label"), F.count(F.lit(1)))).scalar()
+    tuple_key = key(F.lit(-1), [F.col(f).cast("string") for f in features])
+    best = best.select(tuple_key.alias("_tkey"), "posterior", "features")
+    j = test.select(*KEY, tuple_key.alias("_tkey")).join(best, "_tkey", "left")
+    return j.select(*KEY, F.coalesce(F.col("posterior"), overall).alias("posterior"),
                     F.coalesce(F.col("features"), F.array().cast("array<string>")).alias("features"))
 
 

@@ -321,16 +321,22 @@ def gap_fill_property_zip(leads: DataFrame, block: int = GAP_BLOCK) -> DataFrame
     d = leads.groupBy(*KEY).agg(F.max(X.zip5("property_zip_code")).alias("zip"))
     d = d.withColumn("_b", F.floor(F.col("line_no") / block))
     hit = F.when(F.col("zip").isNotNull(), F.struct("line_no", "zip"))
+    # Both neighbours use growing frames (unbounded preceding .. 1 preceding),
+    # the next one over the reversed order: Spark evaluates a growing frame
+    # incrementally, while a shrinking "following" frame is re-aggregated
+    # for every row.
     w = Window.partitionBy("file_id", "_b").orderBy("line_no")
+    wr = Window.partitionBy("file_id", "_b").orderBy(F.col("line_no").desc())
     d = d.withColumn("_prev", F.last(hit, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))) \
-        .withColumn("_next", F.first(hit, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)))
+        .withColumn("_next", F.last(hit, ignorenulls=True).over(wr.rowsBetween(Window.unboundedPreceding, -1)))
     # Block summary: first and last ZIP line of every block (null when the
     # block has none); a window over the blocks of a file carries them on.
     # It has one row per block, so even a bulk file's window is small.
     s = d.groupBy("file_id", "_b").agg(F.max(hit).alias("_last"), F.min(hit).alias("_first"))
     wb = Window.partitionBy("file_id").orderBy("_b")
+    wbr = Window.partitionBy("file_id").orderBy(F.col("_b").desc())
     s = s.withColumn("_bprev", F.last("_last", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1))) \
-        .withColumn("_bnext", F.first("_first", ignorenulls=True).over(wb.rowsBetween(1, Window.unboundedFollowing))) \
+        .withColumn("_bnext", F.last("_first", ignorenulls=True).over(wbr.rowsBetween(Window.unboundedPreceding, -1))) \
         .select("file_id", "_b", "_bprev", "_bnext")
     j = d.join(s, ["file_id", "_b"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_bprev"))
@@ -345,22 +351,25 @@ def gap_fill_property_zip(leads: DataFrame, block: int = GAP_BLOCK) -> DataFrame
 
 # ------------------------------------------------------ full enrichment
 
-def enrich_rows(leads: DataFrame, zips: DataFrame, persons: DataFrame, props: DataFrame,
+ENRICH_INPUTS = ["owner_full_name", "property_address", "property_city", "property_state_name_short_code",
+                 "property_zip_code", "mail_street_address", "mail_city", "mail_state_name_short_code",
+                 "mail_zip_code", "dateofbirth"]
+
+
+def enrich_keys(keys: DataFrame, zips: DataFrame, persons: DataFrame, props: DataFrame,
                 as_of="2026-01-01") -> DataFrame:
-    """Every lead row with normalised ZIPs, ZIP measures, ZIP distance,
-    latest person and property answers, address flags and age.
+    """Enrichment of a narrow (file_id, line_no, look-up inputs) frame.
 
-    One plan: the ZIP table is broadcast (checked size) for both ZIP
-    columns; the two caches are reduced to their latest answer per key and
-    joined with shuffle joins. Row multiplicity is preserved, because every
-    right side is unique per key.
+    The ZIP table is broadcast (checked size) for both ZIP columns; the two
+    caches are reduced to their latest answer per key and joined with
+    shuffle joins that move only these narrow rows.
     """
     from leadspark.functions.text import is_blank
     zc = bounded_broadcast(zips.select("zip", "lat", "lng", *ZIP_MEASURES))
     pz = zc.select(F.col("zip").alias("property_zip5"), F.col("lat").alias("_plat"), F.col("lng").alias("_plng"),
                    *ZIP_MEASURES)
     mz = zc.select(F.col("zip").alias("mail_zip5"), F.col("lat").alias("_mlat"), F.col("lng").alias("_mlng"))
-    l = leads.withColumn("property_zip5", X.zip5("property_zip_code")) \
+    l = keys.withColumn("property_zip5", X.zip5("property_zip_code")) \
         .withColumn("mail_zip5", X.zip5("mail_zip_code")) \
         .withColumn("full_name_missing", is_blank("owner_full_name")) \
         .withColumn("_street", X.title_case("property_address"))
@@ -399,7 +408,22 @@ def enrich_rows(leads: DataFrame, zips: DataFrame, persons: DataFrame, props: Da
     l = l.withColumn("age", F.coalesce(file_age, person_age)) \
         .withColumn("age_source", F.when(file_age.isNotNull(), "file")
                     .when(person_age.isNotNull(), "person").otherwise("Unknown"))
-    return l.drop(*[c for c in l.columns if c.startswith("_")])
+    return l.drop(*[c for c in l.columns if c.startswith("_")], *[c for c in ENRICH_INPUTS if c in l.columns])
+
+
+def enrich_rows(leads: DataFrame, zips: DataFrame, persons: DataFrame, props: DataFrame,
+                as_of="2026-01-01") -> DataFrame:
+    """Every lead row with normalised ZIPs, ZIP measures, ZIP distance,
+    latest person and property answers, address flags and age.
+
+    Look-ups run on a narrow projection with one row per (file_id,
+    line_no) (rows sharing it are verbatim copies), and the result is
+    joined back to the full rows once, so the wide rows cross a single
+    shuffle and row multiplicity is preserved.
+    """
+    keys = leads.select(*KEY, *ENRICH_INPUTS).dropDuplicates(KEY)
+    e = enrich_keys(keys, zips, persons, props, as_of)
+    return leads.join(e, KEY, "left")
 
 
 ENRICHED_REPORT_COLUMNS = ["file_id", "line_no", "property_zip5", "density", "person_matched",
