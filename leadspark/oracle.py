@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import importlib
 
-SQL_MODULES = ["leadspark.operators.ledger_sql", "leadspark.operators.leads_sql"]
+SQL_MODULES = ["leadspark.operators.ledger_sql", "leadspark.operators.leads_sql", "leadspark.operators.more_sql"]
 
 
 def all_sql() -> dict[str, str]:
