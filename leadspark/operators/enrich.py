@@ -116,10 +116,14 @@ PERSON_FIELDS = ["gender", "date_of_birth", "date_of_death", "education", "house
 def latest_person(persons: DataFrame) -> DataFrame:
     """One cache answer per (full_name, street): latest uploaded_at, ties to
     the smallest gender, then smallest results (nulls last)."""
+    # Remaining ties are broken by the other fields, non-null first, so
+    # the choice never depends on row order.
+    rest = [c for c in PERSON_FIELDS if c not in ("gender", "results")]
     order = F.struct(
         (-F.unix_micros("uploaded_at")).alias("t"),
         F.col("gender").isNull().alias("gn"), F.col("gender").alias("g"),
         F.col("results").isNull().alias("rn"), F.col("results").alias("r"),
+        *[x for c in rest for x in (F.col(c).isNull().alias(f"{c}_n"), F.col(c).alias(f"{c}_v"))],
         *[F.col(c).alias(f"_{c}") for c in PERSON_FIELDS])
     best = persons.groupBy("full_name", "street").agg(F.min(order).alias("b"))
     return best.select("full_name", "street", *[F.col(f"b._{c}").alias(c) for c in PERSON_FIELDS])
