@@ -167,3 +167,23 @@ def bucket_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
                     G.bucket_codes("age_lo", "age_hi", G.AGE_BUCKETS, True).alias("age_codes"),
                     F.array_join(F.array_sort(F.transform(F.filter(inc_codes, lambda c: c != ""),
                                                           lambda c: c.cast("int"))), "-").alias("income_codes"))
+
+
+def address_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from leadspark.operators import addresses as A
+    return A.address_parts(Tables(spark, base_dir).leads)
+
+
+def gender_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    from leadspark.operators import addresses as A
+    t = Tables(spark, base_dir)
+    return A.gender_fill(t.leads, t.person_cache)
+
+
+def response_model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out metrics of the response model (label-independent hold-out)."""
+    leads = Tables(spark, base_dir).leads
+    _, scored = M.train_response_model(leads)
+    labels = leads.filter(F.col("inquiry").isNotNull()).dropDuplicates(KEY) \
+        .select(*KEY, (F.col("inquiry") == 1).cast("int").alias("label"))
+    return M.classifier_metrics(scored.dropDuplicates(KEY), labels)
