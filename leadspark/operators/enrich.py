@@ -412,7 +412,8 @@ def enrich_keys(keys: DataFrame, zips: DataFrame, persons: DataFrame, props: Dat
     l = l.withColumn("age", F.coalesce(file_age, person_age)) \
         .withColumn("age_source", F.when(file_age.isNotNull(), "file")
                     .when(person_age.isNotNull(), "person").otherwise("Unknown"))
-    return l.drop(*[c for c in l.columns if c.startswith("_")], *[c for c in ENRICH_INPUTS if c in l.columns])
+    return l.drop(*[c for c in l.columns if c.startswith("_") and not c.startswith("_k_")],
+                  *[c for c in ENRICH_INPUTS if c in l.columns])
 
 
 def enrich_rows(leads: DataFrame, zips: DataFrame, persons: DataFrame, props: DataFrame,
@@ -420,14 +421,17 @@ def enrich_rows(leads: DataFrame, zips: DataFrame, persons: DataFrame, props: Da
     """Every lead row with normalised ZIPs, ZIP measures, ZIP distance,
     latest person and property answers, address flags and age.
 
-    Look-ups run on a narrow projection with one row per (file_id,
-    line_no) (rows sharing it are verbatim copies), and the result is
-    joined back to the full rows once, so the wide rows cross a single
-    shuffle and row multiplicity is preserved.
+    Look-ups run on the distinct narrow projection (row key plus look-up
+    inputs) and the result is joined back to the full rows once on all of
+    those columns (null-safe), so the wide rows cross a single shuffle and
+    every row, including rows that share a key, gets its own answers.
     """
-    keys = leads.select(*KEY, *ENRICH_INPUTS).dropDuplicates(KEY)
-    e = enrich_keys(keys, zips, persons, props, as_of)
-    return leads.join(e, KEY, "left")
+    cols = KEY + ENRICH_INPUTS
+    keys = leads.select(*cols).distinct()
+    e = enrich_keys(keys.withColumns({f"_k_{c}": F.col(c) for c in cols}), zips, persons, props, as_of)
+    e = e.drop(*[c for c in KEY if c in e.columns])
+    cond = [leads[c].eqNullSafe(e[f"_k_{c}"]) for c in cols]
+    return leads.join(e, cond, "left").drop(*[f"_k_{c}" for c in cols])
 
 
 ENRICHED_REPORT_COLUMNS = ["file_id", "line_no", "property_zip5", "density", "person_matched",

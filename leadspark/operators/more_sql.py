@@ -253,3 +253,135 @@ QUERIES = {
     "row_text_tfidf": ROW_TEXT_TFIDF_SQL,
     "postpaid_invoices": POSTPAID_INVOICES_SQL,
 }
+
+
+def _age6(c: str) -> str:
+    """Age at 2026-01-01 of a 'yyyymm' text (first six characters of c)."""
+    from leadspark.operators.leads_sql import age
+    return age(f"substr({c}, 1, 6)")
+
+
+PERSON_LATEST = """(SELECT full_name, street,
+      arg_min(struct_pack(gender := gender, date_of_birth := date_of_birth, results := results),
+              (-epoch_us(uploaded_at), gender IS NULL, gender, results IS NULL, results, date_of_birth IS NULL,
+               date_of_birth, date_of_death IS NULL, date_of_death, education IS NULL, education,
+               household_income IS NULL, household_income)) AS b
+    FROM person_cache GROUP BY full_name, street)"""
+
+
+def _enriched_rows() -> str:
+    from leadspark.operators.leads_sql import age, haversine
+    return f"""(
+SELECT l.file_id, l.line_no, {zip5('l.property_zip_code')} AS property_zip5, pz.density,
+       COALESCE(trim(l.owner_full_name) = '', true) AS full_name_missing,
+       {haversine('mz.lat', 'mz.lng', 'pz.lat', 'pz.lng', 6371.009)} AS dist_km,
+       p.b IS NOT NULL AS person_matched, p.b.date_of_birth AS dob, p.b.results AS results,
+       pa.matched_as, {age('l.dateofbirth')} AS file_age,
+       CASE WHEN p.b IS NOT NULL THEN {_age6('p.b.date_of_birth')} END AS person_age
+FROM leads l
+LEFT JOIN zip_ref pz ON pz.zip = {zip5('l.property_zip_code')}
+LEFT JOIN zip_ref mz ON mz.zip = {zip5('l.mail_zip_code')}
+LEFT JOIN {PERSON_LATEST} p ON p.full_name = l.owner_full_name AND p.street = {_title('l.property_address')}
+LEFT JOIN (SELECT DISTINCT file_id, line_no, matched_as FROM ({PROPERTY_APPEND_SQL})) pa
+  ON pa.file_id = l.file_id AND pa.line_no = l.line_no)"""
+
+
+ENRICH_LEADS_SQL = f"""
+SELECT file_id, line_no, property_zip5, density, person_matched, matched_as, dist_km,
+       COALESCE(file_age, person_age) AS age,
+       CASE WHEN file_age IS NOT NULL THEN 'file' WHEN person_age IS NOT NULL THEN 'person' ELSE 'Unknown' END
+         AS age_source
+FROM {_enriched_rows()}"""
+
+_RESULT_FLAGS = ADDRESS_RESULT_FLAGS_SQL.replace("SELECT full_name, street, uploaded_at,\n",
+                                                 "SELECT DISTINCT results,\n", 1).replace(
+    "SELECT full_name, street, uploaded_at, results,", "SELECT DISTINCT results,", 1)
+
+_FLAGS = f"""(SELECT e.*, f.currently_lives, f.verification_failed FROM {_enriched_rows()} e
+  LEFT JOIN ({_RESULT_FLAGS}) f ON f.results = e.results)"""
+
+CONFIDENCE_SCORE_SQL = f"""
+WITH g AS (
+  SELECT file_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE full_name_missing) AS name,
+         COUNT(*) FILTER (WHERE dist_km IS NULL) AS dist,
+         COUNT(*) FILTER (WHERE person_matched AND {_age6('dob').replace("DATE '2026-01-01'", "DATE '2000-01-01'")}
+                          IS NOT NULL) AS age,
+         COUNT(*) FILTER (WHERE currently_lives = false) AS moved,
+         COUNT(verification_failed) AS vn, COUNT(*) FILTER (WHERE verification_failed) AS failed
+  FROM {_FLAGS} GROUP BY file_id),
+p AS (SELECT file_id, 100.0 * name / n AS name_pct, 100.0 * dist / n AS dist_pct, 100.0 * age / n AS age_pct,
+             CASE WHEN vn > 0 THEN 100.0 * failed / vn END AS failed_pct, 100.0 * moved / n AS moved_pct FROM g)
+SELECT *, CAST(100 - CASE WHEN name_pct > 30 THEN 50 ELSE 0 END - CASE WHEN dist_pct > 30 THEN 30 ELSE 0 END
+               - CASE WHEN age_pct < 40 THEN 50 ELSE 0 END - CASE WHEN COALESCE(failed_pct > 50, false) THEN 50 ELSE 0 END
+               - CASE WHEN moved_pct > 50 THEN 50 ELSE 0 END AS INTEGER) AS score
+FROM p"""
+
+_VEC = ("CASE WHEN market_price IS NOT NULL AND living_area_sqft IS NOT NULL AND equity_percent IS NOT NULL "
+        "THEN [market_price / 100000.0, living_area_sqft / 1000.0, equity_percent / 100.0] END")
+
+_LOOKALIKE_SETS = f"""
+sizes AS (SELECT file_id, COUNT(*) AS n, row_number() OVER (ORDER BY COUNT(*) DESC, file_id) AS rk FROM leads
+          GROUP BY file_id),
+te AS (SELECT file_id, line_no, {_VEC} AS v FROM leads WHERE file_id = (SELECT file_id FROM sizes WHERE rk = 1)),
+tr AS (SELECT {_VEC} AS v FROM leads WHERE inquiry = 1 AND file_id = (SELECT file_id FROM sizes WHERE rk = 2)),
+pairs AS (SELECT te.file_id, te.line_no, te.v AS tv,
+            CASE WHEN sqrt(list_dot_product(te.v, te.v)) > 0 AND sqrt(list_dot_product(tr.v, tr.v)) > 0
+                 THEN list_dot_product(te.v, tr.v) / (sqrt(list_dot_product(te.v, te.v))
+                      * sqrt(list_dot_product(tr.v, tr.v))) END AS cos,
+            sqrt(list_sum(list_transform(list_zip(te.v, tr.v), lambda z: pow(z[1] - z[2], 2)))) AS euc,
+            list_sum(list_transform(list_zip(te.v, tr.v), lambda z: abs(z[1] - z[2]))) AS man
+          FROM te, tr WHERE te.v IS NOT NULL AND tr.v IS NOT NULL),
+stats AS (SELECT file_id, line_no, tv, min(cos) AS cos_min, max(cos) AS cos_max, avg(cos) AS cos_avg,
+            min(euc) AS euc_min, max(euc) AS euc_max, avg(euc) AS euc_avg, min(man) AS man_min, max(man) AS man_max,
+            avg(man) AS man_avg
+          FROM pairs GROUP BY file_id, line_no, tv)"""
+
+SIMILARITY_STATS_SQL = f"""
+WITH {_LOOKALIKE_SETS}
+SELECT s.file_id, s.line_no, s.cos_min, s.cos_max, s.cos_avg, s.euc_min, s.euc_max, s.euc_avg, s.man_min, s.man_max,
+       s.man_avg
+FROM te JOIN stats s ON s.file_id = te.file_id AND s.line_no = te.line_no AND s.tv = te.v"""
+
+LOOKALIKE_SCORE_MAP_SQL = f"""
+WITH {_LOOKALIKE_SETS},
+r AS (SELECT te.file_id, te.line_no, s.euc_avg AS m FROM te
+      JOIN stats s ON s.file_id = te.file_id AND s.line_no = te.line_no AND s.tv = te.v),
+q AS (SELECT min(m) AS lo, max(m) AS hi, quantile_cont(m, 0.5) AS med FROM r)
+SELECT file_id, line_no, CASE WHEN hi > lo THEN 500.0 * (m - med) / (hi - lo) + 100.0 END AS score FROM r, q"""
+
+USAGE_METER_STREAM_SQL = f"""
+SELECT email, CAST(timezone('UTC', completion_date) AS DATE) AS day, COUNT(*) AS files,
+       CAST(SUM(rows) AS BIGINT) AS rows
+FROM {DELIVERED} WHERE completion_date IS NOT NULL GROUP BY 1, 2"""
+
+_FEATS = ["lengthofresidence", "demo_gender", "maritalstatus", "householdincome", "education", "householdsize"]
+
+
+def _backoff_sql() -> str:
+    levels = []
+    for k in range(len(_FEATS), 0, -1):
+        cols = _FEATS[:k]
+        levels.append(f"l{k} AS (SELECT {', '.join(cols)}, COUNT(*) AS m, SUM(label) AS p FROM train "
+                      f"WHERE {' AND '.join(f'{c} IS NOT NULL' for c in cols)} GROUP BY ALL)")
+    joins = "\n".join(
+        f"LEFT JOIN l{k} ON " + " AND ".join(f"l{k}.{c} = t.{c}" for c in _FEATS[:k]) for k in range(len(_FEATS), 0, -1))
+    post = " ".join(f"WHEN l{k}.m > 0 THEN round(100.0 * l{k}.p / l{k}.m, 2)" for k in range(len(_FEATS), 0, -1))
+    used = " ".join(f"WHEN l{k}.m > 0 THEN {k}" for k in range(len(_FEATS), 0, -1))
+    return (f"WITH train AS (SELECT *, CAST(inquiry = 1 AS INTEGER) AS label FROM leads WHERE inquiry IS NOT NULL),\n"
+            f"t AS (SELECT * FROM leads WHERE inquiry IS NULL),\n" + ",\n".join(levels) +
+            ",\nall_rows AS (SELECT round(100.0 * SUM(label) / COUNT(*), 2) AS prior FROM train)\n"
+            f"SELECT t.file_id, t.line_no, CASE {post} ELSE all_rows.prior END AS posterior,\n"
+            f"       CAST(CASE {used} ELSE 0 END AS INTEGER) AS features_used\n"
+            f"FROM t CROSS JOIN all_rows\n{joins}")
+
+
+POSTERIOR_BACKOFF_SQL = _backoff_sql()
+
+QUERIES.update({
+    "enrich_leads": ENRICH_LEADS_SQL,
+    "confidence_score": CONFIDENCE_SCORE_SQL,
+    "similarity_stats": SIMILARITY_STATS_SQL,
+    "lookalike_score_map": LOOKALIKE_SCORE_MAP_SQL,
+    "usage_meter_stream": USAGE_METER_STREAM_SQL,
+    "posterior_backoff": POSTERIOR_BACKOFF_SQL,
+})

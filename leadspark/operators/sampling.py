@@ -86,7 +86,8 @@ def weighted_sample(leads: DataFrame, n: int = 1000, seed: int = 7) -> DataFrame
 QUARTILE_FEATURES = ["market_price", "equity_percent", "living_area_sqft"]
 
 
-def quartile_score(test: DataFrame, train: DataFrame, features: list[str] = QUARTILE_FEATURES) -> DataFrame:
+def quartile_score(test: DataFrame, train: DataFrame, features: list[str] = QUARTILE_FEATURES,
+                   keep_columns: bool = False, name: str = "score") -> DataFrame:
     """Band score of each test row against train quartiles and range:
     +30 in [test Q1, train Q3], +20 in (train min, Q1), +20 in (Q3, max],
     +10 above max, summed over features. Quantiles are exact and computed
@@ -103,4 +104,5 @@ def quartile_score(test: DataFrame, train: DataFrame, features: list[str] = QUAR
                + F.when((v > q3) & (v <= hi), 20).otherwise(0)
                + F.when(v > hi, 10).otherwise(0))
         total = total + F.coalesce(pts, F.lit(0))
-    return test.select(*KEY, total.cast("int").alias("score"))
+    cols = test.columns if keep_columns else KEY
+    return test.select(*cols, total.cast("int").alias(name))

@@ -183,7 +183,5 @@ def gender_fill(spark: SparkSession, base_dir: str) -> DataFrame:
 def response_model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out metrics of the response model (label-independent hold-out)."""
     leads = Tables(spark, base_dir).leads
-    _, scored = M.train_response_model(leads)
-    labels = leads.filter(F.col("inquiry").isNotNull()).dropDuplicates(KEY) \
-        .select(*KEY, (F.col("inquiry") == 1).cast("int").alias("label"))
-    return M.classifier_metrics(scored.dropDuplicates(KEY), labels)
+    _, scored = M.train_response_model(leads, keep_label=True)
+    return M.classifier_metrics(scored)

@@ -66,9 +66,7 @@ def blended_score(spark: SparkSession, base_dir: str) -> DataFrame:
     x = R.solar_score(R.demographic_score(_inputs(spark, base_dir)).withColumnRenamed("demo_score", "demographic"))
     x = x.withColumnRenamed("score", "solar_score")
     t = Tables(spark, base_dir)
-    fin = S.quartile_score(t.leads, t.leads.filter(F.col("inquiry") == 1)) \
-        .withColumnRenamed("score", "finance_score").dropDuplicates(KEY)
-    x = x.join(fin, KEY, "left")
+    x = S.quartile_score(x, t.leads.filter(F.col("inquiry") == 1), keep_columns=True, name="finance_score")
     return x.select(*KEY, "demographic", "finance_score", "solar_score",
                     R.blended_score(x, demo="demographic").alias("score"))
 
@@ -127,8 +125,7 @@ def score_uploaded_file(spark: SparkSession, base_dir: str, as_of_year: int = AS
     good = Q.score_acceptance_check(x.select("file_id", F.col("rule_score").alias("score"))) \
         .select("file_id", "good")
     model, _ = M.train_response_model(t.leads)
-    p = M.score_with(model, t.leads).dropDuplicates(KEY)
-    x = x.join(good, "file_id", "left").join(p, KEY, "left")
+    x = M.with_probability(model, x.join(good, "file_id", "left"))
     label = F.when(F.col("good"), F.when(F.col("rule_score") > 100, "CONTACT").otherwise("DO_NOT_CONTACT")) \
         .otherwise(F.when(F.coalesce(F.col("p"), F.lit(0.0)) >= Q.CONTACT_THRESHOLD, "CONTACT")
                    .otherwise("DO_NOT_CONTACT"))
@@ -140,10 +137,9 @@ def score_uploaded_file(spark: SparkSession, base_dir: str, as_of_year: int = AS
     conf = Q.confidence_score(r).select("file_id", F.col("score").alias("confidence"))
     ml_calls = r.groupBy("file_id").agg(F.max(F.when(~F.col("good"), 1).otherwise(0)).alias("ml_calls"))
     conf = conf.join(ml_calls, "file_id").withColumn("confidence", F.col("confidence") - 10 * F.col("ml_calls"))
-    delivered = Q.delivery_order(r.select(*KEY, F.col("final_score").alias("score"), F.lit(None).alias("inquiry")),
-                                 t.upload_files, min_status=0)
-    out = delivered.join(r.select(*KEY, "predicted", "steps").dropDuplicates(KEY), KEY, "left") \
-        .join(conf, "file_id", "left")
+    delivered = Q.delivery_order(r.select(*KEY, F.col("final_score").alias("score"), "predicted", "steps"),
+                                 t.upload_files, min_status=0, carry=("predicted", "steps"))
+    out = delivered.join(conf, "file_id", "left")
     return out.select(*KEY, "score", "predicted", "pos", "steps", "confidence")
 
 
