@@ -87,14 +87,16 @@ QUARTILE_FEATURES = ["market_price", "equity_percent", "living_area_sqft"]
 
 
 def quartile_score(test: DataFrame, train: DataFrame, features: list[str] = QUARTILE_FEATURES,
-                   keep_columns: bool = False, name: str = "score") -> DataFrame:
+                   keep_columns: bool = False, name: str = "score", test_stats: DataFrame | None = None) -> DataFrame:
     """Band score of each test row against train quartiles and range:
     +30 in [test Q1, train Q3], +20 in (train min, Q1), +20 in (Q3, max],
     +10 above max, summed over features. Quantiles are exact and computed
-    without collecting values (see ``exact_quantiles``)."""
+    without collecting values (see ``exact_quantiles``); ``test_stats``
+    (default ``test``) is the frame the test quartile is taken from."""
     total = F.lit(0)
     for f in features:
-        q1 = exact_quantiles(test, f, [0.25], prefix="q").select(F.col("q0")).scalar()
+        q1 = exact_quantiles(test if test_stats is None else test_stats, f, [0.25], prefix="q") \
+            .select(F.col("q0")).scalar()
         q3 = exact_quantiles(train, f, [0.75], prefix="q").select(F.col("q0")).scalar()
         lo = train.agg(F.min(F.col(f).cast("double"))).scalar()
         hi = train.agg(F.max(F.col(f).cast("double"))).scalar()

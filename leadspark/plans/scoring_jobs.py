@@ -16,6 +16,7 @@ from leadspark.operators import quality as Q
 from leadspark.operators import rules as R
 from leadspark.operators import sampling as S
 from leadspark.operators.common import bounded_broadcast, norm_key
+from leadspark.session import checkpoint_root
 from leadspark.sources.tables import Tables
 
 KEY = ["file_id", "line_no"]
@@ -66,7 +67,8 @@ def blended_score(spark: SparkSession, base_dir: str) -> DataFrame:
     x = R.solar_score(R.demographic_score(_inputs(spark, base_dir)).withColumnRenamed("demo_score", "demographic"))
     x = x.withColumnRenamed("score", "solar_score")
     t = Tables(spark, base_dir)
-    x = S.quartile_score(x, t.leads.filter(F.col("inquiry") == 1), keep_columns=True, name="finance_score")
+    x = S.quartile_score(x, t.leads.filter(F.col("inquiry") == 1), keep_columns=True, name="finance_score",
+                         test_stats=t.leads)
     return x.select(*KEY, "demographic", "finance_score", "solar_score",
                     R.blended_score(x, demo="demographic").alias("score"))
 
@@ -121,7 +123,11 @@ def score_uploaded_file(spark: SparkSession, base_dir: str, as_of_year: int = AS
     score = (F.when(ind.contains("roof"), F.col("roof_rules_score"))
              .when(ind.contains("solar"), F.col("solar_score") * 2)
              .otherwise(F.col("re_score")))
-    x = x.withColumn("rule_score", F.round(score, 0).cast("int"))
+    checkpoint_root(spark)
+    # The scored rows feed the acceptance check, the model labels and the
+    # recalibration; a checkpoint stores them once instead of re-running
+    # enrichment and rules in every branch.
+    x = x.withColumn("rule_score", F.round(score, 0).cast("int")).checkpoint()
     good = Q.score_acceptance_check(x.select("file_id", F.col("rule_score").alias("score"))) \
         .select("file_id", "good")
     model, _ = M.train_response_model(t.leads)
@@ -133,7 +139,7 @@ def score_uploaded_file(spark: SparkSession, base_dir: str, as_of_year: int = AS
     r = C.recalibrate(x.select(*KEY, F.col("rule_score").alias("score"), "predicted", "good",
                                "full_name_missing", "dist_km", "person_matched", "person_date_of_birth",
                                "currently_lives", "verification_failed"))
-    r = r.withColumn("final_score", F.col("recalibrated").cast("int"))
+    r = r.withColumn("final_score", F.col("recalibrated").cast("int")).checkpoint()
     conf = Q.confidence_score(r).select("file_id", F.col("score").alias("confidence"))
     ml_calls = r.groupBy("file_id").agg(F.max(F.when(~F.col("good"), 1).otherwise(0)).alias("ml_calls"))
     conf = conf.join(ml_calls, "file_id").withColumn("confidence", F.col("confidence") - 10 * F.col("ml_calls"))
