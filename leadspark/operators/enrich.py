@@ -422,16 +422,23 @@ def enrich_rows(leads: DataFrame, zips: DataFrame, persons: DataFrame, props: Da
     latest person and property answers, address flags and age.
 
     Look-ups run on the distinct narrow projection (row key plus look-up
-    inputs) and the result is joined back to the full rows once on all of
-    those columns (null-safe), so the wide rows cross a single shuffle and
-    every row, including rows that share a key, gets its own answers.
+    inputs, identified by the key and a 64-bit hash of the inputs) and the
+    result is joined back to the full rows once on key and hash, so the
+    wide rows cross a single shuffle and every row, including rows that
+    share a key but differ in content, gets its own answers.
     """
-    cols = KEY + ENRICH_INPUTS
-    keys = leads.select(*cols).distinct()
-    e = enrich_keys(keys.withColumns({f"_k_{c}": F.col(c) for c in cols}), zips, persons, props, as_of)
-    e = e.drop(*[c for c in KEY if c in e.columns])
-    cond = [leads[c].eqNullSafe(e[f"_k_{c}"]) for c in cols]
-    return leads.join(e, cond, "left").drop(*[f"_k_{c}" for c in cols])
+    rk = F.xxhash64(*ENRICH_INPUTS).alias("_k_row")
+    keys = leads.select(*KEY, *ENRICH_INPUTS, rk).dropDuplicates(KEY + ["_k_row"])
+    e = enrich_keys(keys, zips, persons, props, as_of)
+    return leads.withColumn("_k_row", rk).join(e, KEY + ["_k_row"], "left").drop("_k_row")
+
+
+def enrich_report(leads: DataFrame, zips: DataFrame, persons: DataFrame, props: DataFrame,
+                  as_of="2026-01-01") -> DataFrame:
+    """Enrichment columns for every lead row, computed on the narrow
+    projection of all rows (no join back to the wide rows is needed)."""
+    e = enrich_keys(leads.select(*KEY, *ENRICH_INPUTS), zips, persons, props, as_of)
+    return e.select(*ENRICHED_REPORT_COLUMNS)
 
 
 ENRICHED_REPORT_COLUMNS = ["file_id", "line_no", "property_zip5", "density", "person_matched",
