@@ -38,3 +38,9 @@ def zip_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     keep = G.clean_zip_table(t.zip_ref).select("zip")
     return M.zip_clusters(t.zip_ref.join(keep, "zip", "left_semi"))
+
+
+def cluster_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sorted ZIP list of every ZIP cluster."""
+    from leadspark.operators.files import cluster_members as members
+    return members(zip_clusters(spark, base_dir))
