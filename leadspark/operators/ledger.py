@@ -438,12 +438,15 @@ def duplicate_uploads(uploads: DataFrame) -> DataFrame:
         "file_id", "email", "upload_date", "record_count",
         cleaned_file_name("filename").alias("cleaned_name"))
     d = number_rows(d, ["email"], ["upload_date", "file_id"], name="_pos")
-    prev = d.select(F.col("email").alias("_e"), F.col("_pos").alias("_ppos"),
+    # Each upload looks up the uploads one and two positions back with
+    # exact (email, position) keys, so a bulk account's join stays linear.
+    back = d.select("file_id", "email", "cleaned_name", "record_count",
+                    F.explode(F.array(F.col("_pos") - 1, F.col("_pos") - 2)).alias("_want"))
+    prev = d.select(F.col("email").alias("_e"), F.col("_pos").alias("_want"),
                     F.col("cleaned_name").alias("_pn"), F.col("record_count").alias("_pr"))
-    j = d.join(prev, (d["email"] == prev["_e"]) & (prev["_ppos"] >= d["_pos"] - 2) & (prev["_ppos"] < d["_pos"])
-               & (prev["_pn"] == d["cleaned_name"]) & (prev["_pr"] == d["record_count"]), "left")
-    return (j.groupBy("file_id", "email", "cleaned_name")
-            .agg(F.max(F.col("_e").isNotNull()).alias("is_duplicate")))
+    j = back.join(prev, (back["email"] == prev["_e"]) & (back["_want"] == prev["_want"]), "left")
+    same = F.coalesce((F.col("_pn") == F.col("cleaned_name")) & (F.col("_pr") == F.col("record_count")), F.lit(False))
+    return j.groupBy("file_id", "email", "cleaned_name").agg(F.max(same).alias("is_duplicate"))
 
 
 def dedupe_submissions(uploads: DataFrame, overwrite: bool = False) -> DataFrame:
