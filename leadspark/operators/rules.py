@@ -444,9 +444,9 @@ def blended_score(df: DataFrame, demo: str = "demo_score", finance: str = "finan
     return F.when(F.coalesce(F.col("is_apartment"), F.lit(False)), 0.0).otherwise(F.round(b, 2))
 
 
-# ------------------------------------------------------ survey encodings
+# -------------------------------------------- demographic answer codes
 
-# Ordered integer codes of survey and demographic answers (unmapped -> 0).
+# Ordered integer codes of questionnaire and demographic answers (unmapped -> 0).
 ORDINAL_CODES = {
     "ownrent": ["Definite Renter", "Probable Renter", "Unknown", "Probable Owner", "Definite Owner"],
     "maritalstatus": ["Single", "Inferred Single", "Inferred Married", "Married"],
