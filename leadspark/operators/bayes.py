@@ -73,31 +73,36 @@ def posterior_best_subset(test: DataFrame, train: DataFrame, features: list[str]
     k = len(features)
     counts = _grouped_counts(train, features, cube=True)
     tuples = test.select(*features).distinct()
+    # Subsets as bit masks (bit k-1-i = feature i), listed by size then
+    # lexicographically by positions; the list index is the tie-break rank.
     subsets = [s for size in range(1, k + 1) for s in combinations(range(k), size)]
-    masks = F.array(*[F.struct(F.lit(sum(1 << (k - 1 - i) for i in range(k) if i not in s)).alias("gid"),
-                               F.array(*[F.lit(i) for i in s]).alias("pos")) for s in subsets])
-    x = tuples.select(*features, F.explode(masks).alias("_s"))
-    inset = {i: F.array_contains("_s.pos", i) for i in range(k)}
-    x = x.filter(F.forall("_s.pos", lambda i: F.element_at(F.array(*[F.col(f).isNotNull() for f in features]), i + 1)))
+    full = (1 << k) - 1
+    smask = [sum(1 << (k - 1 - i) for i in s) for s in subsets]
+    masks = F.array(*[F.struct(F.lit(full - m).alias("gid"), F.lit(m).alias("m"), F.lit(r + 1).alias("rank"))
+                      for r, m in enumerate(smask)])
+    present = sum((F.col(f).isNotNull().cast("int") * (1 << (k - 1 - i)) for i, f in enumerate(features)), F.lit(0))
+    x = tuples.withColumn("_nn", present).select(*features, "_nn", F.explode(masks).alias("_s"))
+    # A null never matches: keep subsets whose features are all present.
+    x = x.filter(F.col("_s.m").bitwiseAND(F.lit(full) - F.col("_nn")) == 0)
+
     # One string key per (subset, values): rolled-up / unused features are
     # null on both sides and share a marker, so a plain equi-join matches.
     def key(gid, vals):
         return F.concat_ws("\u0001", gid.cast("string"), *[F.coalesce(v, F.lit("\u0000")) for v in vals])
 
-    probe = x.select(*features, F.col("_s.pos").alias("_pos"),
+    inset = {i: F.shiftright(F.col("_s.m"), k - 1 - i).bitwiseAND(1) == 1 for i in range(k)}
+    tuple_key = key(F.lit(-1), [F.col(f).cast("string") for f in features])
+    probe = x.select(tuple_key.alias("_tkey"), F.col("_s.rank").alias("_rank"),
                      key(F.col("_s.gid"), [F.when(inset[i], F.col(f).cast("string"))
                                            for i, f in enumerate(features)]).alias("_key"))
     c = counts.select("_m", "_p", key(F.col("_gid"), [F.col(f).cast("string") for f in features]).alias("_key"))
-    hits = probe.join(c, "_key").select(*features, "_pos", _posterior(F.col("_p"), F.col("_m")).alias("posterior"))
-    best = hits.groupBy(*features).agg(
-        F.min(F.struct((-F.col("posterior")).alias("np"), F.size("_pos").alias("sz"), F.col("_pos").alias("ps")))
-        .alias("_b"))
-    names = F.array(*[F.lit(f) for f in features])
-    best = best.select(*features, (-F.col("_b.np")).alias("posterior"),
-                       F.transform("_b.ps", lambda i: F.element_at(names, i + 1)).alias("features"))
+    hits = probe.join(c, "_key").select("_tkey", "_rank", _posterior(F.col("_p"), F.col("_m")).alias("posterior"))
+    best = hits.groupBy("_tkey").agg(F.min(F.struct((-F.col("posterior")).alias("np"), F.col("_rank").alias("r")))
+                                     .alias("_b"))
+    names = F.array(*[F.array(*[F.lit(features[i]) for i in s]) for s in subsets])
+    best = best.select("_tkey", (-F.col("_b.np")).alias("posterior"),
+                       F.element_at(names, F.col("_b.r")).alias("features"))
     overall = train.agg(_posterior(F.sum("label"), F.count(F.lit(1)))).scalar()
-    tuple_key = key(F.lit(-1), [F.col(f).cast("string") for f in features])
-    best = best.select(tuple_key.alias("_tkey"), "posterior", "features")
     j = test.select(*KEY, tuple_key.alias("_tkey")).join(best, "_tkey", "left")
     return j.select(*KEY, F.coalesce(F.col("posterior"), overall).alias("posterior"),
                     F.coalesce(F.col("features"), F.array().cast("array<string>")).alias("features"))
