@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadspark.functions.ledger import row_count
+from leadspark.operators.common import bounded_broadcast
 from leadspark.sources import upload_lines as U
 
 DELIVERED = 7
@@ -63,7 +64,8 @@ def start_usage_meter(spark: SparkSession, source: str, out_path: str, checkpoin
 
 
 def _parse_files(spark: SparkSession, bronze: str, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    lines = spark.read.parquet(bronze).join(files, "file_id", "left_semi").dropDuplicates(["file_id", "line_no"])
+    lines = spark.read.parquet(bronze).select("file_id", "line_no", "line") \
+        .join(bounded_broadcast(files), "file_id", "left_semi").dropDuplicates(["file_id", "line_no"])
     return U.parse_cells(lines), U.quarantine(lines)
 
 
@@ -74,7 +76,10 @@ def start_upload_ingest(spark: SparkSession, source: str, bronze: str, cells: st
     src = stream_source(spark, source, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("file_id", "line_no", "line").write.mode("overwrite") \
+        # Bronze is partitioned by batch and file, so re-reading the lines of
+        # the touched files prunes to their folders (dynamic partition pruning
+        # on the semi-join with the small touched-file list).
+        batch.select("file_id", "line_no", "line").write.mode("overwrite").partitionBy("file_id") \
             .parquet(os.path.join(bronze, f"batch_id={batch_id}"))
         touched = batch.select("file_id").distinct()
         c, q = _parse_files(spark, bronze, touched)
