@@ -146,8 +146,8 @@ def build_models(counts: pd.DataFrame, languages: list[str]) -> LanguageModels:
         if order == ORDER - 1:
             weight = counts["n"].to_numpy(float)
         else:
-            before = key * MULTIPLIER + chars[:, ORDER - 2 - order]
-            _, one = np.unique(np.stack([before, column.astype(np.uint64)]), axis=1, return_index=True)
+            before = (key * MULTIPLIER + chars[:, ORDER - 2 - order]) * MULTIPLIER + column.astype(np.uint64)
+            _, one = np.unique(before, return_index=True)
             weight = np.zeros(len(key))
             weight[one] = 1
         keys, first, gram = np.unique(key, return_index=True, return_inverse=True)
@@ -188,8 +188,8 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
             for lang in sorted(set(langs)):
                 points, sizes = _LETTERS([t for t, l in zip(texts_of(batch), langs) if l == lang])
                 at = np.concatenate([np.arange(e - s, e) for s, e in zip(sizes, np.cumsum(sizes + ORDER))])
-                grams, n = np.unique(np.stack([points[at - k] for k in range(ORDER - 1, -1, -1)], axis=1),
-                                     axis=0, return_counts=True)
+                _, first, n = np.unique(_grams(points)[-1][at], return_index=True, return_counts=True)
+                grams = np.stack([points[at[first] - k] for k in range(ORDER - 1, -1, -1)], axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(n)), *[pa.array(c.astype(np.int32)) for c in grams.T], pa.array(n)],
                     ["lang", *[f"c{i}" for i in range(ORDER)], "n"])
