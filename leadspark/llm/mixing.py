@@ -154,3 +154,35 @@ def taken_words(docs: DataFrame, **options) -> DataFrame:
 def document_mix(spark: SparkSession, table_dir: str) -> DataFrame:
     """How often the words of each document come in a mix of 1.5 times the corpus."""
     return taken_words(documents(spark, table_dir))
+
+
+def mixed_passages(docs: DataFrame, **options) -> DataFrame:
+    """The mix as rows of ``documents``: each passage that it takes, as often as
+    it takes it, with ``n_chars`` counted anew.
+
+    A document whose blocks are all taken comes whole and unchanged; of others
+    come the runs of neighbouring blocks that are taken, their words joined by
+    one blank. Documents without words stay as they are.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", F.xxhash64("text").alias("content"))
+    placed, pieces, slots = mix_blocks(docs, **options)
+    times = slots.groupBy("number", "block").agg(F.count(F.lit(1)).alias("times"))
+    taken = (pieces.join(times, ["number", "block"])
+             .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "times"))))
+    # Neighbouring blocks of a document share the difference of word and count.
+    order = Window.partitionBy("number", "start", "copy").orderBy("from_word")
+    run = (taken.withColumn("run", F.col("block") - F.row_number().over(order))
+           .groupBy("number", "start", "copy", "run").agg(F.min("from_word").alias("from_word"), F.sum("words").alias("words")))
+    spans = (run.groupBy("number", "start").agg(F.collect_list(F.struct("from_word", "words")).alias("spans")))
+    found = placed.join(spans, ["number", "start"]).where("size > 0").select("doc_id", "content", "size", "spans")
+    found = found.dropDuplicates(["doc_id", "content"]).withColumnsRenamed({"doc_id": "_id", "content": "_content"})
+    text = F.col("row.text")
+    words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    joined = (rows.join(found, rows["doc_id"].eqNullSafe(found["_id"]) & (rows["content"] == found["_content"]))
+              .select("row", "size", F.explode(F.transform("spans", lambda s: F.when(
+                  s["words"] == F.col("size"), text).otherwise(F.array_join(
+                      F.slice(words, (s["from_word"] + 1).cast("int"), s["words"].cast("int")), " ")))).alias("passage")))
+    columns = [F.col("passage").alias(c) if c == "text" else F.length("passage").cast("long").alias(c) if c == "n_chars"
+               else F.col("row").getField(c).alias(c) for c in docs.columns]
+    without = docs.where(F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)) == 0)
+    return joined.select(*columns).unionByName(without)

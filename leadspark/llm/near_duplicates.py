@@ -49,8 +49,8 @@ def shingle_sets(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(counts)), counts)[start]
     ends = np.cumsum(counts)
     for i in np.flatnonzero((counts > 0) & (counts < SHINGLE)):
-        whole = mixed(np.bitwise_xor.reduce(mixed(words[ends[i] - counts[i]:ends[i]] + np.arange(counts[i]).astype(np.uint64))))
-        hashes, owner = np.append(hashes, whole), np.append(owner, i)
+        placed = mixed(words[ends[i] - counts[i]:ends[i]] + np.arange(counts[i]).astype(np.uint64))
+        hashes, owner = np.append(hashes, np.bitwise_xor.reduce(placed)), np.append(owner, i)
     order = np.lexsort((hashes, owner))
     hashes, owner = hashes[order], owner[order]
     new = np.ones(len(hashes), bool)
