@@ -26,7 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_STATES = 400_000
+MAX_STATES = 250_000
 CHUNK = 256
 SETTLE = 16
 
