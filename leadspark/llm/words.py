@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+STEP_BYTES = 2_000_000
 _WHITE = np.zeros(256, bool)
 _WHITE[[32, 9, 10, 11, 12, 13]] = True
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
@@ -46,15 +47,28 @@ def _spans(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray
 
 
 def word_hashes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in a row, and the number of words of each text."""
+    """Hashes of all words in a row, and the number of words of each text.
+
+    Works on about ``STEP_BYTES`` of text at a time (a longer text alone)."""
     text = pc.fill_null(text, "").cast(pa.large_string())
     if not len(text):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset:text.offset + len(text) + 1]
-    if offsets[-1] == offsets[0]:
-        return np.zeros(0, np.uint64), np.zeros(len(text), np.int64)
-    data = np.frombuffer(text.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-    offsets = offsets - offsets[0]
+    data = np.frombuffer(text.buffers()[2] or b"", np.uint8)
+    hashes, counts, at = [], [], 0
+    while at < len(text):
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + STEP_BYTES, side="right")) - 1)
+        part = offsets[at:to + 1]
+        found = _hash_texts(data[part[0]:part[-1]], part - part[0])
+        hashes.append(found[0])
+        counts.append(found[1])
+        at = to
+    return np.concatenate(hashes), np.concatenate(counts)
+
+
+def _hash_texts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
     inside = ~_WHITE[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
