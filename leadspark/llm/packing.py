@@ -116,10 +116,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capaci
     it holds only ``end_id``. Repeated rows and null ids are packed like any
     other; an empty table gives no rows; other columns are ignored.
     """
-    pieces = stored(token_pieces(docs, tokenizer_file, end_id, capacity, with_ids))
+    pieces = stored(token_pieces(docs, tokenizer_file, end_id, capacity, with_ids)
+                    .withColumn("piece", F.monotonically_increasing_id()))
     total = pieces.agg(F.sum("length")).first()[0] or 0
     groups = -(-total // GROUP_TOKENS) or 1
-    narrow = pieces.withColumn("pack", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
+    # Groups are packed without the ids, which join their places afterwards.
+    narrow = pieces.drop("ids").withColumn("pack", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
 
     def place(key, table):
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending"), ("ids_crc32", "ascending")])
@@ -128,8 +130,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capaci
         return (table.append_column("sequence_id", pa.array(sequence + (key[0].as_py() << 32)))
                 .append_column("offset", pa.array(offset)))
 
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return narrow.groupBy("pack").applyInArrow(place, f"{schema}, sequence_id long, offset long")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in narrow.drop("pack").schema)
+    placed = narrow.groupBy("pack").applyInArrow(place, f"{schema}, sequence_id long, offset long")
+    return (placed.join(pieces.select("piece", "ids"), "piece") if with_ids else placed).drop("piece")
 
 
 def packed_documents(spark: SparkSession, table_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
