@@ -16,7 +16,7 @@ from leadspark.llm.common import documents, stored
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest",
                 normalise: Callable[[Column], Column] | None = None,
-                carry: list[str] | None = None) -> DataFrame:
+                carry: Column | None = None) -> DataFrame:
     """Mark all but one of the rows whose (normalised) texts are identical.
 
     Sampled splitters range-partition the rows by content, each task sorts its
@@ -27,14 +27,14 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     are joined through a table with two rows a task.
 
     Returns per row ``doc_id``, ``keep_id``, ``group_size``, ``kept``,
-    ``text_sha256`` and the columns named in ``carry``. A null text counts as
-    empty; a null id is kept only if its group has no other; of repeated rows
-    exactly one is kept; an empty table gives no rows.
+    ``text_sha256`` and, if a struct ``carry`` is given, that struct as ``row``
+    and the compared text as ``content``. A null text counts as empty; a null id
+    is kept only if its group has no other; of repeated rows exactly one is
+    kept; an empty table gives no rows.
     """
-    carry = carry or []
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), (normalise(text) if normalise else text).alias("content"),
-                       F.struct(*carry).alias("row") if carry else F.lit(None).cast("int").alias("row"))
+                       *([] if carry is None else [carry.alias("row")]))
     by_id = F.desc_nulls_last("doc_id") if keep == "largest" else F.asc_nulls_last("doc_id")
     # Splitters are sampled to the driver, so they hold a short prefix and a
     # hash of the text instead of all of it.
@@ -42,10 +42,11 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ordered = (rows.repartitionByRange(*key, by_id).sortWithinPartitions(*key, "content", by_id)
                .withColumn("text_sha256", F.sha2("content", 256)))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    row_kind = rows.schema["row"].dataType.simpleString()
+    carried = [] if carry is None else ["row", "content"]
+    kinds = "".join(f"{c} {rows.schema[c].dataType.simpleString()}, " for c in carried)
     runs = stored(ordered.mapInArrow(
-        _compare_neighbours,
-        f"doc_id {kind}, row {row_kind}, text_sha256 string, part int, run long, starts boolean, keep_id {kind}"))
+        _neighbour_comparison(carried),
+        f"{kinds}doc_id {kind}, text_sha256 string, part int, run long, starts boolean, keep_id {kind}"))
 
     sizes = runs.groupBy("part", "run").agg(F.count(F.lit(1)).alias("n"), F.first("keep_id").alias("keep_id"),
                                             F.first("text_sha256").alias("text_sha256"))
@@ -66,11 +67,15 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             .select("doc_id", F.when(F.col("known"), F.col("group_keep")).otherwise(F.col("doc_id")).alias("keep_id"),
                     F.coalesce("n", F.lit(1)).alias("group_size"),
                     (F.col("starts") & F.coalesce("opens", F.lit(True))).alias("kept"), "text_sha256",
-                    *[F.col("row").getField(c).alias(c) for c in carry if c != id_col]))
+                    *carried))
 
 
-def _compare_neighbours(batches):
-    """Number the runs of equal texts in one sorted range."""
+def _neighbour_comparison(carried: list[str]):
+    """A function that numbers the runs of equal texts in one sorted range."""
+    return lambda batches: _compare_neighbours(batches, carried)
+
+
+def _compare_neighbours(batches, carried):
     part, run, before, keep = TaskContext.get().partitionId(), -1, None, None
     for batch in batches:
         n = batch.num_rows
@@ -85,16 +90,18 @@ def _compare_neighbours(batches):
         keeps = pa.concat_arrays([pa.array([keep], ids.type), ids]).take(pa.array(first))
         run, before, keep = int(runs[-1]), text[n - 1].as_py(), keeps[n - 1].as_py()
         yield pa.RecordBatch.from_arrays(
-            [ids, batch.column("row"), batch.column("text_sha256"), pa.array(np.full(n, part, np.int32)),
+            [*(batch.column(c) for c in carried), ids, batch.column("text_sha256"), pa.array(np.full(n, part, np.int32)),
              pa.array(runs), pa.array(new), keeps],
-            ["doc_id", "row", "text_sha256", "part", "run", "starts", "keep_id"])
+            [*carried, "doc_id", "text_sha256", "part", "run", "starts", "keep_id"])
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
     """The documents without exact copies, in their own columns."""
-    marked = mark_copies(docs, id_col, text_col, keep, carry=docs.columns)
-    return marked.where("kept").select(
-        *[F.col("doc_id").alias(id_col) if c == id_col else F.col(c) for c in docs.columns])
+    others = F.struct(F.col(text_col).isNull().alias("is_null"), F.struct(
+        *[c for c in docs.columns if c != text_col]).alias("columns"))
+    kept = mark_copies(docs, id_col, text_col, keep, carry=others).where("kept")
+    text = F.when(~F.col("row.is_null"), F.col("content"))
+    return kept.select(*[(text if c == text_col else F.col("row.columns").getField(c)).alias(c) for c in docs.columns])
 
 
 def document_copies(spark: SparkSession, table_dir: str) -> DataFrame:
