@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadspark.session import checkpoint_root
 
 #: Bytes of text that one step of a vectorised operator works on.
-STEP_BYTES = 4_000_000
+STEP_BYTES = 1_000_000
 
 
 def text_steps(batches: Iterable[pa.RecordBatch], column: str = "text",

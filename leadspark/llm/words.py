@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-STEP_BYTES = 2_000_000
+STEP_BYTES = 1_000_000
 _WHITE = np.zeros(256, bool)
 _WHITE[[32, 9, 10, 11, 12, 13]] = True
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
