@@ -20,6 +20,7 @@ composed by a parallel prefix scan, so one very long text is no special case.
 from __future__ import annotations
 
 import json
+import struct
 import unicodedata
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 MAX_STATES = 250_000
+MAX_PAIRS = 100_000
 CHUNK = 256
 SETTLE = 16
 
@@ -157,7 +159,7 @@ class _Merges:
             self.token_at[node] = token
             self.length[token] = len(symbols)
         self._edge: dict[tuple[int, bool], list[tuple[int, float]]] = {}
-        self._stable: dict[tuple[int, int], bool] = {}
+        self._stable: dict[int, bool] = {}
 
     def _spine(self, token: int, right: bool) -> list[tuple[int, float]]:
         """Tokens that stand at one edge of ``token`` while it is being merged,
@@ -179,8 +181,10 @@ class _Merges:
 
         Equal merges run from the left, hence the two different comparisons.
         """
-        key = (first, second)
+        key = first << 32 | second
         if key not in self._stable:
+            if len(self._stable) > MAX_PAIRS:
+                self._stable.clear()
             rank = self.rank
             self._stable[key] = not any(
                 (r := rank.get((a, b))) is not None and r < a_until and r <= b_until
@@ -207,22 +211,24 @@ class BpeTransducer:
         self.column = np.full(512, -1, np.int64)
         self.symbols: list[int] = []
         self.width = 64
-        self.states: dict[tuple, int] = {}
-        self.open: list[tuple] = []
+        self.states: dict[bytes, int] = {}  # packed hypotheses: node, token before it, tokens since
+        self.open: list[bytes] = []
         self.target = np.full((4096, self.width), -1, np.int32)
         self.emits = np.zeros((4096, self.width), np.int8)
         self.last = np.zeros(4096, np.int32)
-        self._state(((0, -1, 0),), -1)
+        self._state([0, -1, 0], -1)
 
-    def _state(self, hypotheses: tuple, last: int) -> int:
+    def _state(self, numbers: list[int], last: int) -> int:
+        hypotheses = struct.pack(f"{len(numbers)}i", *numbers)
         at = self.states.get(hypotheses)
         if at is None:
             at = self.states[hypotheses] = len(self.open)
             self.open.append(hypotheses)
             if at == len(self.target):
-                self.target = np.concatenate([self.target, np.full_like(self.target, -1)])
-                self.emits = np.concatenate([self.emits, np.zeros_like(self.emits)])
-                self.last = np.concatenate([self.last, np.zeros_like(self.last)])
+                more = at // 4
+                self.target = np.concatenate([self.target, np.full_like(self.target[:more], -1)])
+                self.emits = np.concatenate([self.emits, np.zeros_like(self.emits[:more])])
+                self.last = np.concatenate([self.last, np.zeros_like(self.last[:more])])
             self.last[at] = last
         return at
 
@@ -231,7 +237,7 @@ class BpeTransducer:
         longer ones may still be open."""
         symbol, m = self.symbols[column], self.merges
         still_open, found = [], None
-        for node, before, gap in self.open[state]:
+        for node, before, gap in struct.iter_unpack("3i", self.open[state]):
             child = m.children[node].get(symbol)
             if child is None:
                 continue
@@ -241,8 +247,7 @@ class BpeTransducer:
             if m.children[child]:
                 still_open.append((child, before, gap))
         token, change = found
-        hypotheses = (*((c, b, g + change) for c, b, g in still_open), (0, token, 0))
-        to = self._state(hypotheses, token)
+        to = self._state([n for c, b, g in still_open for n in (c, b, g + change)] + [0, token, 0], token)
         self.target[state, column], self.emits[state, column] = to, change
 
     def _columns(self, symbols: np.ndarray) -> np.ndarray:
