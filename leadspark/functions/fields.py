@@ -26,19 +26,15 @@ def clean_email(c) -> Column:
 
 
 def swap_owner_names(f1, l1, f2, l2) -> Column:
-    """struct(first, last, first_2, last_2) with owner 2's names moved into
-    owner 1 when owner 1 is incomplete, and a shared last name filled in."""
+    """struct(first, last, first_2, last_2): the first owner is one with a first
+    name if there is any, and an owner without a last name takes the other's."""
     f1, l1, f2, l2 = (_c(x) for x in (f1, l1, f2, l2))
-    both1 = f1.isNotNull() & l1.isNotNull()
-    share = f1.isNotNull() & l1.isNull() & l2.isNotNull()
-    both2 = f2.isNotNull() & l2.isNotNull()
-    lone_last1 = f1.isNull() & l1.isNotNull()
-    lone_last2 = f2.isNull() & l2.isNotNull()
-    pick = lambda a, b, c, d, e, g: (F.when(both1, a).when(share, b).when(both2, c).when(lone_last1, d)
-                                     .when(lone_last2, e).otherwise(g))
-    return F.struct(pick(f1, f1, f2, f2, f1, f1).alias("first"), pick(l1, l2, l2, l1, l2, l1).alias("last"),
-                    pick(f2, f2, f1, F.lit(None), F.lit(None), f2).alias("first_2"),
-                    pick(l2, l2, l1, F.lit(None), F.lit(None), l2).alias("last_2"))
+    named, pair = f1.isNotNull(), l1.isNotNull() & l2.isNotNull()
+    second_last = F.when(f2.isNotNull(), F.coalesce(l2, l1)).when(l1.isNotNull(), l2)
+    return F.struct(F.coalesce(f1, f2).alias("first"),
+                    F.when(named | f2.isNull(), F.coalesce(l1, l2)).otherwise(F.coalesce(l2, l1)).alias("last"),
+                    F.when(named, f2).alias("first_2"),
+                    F.when(named, second_last).when(pair, F.when(f2.isNull(), l2).otherwise(l1)).alias("last_2"))
 
 
 def derive_full_name(mailing_name, first, last) -> Column:

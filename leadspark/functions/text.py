@@ -25,7 +25,7 @@ def zip5(c) -> Column:
     for junk in ZIP_JUNK:
         x = F.replace(x, F.lit(junk), F.lit(""))
     head = F.substring(x, 1, 5)
-    return F.when(head.rlike("^[0-9]{1,5}$"), F.lpad(head, 5, "0"))
+    return F.when(head.rlike(r"^[0-9]{1,5}\z"), F.lpad(head, 5, "0"))
 
 
 # The 50 US states and the District of Columbia: full name -> postal code.
@@ -123,6 +123,17 @@ TRUE_SPELLINGS = ["TRUE", "True", "true", "1", "YES", "Yes", "yes"]
 FALSE_SPELLINGS = ["FALSE", "False", "false", "0", "NO", "No", "no"]
 
 
+# Spellings of a flag that is set or not; a marker such as 'X' sets it.
+YES_TOKENS = ["y", "yes", "true", "1", "x", "t"]
+NO_TOKENS = ["n", "no", "false", "0", "f"]
+
+
+def read_flag(c) -> Column:
+    """True or false from a free-text flag in any common spelling, else null."""
+    t = F.lower(F.trim(_c(c)))
+    return F.when(t.isin(*YES_TOKENS), True).when(t.isin(*NO_TOKENS), False)
+
+
 def parse_flag(c, default: bool = False) -> Column:
     """Boolean from a free-text flag; null/'' -> default; unknown -> null."""
     x = _c(c)

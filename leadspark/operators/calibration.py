@@ -1,71 +1,39 @@
-"""Score recalibration: shift scores in steps of 10 until the share of a
-file's leads above 100 lies in the accepted 30..75 % band.
+"""Score recalibration: bring the share of a file's leads above 100 into the
+accepted band by one shift for the whole file.
 
-Rows with the same (file, score, predicted label) always move together, so
-the stepping runs on a per-file histogram of those triples (a grouped
-count, at most a few hundred rows per file) inside ``applyInPandas``; the
-resulting shift per triple is joined back to the rows. No file's rows are
-ever gathered in one place.
+One shift keeps the order of the leads. It is found on the counts per file and
+score, so a file's rows are never gathered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-KEY = ["file_id", "line_no"]
-BAND_LOW, BAND_HIGH = 30, 75
-FIRST_STEP, STRIDE, MAX_SHIFT = 10, 10, 150
-
-
-def _stepper(score_col: str, label_col: str):
-    """Per-file histogram -> shift per (score, label); built here so the
-    function is shipped by value to the Python workers."""
-    low, high, first, stride, cap = BAND_LOW, BAND_HIGH, FIRST_STEP, STRIDE, MAX_SHIFT
-
-    def shift(pdf):
-        import pandas as pd
-        cur = pdf[score_col].astype("float64").to_numpy().copy()
-        n = pdf["count"].to_numpy()
-        lab = pdf[label_col].to_numpy()
-        total = float(n.sum())
-
-        def share():
-            return round(100.0 / total * float(n[cur > 100].sum()), 2)
-
-        loops = reducer = increment = 0
-        while True:
-            p = share()
-            if low <= p <= high:
-                break
-            more, less = p > high, p < low
-            if more and loops == 0:
-                cur[(lab == "DO_NOT_CONTACT") & (cur >= 100)] -= first
-            elif more and reducer <= cap:
-                cur[(lab == "DO_NOT_CONTACT") & (cur >= 100)] -= stride
-                reducer += stride
-            elif less and loops == 0:
-                cur[(lab == "CONTACT") & (cur < 100)] += first
-            elif less and increment <= cap:
-                cur[(lab == "CONTACT") & (cur >= 100)] += stride
-                increment += stride
-            else:
-                break
-            loops += 1
-        return pd.DataFrame({"file_id": pdf["file_id"], score_col: pdf[score_col], label_col: pdf[label_col],
-                             "shift": cur - pdf[score_col].astype("float64").to_numpy(), "steps": loops})
-
-    return shift
-
-
-def recalibrate(scored: DataFrame, score_col: str = "score", label_col: str = "predicted") -> DataFrame:
-    """Add ``recalibrated`` (score after stepping) and ``steps`` per row."""
-    s = scored.withColumn("_s", F.col(score_col).cast("double"))
-    hist = s.groupBy("file_id", "_s", label_col).count()
-    schema = f"file_id string, _s double, {label_col} string, shift double, steps int"
-    shifts = hist.groupBy("file_id").applyInPandas(_stepper("_s", label_col), schema)
-    j = s.join(shifts, [s["file_id"] == shifts["file_id"], s["_s"].eqNullSafe(shifts["_s"]),
-                        s[label_col].eqNullSafe(shifts[label_col])], "left")
-    return j.select(*[s[c] for c in scored.columns],
-                    (s["_s"] + F.coalesce(shifts["shift"], F.lit(0.0))).alias("recalibrated"),
-                    F.coalesce(shifts["steps"], F.lit(0)).alias("steps"))
+BAND_LOW, BAND_HIGH = 0.30, 0.75
+CUT = 100
+
+
+def recalibrate(scored: DataFrame, score_col: str = "score", low: float = BAND_LOW, high: float = BAND_HIGH) -> DataFrame:
+    """Add ``recalibrated``, ``shift`` and ``in_band`` to every row.
+
+    The shift moves one of the file's own scores to 100, so that only the higher
+    ones lie above it; of all that lead into the band the smallest is taken. A
+    file inside the band isn't shifted. Nor is one that no shift brings there
+    because too many leads share a score: its ``in_band`` is false. Leads without
+    a score count as not above 100 and keep none.
+    """
+    score = F.col(score_col).cast("double")
+    counts = scored.groupBy("file_id", score.alias("cut")).agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy("file_id")
+    higher = whole.orderBy(F.desc_nulls_last("cut")).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.sum("n").over(whole)
+    above = F.coalesce(F.sum("n").over(higher), F.lit(0)) / total
+    now = F.sum(F.when(F.col("cut") > CUT, F.col("n")).otherwise(0)).over(whole) / total
+    cuts = counts.select("file_id", (CUT - F.col("cut")).alias("shift"), above.alias("above"), now.alias("now"))
+    fits = F.when(F.col("above").between(low, high), F.struct(F.abs("shift").alias("size"), "shift"))
+    files = cuts.groupBy("file_id").agg(F.min(fits)["shift"].alias("found"), F.first("now").between(low, high).alias("fine"))
+    files = files.select("file_id", F.when(F.col("fine"), 0.0).otherwise(F.coalesce("found", F.lit(0.0))).alias("shift"),
+                         (F.col("fine") | F.col("found").isNotNull()).alias("in_band"))
+    return scored.join(files, "file_id").select(
+        *[scored[c] for c in scored.columns], (score + F.col("shift")).alias("recalibrated"), "shift", "in_band")

@@ -217,8 +217,8 @@ def address_flags(results) -> Column:
     """struct(currently_lives, verification_failed) from result codes.
 
     Codes are read in order: AS03 fails and stops; an AE code other than
-    AE08/AE09 clears the failure and stops; AE08/AE09 fail unless a later
-    stop decides otherwise.
+    AE08/AE09 stops without a failure; an AE08 or AE09 read before the stop
+    is a failure all the same.
     """
     r = F.col(results) if isinstance(results, str) else results
     lives = ~(r.contains("VS01") | r.contains("AS12"))
@@ -237,7 +237,7 @@ def address_flags(results) -> Column:
             .otherwise(acc))
 
     st = F.aggregate(codes, init, step)
-    failed = F.when(st["done"], st["val"]).when(st["mem"], F.lit(True))
+    failed = F.when(st["mem"], F.lit(True)).when(st["done"], st["val"])
     return F.struct(F.when(r.isNotNull(), lives).alias("currently_lives"),
                     F.when(r.isNotNull(), failed).alias("verification_failed"))
 

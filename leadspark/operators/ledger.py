@@ -38,12 +38,13 @@ def distinct_uploads(uploads: DataFrame) -> DataFrame:
 
 def delivered_uploads(uploads: DataFrame, start=None, end=None) -> DataFrame:
     """Distinct delivered uploads, optionally completed in [start, end)."""
-    d = distinct_uploads(uploads.filter(F.col("status") == DELIVERED))
+    d = uploads.filter(F.col("status") == DELIVERED)
+    # Copies are identical: dates are filtered first, in the scan.
     if start is not None:
         d = d.filter(F.col("completion_date") >= as_timestamp(start))
     if end is not None:
         d = d.filter(F.col("completion_date") < as_timestamp(end))
-    return d
+    return distinct_uploads(d)
 
 
 def used_rows(uploads: DataFrame, start=None, end=None, name: str = "used") -> DataFrame:
@@ -306,8 +307,10 @@ def cycle_credits(accounts: DataFrame, uploads: DataFrame, as_of="2025-06-15") -
     cand = on_month(this_month)
     prev = on_month(F.add_months(this_month, -1))
     a = a.withColumn("cycle_start", F.when(cand <= d, cand).otherwise(prev))
-    ups = delivered_uploads(uploads).select("email", "completion_date", "rows")
     end = F.date_add(d, 1).cast("timestamp")
+    # No cycle is longer than 31 days.
+    recent = uploads.filter((F.col("completion_date") >= F.date_sub(d, 31).cast("timestamp")) & (F.col("completion_date") < end))
+    ups = delivered_uploads(recent).select("email", "completion_date", "rows")
     j = a.join(ups, (a["email"] == ups["email"]) & (ups["completion_date"] >= a["cycle_start"].cast("timestamp"))
                & (ups["completion_date"] < end), "left")
     return (j.groupBy(a["email"], a["cycle_start"])

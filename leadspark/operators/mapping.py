@@ -112,7 +112,8 @@ def required_columns_check(mapping: DataFrame) -> DataFrame:
 
     A full name is also satisfied by first and last name; a roofing file
     may supply mailing columns in place of property columns."""
-    have = mapping.filter("mapped").groupBy("file_id", "profile").agg(F.collect_set("canonical").alias("have"))
+    # Files without any mapped header stay, with nothing in ``have``.
+    have = mapping.groupBy("file_id", "profile").agg(F.collect_set(F.when(F.col("mapped"), F.col("canonical"))).alias("have"))
     prof = F.col("profile")
     req = F.lit(REQUIRED_GENERIC)
     req = F.array(*[F.lit(c) for c in REQUIRED_GENERIC])

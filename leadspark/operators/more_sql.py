@@ -126,15 +126,15 @@ WITH c AS (SELECT full_name, street, uploaded_at, results,
 p AS (SELECT *, list_position(list_transform(codes, lambda x: x = 'AS03'), true) AS i_true,
              list_position(list_transform(codes, lambda x: starts_with(x, 'AE') AND x NOT IN ('AE08', 'AE09')), true)
                AS i_false,
-             list_contains(list_transform(codes, lambda x: x IN ('AE08', 'AE09')), true) AS mem
+             list_position(list_transform(codes, lambda x: x IN ('AE08', 'AE09')), true) AS i_mem
       FROM c)
 SELECT full_name, street, uploaded_at,
        CASE WHEN results IS NOT NULL THEN NOT (contains(results, 'VS01') OR contains(results, 'AS12')) END
          AS currently_lives,
        CASE WHEN results IS NULL THEN NULL
             WHEN COALESCE(i_true, 0) > 0 AND (COALESCE(i_false, 0) = 0 OR i_true < i_false) THEN true
-            WHEN COALESCE(i_false, 0) > 0 THEN false
-            WHEN mem THEN true END AS verification_failed
+            WHEN COALESCE(i_mem, 0) > 0 AND (COALESCE(i_false, 0) = 0 OR i_mem < i_false) THEN true
+            WHEN COALESCE(i_false, 0) > 0 THEN false END AS verification_failed
 FROM p"""
 
 NUMERIC = ["label", "lot_acreage", "living_area_sqft", "num_bedrooms", "num_bathrooms", "year_built", "market_price",

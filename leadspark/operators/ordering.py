@@ -3,7 +3,9 @@
 A plain ``row_number() over (partition by g order by o)`` sends every row of
 a group to one task; one bulk file or account can hold a large share of all
 rows. ``number_rows`` instead sorts globally (range partitioning samples the
-keys, so a hot group is spread over many partitions), counts rows per
+keys, so a hot group is spread over many partitions), stores the sorted rows
+in the shared checkpoint folder (a second sort would sample other borders and
+number other rows), counts rows per
 (partition, group), turns those small counts into per-partition offsets,
 and adds the offset to each row's index inside its partition. The count
 table has at most one row per partition and group.
@@ -14,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadspark.session import checkpoint_root
+
 
 def _cols(xs):
     return [F.col(x) if isinstance(x, str) else x for x in xs]
@@ -30,9 +34,11 @@ def number_rows(df: DataFrame, by: list[str], order: list, name: str = "pos",
     running = running or {}
     order_cols = _cols(order)
     sort_cols = [F.col(b).asc_nulls_first() for b in by] + order_cols
+    checkpoint_root(df.sparkSession)
     tagged = (df.orderBy(*sort_cols)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint())
     key = by + ["_pid"]
     aggs = [F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first")]
     aggs += [F.sum(src).alias(f"_tot_{out}") for out, src in running.items()]

@@ -80,8 +80,8 @@ def rule_inputs(enriched: DataFrame) -> DataFrame:
     cols = {
         "is_business": e["is_business"], "is_trust": e["is_trust"], "is_public_entity": e["is_public_entity"],
         "dist_btw_site_mail_zip": F.col("dist_km"),
-        "owner_occupied_flag": X.parse_flag("owner_occupied"),
-        "do_not_mail_flag": X.parse_flag("do_not_mail"),
+        "owner_occupied_flag": X.read_flag("owner_occupied"),
+        "do_not_mail_flag": X.read_flag("do_not_mail"),
         "demo_date_of_birth": _birth_date("person_date_of_birth"),
         "date_of_death": F.col("person_date_of_death"),
         "demo_address_verification_failed": F.col("verification_failed"),
@@ -140,7 +140,7 @@ def real_estate_rules(as_of_year: int, property_types=("single",), campaigns=("m
         Rule("mail_250_km_plus", (d,), f"{d} >= 250", 120),
         Rule("equity_90_plus", ("equity_percent",), "equity_percent >= 90", 60),
         Rule("equity_5_or_less", ("equity_percent",), "equity_percent <= 5", 120),
-        Rule("absentee_owner", ("absentee_owner",), "lower(absentee_owner) = 'yes'", 100),
+        Rule("absentee_owner", ("absentee_owner",), "lower(trim(absentee_owner)) IN ('y', 'yes', 'true', '1', 'x', 't')", 100),
         Rule("sold_over_8_years_ago", ("last_sale_date",), f"{y} - year(last_sale_date) > 8", 20),
         Rule("sold_over_16_years_ago", ("last_sale_date",), f"{y} - year(last_sale_date) > 16", 30),
         Rule("sold_within_3_years", ("last_sale_date",), f"{y} - year(last_sale_date) <= 3", -80),
@@ -428,7 +428,7 @@ def demographic_score(inputs: DataFrame) -> DataFrame:
            + F.when(F.col("householdsize") == 5, 10).otherwise(0)
            + F.when(F.col("lengthofresidence").isin("6-10 years", "11-15 years"), 10).otherwise(0)
            + F.when(F.col("presenceofchildren") == "Y", 10).otherwise(0)
-           + F.when(F.coalesce(X.parse_flag("deceased"), F.lit(False)) | F.col("date_of_death").isNotNull(), -195)
+           + F.when(F.coalesce(X.read_flag("deceased"), F.lit(False)) | F.col("date_of_death").isNotNull(), -195)
            .otherwise(0))
     pts = F.coalesce(pts, F.lit(0))
     zero = (F.coalesce(F.col("ownrent") == "Definite Renter", F.lit(False)) | F.col("is_business")

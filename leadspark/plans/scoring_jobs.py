@@ -90,12 +90,12 @@ def majority_name_order(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_recalibration(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Baseline scores with CONTACT above 100, stepped into the band."""
+    """Baseline scores, shifted per file until 30 to 75 % lie above 100."""
     leads = Tables(spark, base_dir).leads
     s = leads.select(*KEY, equity_score("equity_percent").alias("score"))
     s = s.withColumn("predicted", F.when(F.col("score") > 100, "CONTACT").otherwise("DO_NOT_CONTACT"))
     r = C.recalibrate(s)
-    return r.select(*KEY, "score", "predicted", F.col("recalibrated").cast("int").alias("recalibrated"), "steps")
+    return r.select(*KEY, "score", "predicted", F.col("recalibrated").cast("int").alias("recalibrated"), "shift", "in_band")
 
 
 def score_uploaded_file(spark: SparkSession, base_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -143,10 +143,10 @@ def score_uploaded_file(spark: SparkSession, base_dir: str, as_of_year: int = AS
     conf = Q.confidence_score(r).select("file_id", F.col("score").alias("confidence"))
     ml_calls = r.groupBy("file_id").agg(F.max(F.when(~F.col("good"), 1).otherwise(0)).alias("ml_calls"))
     conf = conf.join(ml_calls, "file_id").withColumn("confidence", F.col("confidence") - 10 * F.col("ml_calls"))
-    delivered = Q.delivery_order(r.select(*KEY, F.col("final_score").alias("score"), "predicted", "steps"),
-                                 t.upload_files, min_status=0, carry=("predicted", "steps"))
+    delivered = Q.delivery_order(r.select(*KEY, F.col("final_score").alias("score"), "predicted", "shift", "in_band"),
+                                 t.upload_files, min_status=0, carry=("predicted", "shift", "in_band"))
     out = delivered.join(conf, "file_id", "left")
-    return out.select(*KEY, "score", "predicted", "pos", "steps", "confidence")
+    return out.select(*KEY, "score", "predicted", "pos", "shift", "in_band", "confidence")
 
 
 def _with_mode(x: DataFrame) -> DataFrame:

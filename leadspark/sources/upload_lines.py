@@ -13,8 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One CSV field: quoted ("..." with "" escapes) or unquoted up to a comma.
-# Each field starts at the line start or right after a comma.
-FIELD_PATTERN = '(?:^|(?<=,))("(?:[^"]|"")*"|[^,]*)'
+# Each field starts at the line start or right after a comma. Possessive runs
+# keep the matcher from recursing, so fields may be of any length.
+FIELD_PATTERN = '(?:^|(?<=,))("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+WHITE_SPACE = " \t\r\n\x0b\x0c"
+
+
+def strip(c) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITE_SPACE))
 
 
 def csv_fields(line) -> Column:
@@ -28,7 +35,7 @@ def csv_fields(line) -> Column:
 
 def normalise_header(c) -> Column:
     """Lower-case, trim, quotes to spaces, spaces and '/' to '_'."""
-    x = F.trim(F.lower(F.col(c) if isinstance(c, str) else c))
+    x = strip(F.lower(F.col(c) if isinstance(c, str) else c))
     x = F.replace(x, F.lit('"'), F.lit(" "))
     return F.regexp_replace(x, "[ /]", "_")
 
@@ -62,7 +69,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     first_seen = lines.groupBy("file_id", "line").agg(F.min("line_no").alias("_first_no"))
     d = data.join(first_seen, ["file_id", "line"], "left")
     d = d.join(headers(lines), "file_id", "left").withColumn("fields", csv_fields("line"))
-    empty = F.forall("fields", lambda f: F.trim(f) == "")
+    empty = F.forall("fields", lambda f: strip(f) == "")
     header_repeat = F.forall(F.arrays_zip("fields", "hdr"), lambda z: z["fields"] == z["hdr"])
     reason = (F.when(F.col("hdr").isNull(), "no_header")
               .when(F.size("fields") != F.size("hdr"), "field_count")
@@ -84,7 +91,7 @@ def parse_cells(lines: DataFrame) -> DataFrame:
     cells = F.filter(F.arrays_zip(F.col("names").alias("n"), F.col("fields").alias("v"), F.col("kept").alias("k")),
                      lambda z: z["k"])
     x = kept.select("file_id", "line_no", F.explode(cells).alias("z"))
-    v = F.trim(F.col("z.v"))
+    v = strip("z.v")
     return x.select("file_id", "line_no", F.col("z.n").alias("column_name"),
                     F.when(v != "", v).alias("value"))
 

@@ -96,46 +96,25 @@ def test_posterior_backoff_matches_brute_force(spark):
             assert best[r.line_no] == (round(100 * tr.label.sum() / len(tr), 2), [])
 
 
-def brute_recalibrate(scores, labels):
-    s = np.array(scores, dtype=float)
-    lab = np.array(labels)
-    loops = red = inc = 0
-    while True:
-        p = round(100.0 / len(s) * (s > 100).sum(), 2)
-        if 30 <= p <= 75:
-            break
-        if p > 75 and loops == 0:
-            s[(lab == "DO_NOT_CONTACT") & (s >= 100)] -= 10
-        elif p > 75 and red <= 150:
-            s[(lab == "DO_NOT_CONTACT") & (s >= 100)] -= 10
-            red += 10
-        elif p < 30 and loops == 0:
-            s[(lab == "CONTACT") & (s < 100)] += 10
-        elif p < 30 and inc <= 150:
-            s[(lab == "CONTACT") & (s >= 100)] += 10
-            inc += 10
-        else:
-            break
-        loops += 1
-    return s, loops
-
-
-def test_recalibration_matches_row_level_loop(spark):
+def test_recalibration_reaches_the_band_in_order(spark):
     rng = np.random.default_rng(2)
-    rows = []
-    for f, center in [("hi", 130), ("lo", 80), ("ok", 100)]:
-        for i in range(200):
-            sc = int(rng.normal(center, 15))
-            lab = "CONTACT" if rng.random() < 0.5 else "DO_NOT_CONTACT"
-            rows.append((f, i, sc, lab))
-    df = spark.createDataFrame(rows, "file_id string, line_no long, score int, predicted string")
-    got = {(r.file_id, r.line_no): (r.recalibrated, r.steps) for r in C.recalibrate(df).collect()}
-    for f in ["hi", "lo", "ok"]:
-        part = [r for r in rows if r[0] == f]
-        s, loops = brute_recalibrate([r[2] for r in part], [r[3] for r in part])
-        assert loops <= 33
-        for r, v in zip(part, s):
-            assert got[(f, r[1])] == (v, loops)
+    rows = [(f, i, int(v)) for f, center in [("high", 119), ("low", 81), ("fine", 100)]
+            for i, v in enumerate(rng.normal(center, 15, 200))]
+    rows += [("stuck", i, 50) for i in range(9)] + [("stuck", 9, None)]
+    df = spark.createDataFrame(rows, "file_id string, line_no long, score int")
+    out = C.recalibrate(df).toPandas()
+    assert len(out) == len(rows)
+    for f, part in out.groupby("file_id"):
+        before, after = (part.score > 100).mean(), (part.recalibrated > 100).mean()
+        assert part["shift"].nunique() == 1
+        assert part.in_band.all() == (f != "stuck")
+        if f == "stuck":
+            assert (part["shift"] == 0).all()
+            continue
+        assert 0.30 <= after <= 0.75
+        assert (f == "fine") == (0.30 <= before <= 0.75) == (part["shift"].iloc[0] == 0)
+        smaller = [s for s in range(-60, 60) if abs(s) < abs(part["shift"].iloc[0]) - 1]
+        assert not any(0.30 <= (part.score + s > 100).mean() <= 0.75 for s in smaller)
 
 
 def test_similarity_stats_match_numpy(spark):
