@@ -27,7 +27,7 @@ from dataclasses import dataclass
 import numpy as np
 from tokenizers import Tokenizer
 
-MAX_STATES = 250_000
+MAX_STATES = 150_000
 MAX_PAIRS = 100_000
 CHUNK = 256
 SETTLE = 16

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from leadspark.llm import bpe
 from leadspark.llm.common import documents, read_spec, stored, text_steps, texts_of
@@ -74,11 +75,17 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return sequence, offset
 
 
+def id_bytes(tokenizer_file: str) -> int:
+    """Bytes of a stored token id: 2 if all ids of the tokenizer fit, else 4."""
+    return 2 if Tokenizer.from_file(tokenizer_file).get_vocab_size() <= 1 << 16 else 4
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096,
                  with_ids: bool = False) -> DataFrame:
     """Token ids of every document with ``end_id`` after them, cut into pieces
     of ``capacity`` and a rest. ``with_ids`` adds the ids themselves (``ids``,
-    little-endian unsigned 32-bit)."""
+    little-endian unsigned integers of ``id_bytes(tokenizer_file)`` bytes)."""
+    kind_of_id = f"<u{id_bytes(tokenizer_file)}"
     spec = docs.sparkSession.sparkContext.broadcast(read_spec(tokenizer_file))
 
     def cut(batches):
@@ -88,9 +95,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), coder.ids(texts_of(batch))):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(ids), capacity):
-                    piece = ids[start:start + capacity].tobytes()
-                    rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids),
-                                 *([piece] if with_ids else [])))
+                    piece = ids[start:start + capacity]
+                    rows.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids),
+                                 *([piece.astype(kind_of_id).tobytes()] if with_ids else [])))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, f.type) for c, f in zip(zip(*rows), fields)], schema=pa.schema(fields))
 

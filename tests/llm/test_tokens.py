@@ -58,8 +58,10 @@ def test_packing_round_trip(spark):
     for i, text in enumerate(texts):
         wanted = np.array(library.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
         own = rows[rows.doc_id == i].sort_values("start").iloc[:1 if i == 1 else None]
-        assert b"".join(own.ids) == wanted.tobytes()
-        assert [zlib.crc32(b) for b in own.ids] == own.ids_crc32.tolist()
+        assert packing.id_bytes(_file("word_bpe_49k.json")) == 2
+        ids = [np.frombuffer(b, "<u2").astype("<u4") for b in own.ids]
+        assert np.array_equal(np.concatenate(ids), wanted)
+        assert [zlib.crc32(i) for i in ids] == own.ids_crc32.tolist()
     for _, sequence in rows.sort_values("offset").groupby("sequence_id"):
         assert sequence.offset.tolist() == [0, *sequence.length.cumsum()[:-1]]
         assert sequence.length.sum() <= 4096
