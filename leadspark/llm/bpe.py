@@ -25,10 +25,13 @@ import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 MAX_STATES = 150_000
 MAX_PAIRS = 100_000
+#: Bytes of text to encode at a time: a step takes about 25 times as much memory.
+STEP_BYTES = 500_000
 CHUNK = 256
 SETTLE = 16
 
@@ -400,6 +403,7 @@ _LOADED: dict[int, BpeTransducer] = {}
 
 def transducer(spec_text: str) -> BpeTransducer:
     """The worker's own compiled transducer of this tokenizer file."""
+    pa.default_memory_pool().release_unused()  # a reused worker may hold what earlier stages freed
     key = hash(spec_text)
     if key not in _LOADED:
         _LOADED[key] = BpeTransducer(spec_text)

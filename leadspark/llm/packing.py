@@ -90,7 +90,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
 
     def cut(batches):
         coder = bpe.transducer(spec.value)
-        for batch in text_steps(batches):
+        for batch in text_steps(batches, limit=bpe.STEP_BYTES):
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), coder.ids(texts_of(batch))):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")

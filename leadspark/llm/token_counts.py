@@ -26,7 +26,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
 
     def count(batches):
         counter = bpe.transducer(spec.value)
-        for batch in text_steps(batches):
+        for batch in text_steps(batches, limit=bpe.STEP_BYTES):
             size = pc.fill_null(pc.binary_length(batch.column("text")), 0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), size.cast(pa.int64()), pa.array(counter.counts(texts_of(batch)))],
