@@ -5,6 +5,8 @@ equal to the batch parse."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from leadspark.operators.ordering import number_rows
 from leadspark.plans import lead_jobs, ledger_jobs, stream_jobs
 from leadspark.sources.tables import Tables
@@ -28,11 +30,16 @@ def test_top_k_is_limited_before_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan(lead_jobs.file_preview(spark, sf001))
 
 
-def test_positions_come_from_a_global_range_sort(spark, sf001):
-    leads = Tables(spark, sf001).leads.select("file_id", "line_no")
-    p = plan(number_rows(leads, ["file_id"], ["line_no"], name="pos"))
-    assert "rangepartitioning(file_id" in p
-    assert "monotonically_increasing_id" in p
+def test_positions_spread_a_hot_group_over_tasks(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        rows = spark.range(20_000).select(F.lit("hot").alias("g"), "id")
+        numbered = number_rows(rows, ["g"], ["id"], name="pos")
+        tasks = [r["count"] for r in numbered.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        spark.conf.set(setting, "true")
+    assert sum(tasks) == 20_000 and len(tasks) > 2 and max(tasks) < 12_000
 
 
 def test_streaming_ingest_equals_batch_parse(spark, sf001):
