@@ -19,6 +19,15 @@ def extract_zip(c) -> Column:
     return F.when(z != "", z)
 
 
+# An address starts where a run of its characters starts, so long texts are read once.
+EMAIL = r"(?<![A-Za-z0-9_.+\-])[A-Za-z0-9_.+\-]++@[A-Za-z0-9.\-]+\.[A-Za-z0-9\-]+"
+
+
+def find_email(c) -> Column:
+    """First e-mail address inside a text, as written; null if there is none."""
+    return F.nullif(F.regexp_extract(_c(c), EMAIL, 0), F.lit(""))
+
+
 def clean_email(c) -> Column:
     """First e-mail address found in the text, lower-cased; null if none."""
     e = F.regexp_extract(_c(c), r"[A-Za-z0-9._%+\-]+@[A-Za-z0-9.\-]+\.[A-Za-z]{2,}", 0)

@@ -14,6 +14,13 @@ def _c(c) -> Column:
 ZIP_JUNK = ["=", '"', ".0", ",", "$"]
 
 
+def _without_zip_junk(c) -> Column:
+    x = _c(c)
+    for junk in ZIP_JUNK:
+        x = F.replace(x, F.lit(junk), F.lit(""))
+    return x
+
+
 def zip5(c) -> Column:
     """Five-digit ZIP from raw text ('7901.0', '="07901"', '07901-1234').
 
@@ -21,13 +28,16 @@ def zip5(c) -> Column:
     rest must all be ASCII digits, otherwise null; longer values keep the
     first five, shorter ones are left-padded with '0'.
     """
-    x = _c(c)
-    for junk in ZIP_JUNK:
-        x = F.replace(x, F.lit(junk), F.lit(""))
-    head = F.substring(x, 1, 5)
+    head = F.substring(_without_zip_junk(c), 1, 5)
     return F.when(head.rlike(r"^[0-9]{1,5}\z"), F.lpad(head, 5, "0"))
 
 
+def zip_plus4(c) -> Column:
+    """The four digits behind a ZIP ('07901-1234', '079011234'), else null."""
+    rest = F.regexp_replace(F.substring(_without_zip_junk(c), 6, 1 << 20), "^-", "")
+    return F.when(zip5(c).isNotNull() & rest.rlike(r"^[0-9]{4}\z"), rest)
+
+
 # The 50 US states and the District of Columbia: full name -> postal code.
 US_STATES = {
     "Alabama": "AL", "Alaska": "AK", "Arizona": "AZ", "Arkansas": "AR",

@@ -482,6 +482,34 @@ def ledger_page(uploads: DataFrame, status: int = DELIVERED, page: int = 1, size
                                            "upload_date", "record_count", "total")
 
 
+SEARCH_SORTS = ["filename", "email", "model_name", "upload_date", "record_count", "status", "error"]
+
+
+def ledger_search(uploads: DataFrame, email: str | None = None, status: int = DELIVERED, exclude: bool = True,
+                  sort: str = "upload_date", descending: bool = True, page: int | None = None,
+                  size: int = 10) -> DataFrame:
+    """Uploads of one account or all, with or without a ``status``, numbered
+    in the chosen order (nulls last, ties by file id); all of them or a page."""
+    if sort not in SEARCH_SORTS:
+        raise ValueError(f"sort must be one of {', '.join(SEARCH_SORTS)}, not {sort!r}")
+    same = F.col("status").eqNullSafe(status)
+    found = uploads.filter(~same if exclude else same)
+    if email is not None:
+        found = found.filter(F.col("email") == email)
+    found = found.dropDuplicates(["file_id"])
+    key = row_count(sort) if sort == "record_count" else F.col(sort)
+    order = [key.desc_nulls_last() if descending else key.asc_nulls_last(), F.col("file_id").asc()]
+    total = found.select(F.count(F.lit(1))).scalar()
+    if page is None:
+        rows = number_rows(found, [], order, name="pos")
+    else:
+        # Only the rows up to the page's end are kept, task by task.
+        top = found.orderBy(*order).limit(page * size)
+        rows = top.withColumn("pos", F.row_number().over(Window.orderBy(*order))).filter(F.col("pos") > (page - 1) * size)
+    return rows.select(F.col("pos").cast("bigint"), "file_id", "email", "filename", "upload_date", "status",
+                       "record_count", total.alias("total"))
+
+
 def file_acceptance_gate(uploads: DataFrame, accounts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Whether each scored upload passes the confidence and distribution gate."""
     d = uploads.filter((F.col("status") >= 5) & F.col("confidence_insights").isNotNull()) \

@@ -68,6 +68,37 @@ def chi_square(rows: DataFrame, features: list[str]) -> DataFrame:
     return g.withColumn("p_value", chi2_sf(F.col("chi2"), F.col("dof")))
 
 
+RANKED_FEATURES = DEMOGRAPHIC_FEATURES + ["absentee_owner", "owner_occupied", "property_type"]
+
+
+def feature_ranking(rows: DataFrame, features: list[str] = RANKED_FEATURES) -> DataFrame:
+    """Features ranked by chi-square p-value and by importance in a naive
+    Bayes model of the label.
+
+    The model's log odds are a sum of one term per feature, learnt from the
+    counts of its values (null is a value; one half is added to each count).
+    A feature's importance is the mean distance of its term from the average,
+    as a share of all features' distances. One grouped count feeds the model.
+    """
+    names = rows.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    tests = chi_square(rows, features).select("feature", F.when((F.col("r") > 1) & (F.col("k") > 1), F.col("p_value")).alias("p"))
+    long = rows.select("label", *[F.col(f).cast("string").alias(f) for f in features]).unpivot(["label"], features, "feature", "value")
+    values = long.groupBy("feature", "value").agg(F.sum("label").alias("yes"), F.sum(1 - F.col("label")).alias("no"))
+    per = Window.partitionBy("feature")
+    term = F.log((F.col("yes") + 0.5) / (F.col("no") + 0.5))
+    n = F.col("yes") + F.col("no")
+    values = values.select("feature", term.alias("term"), n.alias("n"), (F.sum(term * n).over(per) / F.sum(n).over(per)).alias("mean"),
+                           ((F.count(F.lit(1)).over(per) > 1) & (F.sum("yes").over(per) > 0) & (F.sum("no").over(per) > 0)).alias("learns"))
+    weight = F.when(F.first("learns"), F.sum(F.abs(F.col("term") - F.col("mean")) * F.col("n")) / F.sum("n")).otherwise(0.0)
+    weights = values.groupBy("feature").agg(weight.alias("weight"))
+    table = names.join(tests, "feature", "left").join(weights, "feature", "left") \
+        .withColumns({"p_value": F.coalesce("p", F.lit(1.0)), "weight": F.coalesce("weight", F.lit(0.0))})
+    every = Window.partitionBy()
+    table = table.withColumn("importance", F.coalesce(F.try_divide("weight", F.sum("weight").over(every)), F.lit(0.0)))
+    return table.select("feature", "p_value", F.rank().over(every.orderBy("p_value")).alias("p_rank"), "importance",
+                        F.rank().over(every.orderBy(F.desc("importance"))).alias("importance_rank"))
+
+
 def cramers_v(rows: DataFrame, features: list[str]) -> DataFrame:
     """Bias-corrected Cramér's V from the chi-square table."""
     t = chi_square(rows, features)

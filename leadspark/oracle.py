@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import importlib
 
-SQL_MODULES = ["leadspark.operators.ledger_sql", "leadspark.operators.leads_sql", "leadspark.operators.more_sql"]
+SQL_MODULES = ["leadspark.operators.ledger_sql", "leadspark.operators.leads_sql", "leadspark.operators.more_sql",
+               "leadspark.operators.imports_sql"]
 
 
 def all_sql() -> dict[str, str]:

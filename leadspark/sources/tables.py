@@ -7,8 +7,12 @@ the parquet scan prunes columns and receives pushed-down filters.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from leadspark.session import checkpoint_root
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -27,3 +31,38 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return table(self.spark, self.base_dir, name)
+
+
+def new_folder(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
+    """A folder that no earlier run has written to, below ``out_dir`` or the
+    shared checkpoint folder. A later run therefore never disturbs readers of
+    an earlier one, and a failed run leaves no half-replaced table."""
+    return os.path.join(out_dir or checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read the stored table."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_by(df: DataFrame, column: str, path: str) -> DataFrame:
+    """Write ``df`` in one folder per value of ``column``; read with ``read_by``.
+
+    Folders carry a hash of the value, so any text is safe (empty, with '/',
+    differing only in case) and the column itself is stored unchanged. The
+    rebalance hint brings a value's rows together but splits a large one.
+    """
+    key = f"{column}_key"
+    keyed = df.withColumn(key, F.sha2(F.col(column), 256))
+    keyed.hint("rebalance", F.col(key)).write.partitionBy(key).parquet(path)
+    return read_by(df.sparkSession, path, df.schema, column)
+
+
+def read_by(spark: SparkSession, path: str, schema, column: str, value: str | None = None) -> DataFrame:
+    """A table of ``write_by``; with ``value``, only that value's folder is read."""
+    key = f"{column}_key"
+    stored = spark.read.schema(f"{schema.toDDL()}, {key} STRING").parquet(path)
+    if value is not None:
+        stored = stored.filter((F.col(key) == F.sha2(F.lit(value), 256)) & (F.col(column) == value))
+    return stored.drop(key)
