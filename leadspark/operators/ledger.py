@@ -510,18 +510,24 @@ def ledger_search(uploads: DataFrame, email: str | None = None, status: int = DE
                        "record_count", total.alias("total"))
 
 
+def acceptance(confidence: Column, pct_below: Column, rows: Column, skip: Column) -> tuple[Column, Column]:
+    """Whether a scored file may be delivered, and the reason if not: a low
+    ``confidence``, or too few or too many leads below the threshold. Small
+    files and industries that skip the check pass."""
+    low = (rows > 10) & ~skip & F.coalesce((confidence > 0) & (confidence <= 50), F.lit(False))
+    passes = ~low & (((pct_below >= 25) & (pct_below < 90)) | skip | (rows < 100))
+    return passes, F.when(low, "confidence").when(~passes, "distribution")
+
+
 def file_acceptance_gate(uploads: DataFrame, accounts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Whether each scored upload passes the confidence and distribution gate."""
     d = uploads.filter((F.col("status") >= 5) & F.col("confidence_insights").isNotNull()) \
         .dropDuplicates(["file_id"]).withColumn("n", row_count("record_count"))
     acc = _with_profile(accounts.select("email", "industry_type"), profiles).select("email", "skip_check")
     j = d.join(acc, "email", "left")
-    skip = F.coalesce(F.col("skip_check"), F.lit(False))
-    conf = F.col("confidence_insights.final_confidence")
     pct = F.coalesce(F.col("confidence_insights.share_below_threshold"), F.lit(0.0)) * 100
-    low = (F.col("n") > 10) & ~skip & conf.isNotNull() & (conf > 0) & (conf <= 50)
-    passes = ~low & (((pct >= 25) & (pct < 90)) | skip | (F.col("n") < 100))
-    reason = F.when(low, "confidence").when(~passes, "distribution")
+    passes, reason = acceptance(F.col("confidence_insights.final_confidence"), pct, F.col("n"),
+                                F.coalesce(F.col("skip_check"), F.lit(False)))
     return j.select("file_id", "email", passes.alias("passes"), reason.alias("reason"))
 
 

@@ -1,467 +1,292 @@
-"""Rule engines that score leads: rules are data, evaluated in one projection.
+"""Rule engines that score leads.
 
-A rule is (name, required columns, SQL condition, points). ``apply_rules``
-turns a rule list into a single ``select`` of ``base + sum(points where
-condition)``; conditions are null-safe (a null comparison does not fire),
-and a rule whose columns are absent from the input is skipped and reported
-instead of failing. Conditions are trusted configuration, never user text.
-
-Per-file statistics used by rules (property-type mode, quartiles) are
-grouped aggregates joined back by file.
+A rule set is data: flags give points when a condition holds, scales give
+points by the range a number lies in. All rules of a set are evaluated in one
+projection, and each can report its own points. The only statistics they need
+(ages per file, the usual property type of a file) are grouped aggregates
+joined back by file.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from leadspark.functions import text as X
 from leadspark.operators.names import entity_flags
 
 KEY = ["file_id", "line_no"]
+INF = float("inf")
+
+# Answers of demographic questions from low to high, as lead files write them.
+ORDINAL_CODES = {
+    "ownrent": ["Definite Renter", "Probable Renter", "Unknown", "Probable Owner", "Definite Owner"],
+    "maritalstatus": ["Single", "Inferred Single", "Inferred Married", "Married"],
+    "householdincome": ["Under $20K", "$20K-$39K", "$40K-$59K", "$60K-$79K", "$80K-$99K", "$100K-$149K", "$150K+"],
+    "education": ["Unknown", "High School", "Some College", "Bachelor", "Graduate"],
+    "lengthofresidence": ["Less than 1 year", "1-2 years", "3-5 years", "6-10 years", "11-15 years", "15+ years"],
+    "presenceofchildren": ["N", "Y"],
+    "demo_gender": ["F", "M"],
+}
+
+# Property types of lead files (lower case) by what stands on the lot.
+PROPERTY_KINDS = {
+    "house": ["single family", "sfr", "townhouse", "duplex", "mobile home"],
+    "shared": ["condo", "multi-family"],
+    "land": ["vacant land", "land", "agricultural"],
+    "business": ["commercial"],
+}
+ROOF_LIFE_YEARS = 25
 
 
 @dataclass(frozen=True)
-class Rule:
+class Flag:
+    """``points`` when the SQL ``condition`` is true; unknown counts as false."""
+
     name: str
-    requires: tuple
     condition: str
-    points: float
+    points: int
+
+    def column(self) -> Column:
+        return F.when(F.expr(self.condition), self.points).otherwise(0)
 
 
-def usable(df: DataFrame, rules: list[Rule]) -> tuple[list[Rule], list[str]]:
-    """Rules whose columns exist in ``df`` and names of skipped rules."""
-    cols = set(df.columns)
-    ok = [r for r in rules if set(r.requires) <= cols]
-    return ok, [r.name for r in rules if r not in ok]
+@dataclass(frozen=True)
+class Scale:
+    """Points by range: ``steps`` are (upper bound, points) in rising order,
+    each range without its upper bound. ``unknown`` is for missing numbers."""
 
+    name: str
+    measure: str
+    steps: tuple[tuple[float, int], ...]
+    unknown: int = 0
 
-def rule_points(rules: list[Rule]) -> Column:
-    """Sum of points of the rules whose condition holds (nulls do not fire)."""
-    total = F.lit(0.0)
-    for r in rules:
-        total = total + F.when(F.coalesce(F.expr(r.condition), F.lit(False)), F.lit(float(r.points))).otherwise(0.0)
-    return total
+    def column(self) -> Column:
+        value = F.expr(self.measure).cast("double")
+        out = F.when(value.isNull(), self.unknown)
+        for below, points in self.steps[:-1]:
+            out = out.when(value < below, points)
+        return out.otherwise(self.steps[-1][1])
 
 
-def apply_rules(df: DataFrame, rules: list[Rule], base: float = 0.0, out: str = "score") -> DataFrame:
-    ok, _ = usable(df, rules)
-    return df.withColumn(out, F.lit(float(base)) + rule_points(ok))
+def points(rules: list[Flag | Scale], base: int = 0) -> Column:
+    """Sum of all rules' points on top of ``base``."""
+    return reduce(lambda total, rule: total + rule.column(), rules, F.lit(base))
 
 
-def rule_details(rules: list[Rule]) -> Column:
-    """map<rule name, points> of every rule (0 when it did not fire)."""
-    kv = []
-    for r in rules:
-        kv += [F.lit(r.name), F.when(F.coalesce(F.expr(r.condition), F.lit(False)), F.lit(float(r.points)))
-               .otherwise(F.lit(0.0))]
-    return F.create_map(*kv) if kv else F.create_map().cast("map<string,double>")
+def points_by_rule(rules: list[Flag | Scale]) -> Column:
+    """map<rule name, points>."""
+    return F.create_map(*[c for rule in rules for c in (F.lit(rule.name), rule.column())])
 
 
 # ------------------------------------------------------------ rule inputs
 
-def _birth_date(c) -> Column:
-    x = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.try_to_timestamp(x, F.lit("yyyyMMdd")), F.try_to_timestamp(x, F.lit("yyyyMM"))).cast("date")
-
-
-def rule_inputs(enriched: DataFrame) -> DataFrame:
-    """Derived columns the rule sets read, from an enriched lead frame
-    (``leadspark.operators.enrich.enrich_rows``)."""
-    e = entity_flags("owner_full_name")
-    addr = F.lower(F.col("property_address"))
-    mobile = F.when(F.col("phone1").isNotNull(),
-                    F.coalesce(F.col("phone1_type") == "Mobile", F.lit(False))
-                    | (F.col("phone2").isNotNull() & F.coalesce(F.col("phone2_type") == "Mobile", F.lit(False)))
-                    ).otherwise(F.col("phone2").isNotNull())
-    cols = {
-        "is_business": e["is_business"], "is_trust": e["is_trust"], "is_public_entity": e["is_public_entity"],
-        "dist_btw_site_mail_zip": F.col("dist_km"),
-        "owner_occupied_flag": X.read_flag("owner_occupied"),
-        "do_not_mail_flag": X.read_flag("do_not_mail"),
-        "demo_date_of_birth": _birth_date("person_date_of_birth"),
-        "date_of_death": F.col("person_date_of_death"),
-        "demo_address_verification_failed": F.col("verification_failed"),
-        "demo_currently_lives_in_address": F.col("currently_lives"),
-        "mobile_number_present": mobile,
-        "is_apartment": F.coalesce(addr.contains("apt") | addr.contains("apartment") | addr.contains("#")
-                                   | addr.contains("unit"), F.lit(False)),
-        "is_po_box": F.coalesce(F.lower("mail_street_address").contains("po box"), F.lit(False)),
-        "is_address_same": F.coalesce(F.lower(F.trim("property_address")) == F.lower(F.trim("mail_street_address")),
-                                      F.lit(False)),
-        "num_owners": F.when(~X.is_blank("owner_2_first_name") | ~X.is_blank("owner_2_last_name"), 2).otherwise(1),
-        "lot_area_sqft": F.col("lot_acreage") * 43560,
-    }
-    return enriched.withColumns(cols)
-
-
-def with_file_mode(df: DataFrame, column: str) -> DataFrame:
-    """Add ``{column}_mode`` (most frequent non-null value of the file, ties
-    to the smallest) and ``{column}_mode_tied`` (more than one value shares
-    the top count)."""
-    c = df.filter(F.col(column).isNotNull()).groupBy("file_id", column).count()
-    w = Window.partitionBy("file_id")
-    c = c.withColumn("_top", F.max("count").over(w)).filter(F.col("count") == F.col("_top"))
-    m = c.groupBy("file_id").agg(F.min(column).alias(f"{column}_mode"),
-                                 (F.count(F.lit(1)) > 1).alias(f"{column}_mode_tied"))
-    return df.join(m, "file_id", "left")
-
-
-# ---------------------------------------------------- real-estate rules
-
-def real_estate_rules(as_of_year: int, property_types=("single",), campaigns=("mail",),
-                      mode_rule_tie_only: bool = True) -> list[Rule]:
-    """Additive real-estate rules (base 100) for an industry profile.
-
-    ``property_types`` holds 'single' and/or 'land'; ``campaigns`` holds
-    'mail', 'sms', 'call-live' or 'call-robo'.
-    """
-    single = "single" in property_types
-    land = "land" in property_types
-    y = as_of_year
-    d = "dist_btw_site_mail_zip"
-    rules = [
-        Rule("public_entity", ("is_public_entity",), "is_public_entity", -400),
-        Rule("no_owner_name", ("owner_full_name",), "owner_full_name IS NULL", -150),
-        Rule("no_zip_distance", (d,), f"{d} IS NULL", -80),
-        Rule("no_last_name", ("owner_last_name",), "owner_last_name IS NULL", -70),
-        Rule("negative_equity", ("estimated_equity",), "estimated_equity < 0", 120),
-        Rule("owner_occupied", ("owner_occupied_flag",), "owner_occupied_flag", -80),
-        Rule("flood_zone", ("flood_zone_code",), "upper(trim(flood_zone_code)) IN ('A','AE','AH','AO','V','VE')", -30),
-        Rule("born_over_60_years_ago", ("demo_date_of_birth",), f"{y} - year(demo_date_of_birth) > 60", 95),
-        Rule("death_on_record", ("date_of_death",), "date_of_death IS NOT NULL", -95 if single else 95),
-        Rule("age_over_60", ("age",), "age > 60", 95),
-        Rule("age_40_to_60", ("age",), "age > 40 AND age < 60", 35),
-        Rule("deceased_flag", ("deceased",), "lower(deceased) = 'y'", 95),
-        Rule("mail_70_to_250_km", (d,), f"{d} > 70 AND {d} < 250", 70),
-        Rule("mail_250_km_plus", (d,), f"{d} >= 250", 120),
-        Rule("equity_90_plus", ("equity_percent",), "equity_percent >= 90", 60),
-        Rule("equity_5_or_less", ("equity_percent",), "equity_percent <= 5", 120),
-        Rule("absentee_owner", ("absentee_owner",), "lower(trim(absentee_owner)) IN ('y', 'yes', 'true', '1', 'x', 't')", 100),
-        Rule("sold_over_8_years_ago", ("last_sale_date",), f"{y} - year(last_sale_date) > 8", 20),
-        Rule("sold_over_16_years_ago", ("last_sale_date",), f"{y} - year(last_sale_date) > 16", 30),
-        Rule("sold_within_3_years", ("last_sale_date",), f"{y} - year(last_sale_date) <= 3", -80),
-        Rule("price_ratio_1_5_plus", ("market_price", "last_sale_price"),
-             "(last_sale_price = 0 AND market_price > 0) OR "
-             "try_divide(market_price, last_sale_price) >= 1.5", 70),
-        Rule("price_ratio_1_or_less", ("market_price", "last_sale_price"),
-             "(last_sale_price = 0 AND market_price < 0) OR "
-             "try_divide(market_price, last_sale_price) <= 1", -150),
-        Rule("year_renovated_recent", ("year_renovated",), f"year_renovated > {y - 5}", -80),
-        Rule("year_built_recent", ("year_built",), f"year_built > {y - 5}", -80),
-        Rule("for_sale", ("for_sale",), "for_sale = 'Yes'", -220),
-        Rule("inherited", ("inherited",), "inherited = 'Yes'", 90),
-        Rule("several_owners", ("num_owners",), "num_owners > 1", -20),
-    ]
-    if not single:
-        rules.append(Rule("mail_under_30_km", (d,), f"{d} < 30", -70))
-    else:
-        rules.append(Rule("single_same_address", ("is_address_same",), "is_address_same", -60))
-        tie = " AND property_type_mode_tied" if mode_rule_tie_only else ""
-        rules.append(Rule("uncommon_property_type", ("property_type", "property_type_mode"),
-                          f"NOT (property_type <=> property_type_mode){tie}", -200))
-    if "mail" in campaigns:
-        rules += [Rule("do_not_mail", ("do_not_mail_flag",), "do_not_mail_flag", -300),
-                  Rule("address_verification_failed", ("demo_address_verification_failed",),
-                       "demo_address_verification_failed", -350),
-                  Rule("no_mailing_name", ("owner_mailing_name",), "owner_mailing_name IS NULL", -60),
-                  Rule("no_mail_zip", ("owner_mailing_name", "mail_zip_code"), "mail_zip_code IS NULL", -100)]
-    if any(c in campaigns for c in ("sms", "call-live", "call-robo")):
-        rules += [Rule("do_not_contact", ("do_not_contact",), "do_not_contact = 'DNC'", -300),
-                  Rule("no_mobile_number", ("mobile_number_present",), "NOT mobile_number_present", -200)]
-    if land:
-        rules += [Rule("land_no_apn", ("apn",), "apn IS NULL", -60),
-                  Rule("land_small_lot", ("lot_area_sqft",), "lot_area_sqft < 4500", -40),
-                  Rule("land_same_address", ("is_address_same",), "is_address_same", -180)]
-    if land or single:
-        rules += [Rule("owner_type_individual", ("owner_1_type",), "owner_1_type = 1", 50),
-                  Rule("business_owner", ("is_business",), "is_business", -60)]
-    return rules
-
-
-def real_estate_score(inputs: DataFrame, as_of_year: int = 2026, property_types=("single",),
-                      campaigns=("mail",)) -> DataFrame:
-    """Base 100 plus the points of every firing real-estate rule."""
-    x = with_file_mode(inputs, "property_type") if "single" in property_types else inputs
-    return apply_rules(x, real_estate_rules(as_of_year, property_types, campaigns), base=100.0)
-
-
-# --------------------------------------------------------- roofing rules
-
-def roofing_rules(as_of_year: int) -> list[Rule]:
-    """Roofing score rules (base 0): owner and sale signals plus a roof-age
-    cycle of 20 years."""
-    y = as_of_year
-    age = f"({y} - year_built)"
-    return [
-        Rule("public_entity", ("is_public_entity",), "is_public_entity", 100),
-        Rule("no_owner_name", ("owner_full_name",), "owner_full_name IS NULL", -150),
-        Rule("no_zip_distance", ("dist_btw_site_mail_zip",), "dist_btw_site_mail_zip IS NULL", -80),
-        Rule("no_last_name", ("owner_last_name",), "owner_last_name IS NULL", -70),
-        Rule("owner_occupied", ("owner_occupied_flag",), "owner_occupied_flag", -80),
-        Rule("flood_zone", ("flood_zone_code",), "upper(trim(flood_zone_code)) IN ('A','AE','AH','AO','V','VE')", 30),
-        Rule("sold_over_16_years_ago", ("last_sale_date",), f"{y} - year(last_sale_date) > 16", 30),
-        Rule("sold_over_8_years_ago", ("last_sale_date",), f"{y} - year(last_sale_date) > 8", 20),
-        Rule("sold_within_3_years", ("last_sale_date",), f"{y} - year(last_sale_date) <= 3", -80),
-        Rule("price_ratio_1_5_plus", ("market_price", "last_sale_price"),
-             "try_divide(market_price, last_sale_price) >= 1.5", 70),
-        Rule("price_ratio_1_or_less", ("market_price", "last_sale_price"),
-             "try_divide(market_price, last_sale_price) <= 1", -150),
-        Rule("owner_45_plus", ("age",), "age >= 45", 60),
-        Rule("owner_under_45", ("age",), "age < 45", -60),
-        Rule("roof_cycle_late", ("year_built",), f"pmod({age}, 20) >= 15", 30),
-        Rule("roof_cycle_mid", ("year_built",), f"pmod({age}, 20) >= 10 AND pmod({age}, 20) < 15", 20),
-        Rule("roof_cycle_early", ("year_built",), f"pmod({age}, 20) < 10", 5),
-    ]
-
-
-# Roof score bands from building facts available in the property cache.
-ROOF_RULES = [
-    Rule("roof_age_20_plus", ("roof_year",), "roof_age >= 20", 30),
-    Rule("roof_age_12_to_20", ("roof_year",), "roof_age >= 12 AND roof_age < 20", 20),
-    Rule("roof_area_1500_3500", ("roof_area",), "roof_area BETWEEN 1500 AND 3500", 20),
-    Rule("roof_stories_1_2", ("roof_stories",), "roof_stories BETWEEN 1 AND 2", 10),
+def answer_code(column: str, codes: dict[str, list[str]] = ORDINAL_CODES) -> Column:
+    """Place of an answer in its order, from 1; 0 for anything else. Case and
+    outer blanks don't matter, and a gender counts by its first letter."""
+    given = F.lower(F.trim(column))
+    if column == "demo_gender":
+        given = F.when(given.isin("f", "m", "female", "male"), F.substring(given, 1, 1))
+    known = F.array(*[F.lit(a.lower()) for a in codes[column]])
+    return F.coalesce(F.array_position(known, given), F.lit(0)).cast("int")
+
+
+def ordinal_encoding(leads: DataFrame, codes: dict[str, list[str]] = ORDINAL_CODES) -> DataFrame:
+    """Demographic answers as ordered integers."""
+    return leads.select(*KEY, *[answer_code(c, codes).alias(c) for c in codes])
+
+
+def property_kind(c="property_type") -> Column:
+    """'house', 'shared', 'land' or 'business'; null for other texts."""
+    kind, given = F.lit(None).cast("string"), F.lower(F.trim(c))
+    for name, texts in PROPERTY_KINDS.items():
+        kind = F.when(given.isin(texts), name).otherwise(kind)
+    return kind
+
+
+def rule_inputs(enriched: DataFrame, as_of_year: int) -> DataFrame:
+    """Add what the rules read to enriched leads (``enrich.enrich_rows``)."""
+    def yes(c: Column) -> Column:
+        return F.coalesce(c, F.lit(False))
+
+    entity = entity_flags("owner_full_name")
+    year = F.lit(as_of_year)
+    return enriched.withColumns({
+        **{name: yes(entity[name]) for name in ("is_business", "is_trust", "is_public_entity")},
+        "no_name": X.is_blank("owner_full_name"),
+        "lives_there": yes(X.read_flag("owner_occupied")) | yes(F.col("currently_lives")),
+        "lives_elsewhere": yes(X.read_flag("absentee_owner")),
+        "no_mail": yes(X.read_flag("do_not_mail")),
+        "owner_died": yes(X.read_flag("deceased")) | F.col("person_date_of_death").isNotNull(),
+        "has_phone": ~X.is_blank("phone1") | ~X.is_blank("phone2"),
+        "kind": property_kind(),
+        "in_apartment": yes(property_kind() == "shared") | yes(F.lower("property_address").rlike(r"\b(apt|apartment|unit)\b|#")),
+        "years_owned": year - F.year("last_sale_date"),
+        "home_age": year - F.coalesce("property_year_built", "year_built"),
+        "price_growth": F.try_divide("market_price", F.nullif("last_sale_price", F.lit(0.0))),
+        **{f"{c}_code": answer_code(c) for c in ("ownrent", "householdincome", "lengthofresidence", "presenceofchildren")},
+    }).withColumn("roof_age", F.pmod(F.greatest("home_age", F.lit(0)), F.lit(ROOF_LIFE_YEARS)))
+
+
+def with_usual_kind(df: DataFrame) -> DataFrame:
+    """Add ``usual_kind``: the commonest property kind of the row's file."""
+    counts = df.filter("kind IS NOT NULL").groupBy("file_id", "kind").count()
+    usual = counts.groupBy("file_id").agg(F.max(F.struct("count", "kind"))["kind"].alias("usual_kind"))
+    return df.join(usual, "file_id", "left")
+
+
+# --------------------------------------------------------------- rule sets
+
+#: How likely an owner is to sell: from 100, above which a lead is worth a mailing.
+REAL_ESTATE_RULES = [
+    Flag("public_owner", "is_public_entity", -200),
+    Flag("company_owner", "is_business", -40),
+    Flag("no_name", "no_name", -100),
+    Flag("no_mail", "no_mail", -200),
+    Flag("address_failed", "verification_failed", -100),
+    Flag("lives_elsewhere", "lives_elsewhere", 40),
+    Flag("lives_there", "lives_there", -25),
+    Flag("owner_died", "owner_died", 50),
+    Flag("unusual_property", "kind <> usual_kind", -30),
+    Scale("mail_distance_km", "dist_km", ((25, -15), (100, 10), (400, 30), (INF, 50)), unknown=-20),
+    Scale("equity_percent", "equity_percent", ((10, 35), (40, -10), (75, 10), (INF, 30))),
+    Scale("years_owned", "years_owned", ((4, -40), (10, 0), (20, 20), (INF, 35))),
+    Scale("price_growth", "price_growth", ((1, -35), (1.4, 0), (2.5, 20), (INF, 35))),
+    Scale("owner_age", "age", ((35, -10), (55, 0), (70, 20), (INF, 40))),
 ]
 
+#: How likely an owner is to need a new roof.
+ROOFING_RULES = [
+    Flag("public_owner", "is_public_entity", -100),
+    Flag("no_name", "no_name", -80),
+    Flag("no_mail", "no_mail", -200),
+    Flag("no_building", "kind = 'land'", -150),
+    Flag("lives_there", "lives_there", 25),
+    Scale("roof_age", "roof_age", ((8, -40), (15, 5), (20, 30), (INF, 50))),
+    Scale("years_owned", "years_owned", ((2, -10), (6, 5), (INF, 20))),
+    Scale("equity_percent", "equity_percent", ((20, -25), (50, 5), (INF, 20))),
+    Scale("owner_age", "age", ((35, -15), (75, 15), (INF, 0))),
+]
 
-def roof_inputs(inputs: DataFrame, as_of_year: int) -> DataFrame:
-    """Roof facts: year built and area from the property answer, else the file."""
-    yb = F.coalesce(F.col("property_year_built"), F.col("year_built"))
-    return inputs.withColumns({"roof_year": yb, "roof_age": F.lit(as_of_year) - yb,
-                               "roof_area": F.col("living_area_sqft"), "roof_stories": F.lit(None).cast("int")})
-
-
-# ----------------------------------------------------------- solar rules
-
-SOLAR_DEMO_RULES = [
-    Rule("age_unknown", ("age",), "age IS NULL", 10),
-    Rule("age_37_53", ("age",), "age >= 37 AND age <= 53", 30),
-    Rule("age_54_72", ("age",), "age > 53 AND age <= 72", 20),
-    Rule("age_27_36", ("age",), "age >= 27 AND age < 37", 10),
-    Rule("age_over_72", ("age",), "age > 72", 10),
-    Rule("definite_owner", ("ownrent",), "ownrent = 'Definite Owner'", 30),
-    Rule("married", ("maritalstatus",), "maritalstatus = 'Definitely Married'", 10),
-    Rule("single", ("maritalstatus",), "maritalstatus = 'Definitely Single'", 10),
-    Rule("lives_at_address", ("demo_currently_lives_in_address",), "demo_currently_lives_in_address", 10),
-    Rule("gender_m_or_unknown", ("demo_gender",), "demo_gender IN ('M', 'unkownn')", 20),
-    Rule("graduate", ("education",), "education = 'Graduate School'", 10),
-    Rule("children", ("presenceofchildren",), "presenceofchildren = 'Children Present'", 10),
-    Rule("residence_15_plus_or_new", ("lengthofresidence",), "lengthofresidence IN ('15+', 'Less than 1 year')", -10),
-    Rule("residence_2_to_7", ("lengthofresidence",), "lengthofresidence IN ('3-4', '4-5', '2-3', '5-6', '6-7')", 20),
-    Rule("residence_1_2_or_7_10", ("lengthofresidence",), "lengthofresidence IN ('1-2', '7-8', '9-10')", 10),
-    Rule("household_2_3", ("householdsize",), "householdsize IN (2, 3)", 20),
-    Rule("household_1_4", ("householdsize",), "householdsize IN (1, 4)", 10),
+#: The building alone, for roofing and solar panels (at most 100 points).
+ROOF_RULES = [
+    Scale("roof_age", "roof_age", ((5, 40), (12, 25), (20, 10), (INF, 30))),
+    Scale("roof_size", "living_area_sqft", ((900, 5), (1500, 20), (4000, 40), (INF, 30))),
+    Flag("own_roof", "kind = 'house'", 20),
 ]
-# Conditions that zero the solar demographic score.
-SOLAR_DEMO_ZERO = [
-    Rule("renter", ("ownrent",), "ownrent = 'Definite Renter'", 0),
-    Rule("business", ("is_business",), "is_business", 0),
-    Rule("public_entity", ("is_public_entity",), "is_public_entity", 0),
-    Rule("no_owner_name", ("owner_full_name",), "owner_full_name IS NULL", 0),
-    Rule("do_not_mail", ("do_not_mail_flag",), "do_not_mail_flag", 0),
-    Rule("verification_failed", ("demo_address_verification_failed",), "demo_address_verification_failed", 0),
-    Rule("do_not_contact", ("do_not_contact",), "do_not_contact = 'DNC'", 0),
+
+#: The household, for solar panels (at most 100 points).
+SOLAR_HOUSEHOLD_RULES = [
+    Scale("owner", "ownrent_code", ((4, 0), (5, 20), (INF, 30))),
+    Scale("owner_age", "age", ((30, 5), (45, 20), (70, 25), (INF, 10)), unknown=10),
+    Scale("income", "householdincome_code", ((3, 0), (5, 10), (INF, 20))),
+    Scale("household_size", "householdsize", ((2, 5), (4, 10), (INF, 15))),
+    Scale("residence", "lengthofresidence_code", ((2, 0), (3, 5), (INF, 10))),
 ]
-SOLAR_ROOF_RULES = [
-    Rule("panels_48_97", ("max_panels",), "max_panels >= 48 AND max_panels <= 97", 30),
-    Rule("panels_8_47", ("max_panels",), "max_panels > 7 AND max_panels < 48", 20),
-    Rule("panels_98_243", ("max_panels",), "max_panels > 97 AND max_panels <= 243", 20),
-    Rule("panels_over_243", ("max_panels",), "max_panels > 243", 10),
-    Rule("sun_1500_1700", ("sunshine_hours",), "sunshine_hours >= 1500 AND sunshine_hours <= 1700", 30),
-    Rule("sun_800_1499", ("sunshine_hours",), "sunshine_hours >= 800 AND sunshine_hours < 1500", 20),
-    Rule("sun_1701_2050", ("sunshine_hours",), "sunshine_hours > 1700 AND sunshine_hours <= 2050", 20),
-    Rule("sun_over_2050", ("sunshine_hours",), "sunshine_hours > 2050", 10),
-    Rule("segments_4_13", ("roof_segments",), "roof_segments >= 4 AND roof_segments <= 13", 30),
-    Rule("segments_1_3", ("roof_segments",), "roof_segments >= 1 AND roof_segments < 4", 20),
-    Rule("segments_14_30", ("roof_segments",), "roof_segments > 13 AND roof_segments <= 30", 20),
-    Rule("segments_31_60", ("roof_segments",), "roof_segments > 30 AND roof_segments <= 60", 10),
+
+#: Household points beside those for the age, which depend on the file.
+DEMOGRAPHIC_RULES = [
+    Scale("owner", "ownrent_code", ((4, 0), (5, 10), (INF, 20))),
+    Scale("household_size", "householdsize", ((3, 0), (6, 10), (INF, 5))),
+    Scale("residence", "lengthofresidence_code", ((3, 0), (6, 10), (INF, 5))),
+    Flag("children", "presenceofchildren_code = 2", 10),
+    Flag("owner_died", "owner_died", -200),
 ]
 
+NO_PROSPECT = "ownrent_code IN (1, 2) OR is_business OR is_public_entity OR no_mail"
+
 
-def _zeroed(score: Column, df: DataFrame, zero_rules: list[Rule]) -> Column:
-    ok, _ = usable(df, zero_rules)
-    hit = F.lit(False)
-    for r in ok:
-        hit = hit | F.coalesce(F.expr(r.condition), F.lit(False))
-    return F.when(hit, F.lit(0.0)).otherwise(score)
+def real_estate_score(inputs: DataFrame, name: str = "score") -> DataFrame:
+    return with_usual_kind(inputs).withColumn(name, points(REAL_ESTATE_RULES, base=100))
 
 
 def solar_score(inputs: DataFrame) -> DataFrame:
-    """0.7 x demographic score + 0.3 x roof score, each rounded to 2
-    decimals; 0 when either part is 0. Roof rules whose building inputs
-    are absent are skipped; with no roof input at all the blend uses the
-    demographic part alone and the roof override does not apply."""
-    ok_roof, _ = usable(inputs, SOLAR_ROOF_RULES)
-    ok_demo, _ = usable(inputs, SOLAR_DEMO_RULES)
-    demo = _zeroed(rule_points(ok_demo), inputs, SOLAR_DEMO_ZERO)
-    roof = F.when(F.coalesce(F.col("is_apartment"), F.lit(False)), 0.0).otherwise(rule_points(ok_roof))
-    x = inputs.withColumn("demo_score", F.round(demo, 2)).withColumn("roof_score", F.round(roof, 2))
-    blend = F.round(0.7 * F.col("demo_score") + 0.3 * F.col("roof_score"), 2)
-    zero = (F.col("demo_score") == 0) | ((F.col("roof_score") == 0) if ok_roof else F.lit(False))
-    return x.withColumn("score", F.when(zero, 0.0).otherwise(blend))
+    """0.7 household points + 0.3 roof points; 0 for renters, businesses,
+    public bodies, apartments and owners who want no mail."""
+    household, roof = points(SOLAR_HOUSEHOLD_RULES), points(ROOF_RULES)
+    none = F.expr(f"{NO_PROSPECT} OR in_apartment")
+    return inputs.withColumns({
+        "demo_score": household.cast("double"), "roof_score": roof.cast("double"),
+        "score": F.when(none, 0.0).otherwise(F.round(0.7 * household + 0.3 * roof, 2))})
 
 
-# ------------------------------------------------- roofing qualification
+def demographic_score(inputs: DataFrame) -> DataFrame:
+    """``demo_score``: household points, and 30 for an age in the middle half
+    of the file's ages or 15 for another known age. 0 for renters, businesses,
+    public bodies and owners who want no mail. Ages take few values, so their
+    quartiles need little memory for files of any size."""
+    half = inputs.groupBy("file_id").agg(F.percentile("age", F.array(F.lit(0.25), F.lit(0.75))).alias("_half"))
+    age = F.when(F.col("age").between(F.col("_half")[0], F.col("_half")[1]), 30).when(F.col("age").isNotNull(), 15).otherwise(0)
+    score = F.when(F.expr(NO_PROSPECT), 0).otherwise(points(DEMOGRAPHIC_RULES) + age)
+    return inputs.join(half, "file_id", "left").withColumn("demo_score", score.cast("double")).drop("_half")
 
-def roofing_flags(scored: DataFrame) -> DataFrame:
-    """Five qualification booleans and their conjunction. Needs ``score``,
-    ``roof_score``, ``demo_score`` and the entity / residence inputs."""
-    checks = {
-        "meets_score": F.coalesce(F.col("score") >= 5, F.lit(False)),
-        "meets_roof_score": F.coalesce(F.col("roof_score") >= 30, F.lit(False)),
-        "meets_demo_score": F.coalesce(F.col("demo_score") >= 20, F.lit(False)),
-        "is_current_resident": F.coalesce(F.col("demo_currently_lives_in_address"), F.lit(False)),
-        "is_valid_entity": ~(F.coalesce(F.col("is_business"), F.lit(False))
-                             | F.coalesce(F.col("is_public_entity"), F.lit(False))),
-    }
-    q = F.lit(True)
-    for c in checks.values():
-        q = q & c
-    return scored.select(*KEY, *[v.alias(k) for k, v in checks.items()], q.alias("is_qualified"))
-
-
-# Optimal value and accepted range of building facts for roofing prospects.
-ROOFING_RANGES = {
-    "year_built": (1985, 1960, 2010),
-    "building_area": (2200, 1500, 3500),
-    "lot_area_sqft": (8500, 5000, 15000),
-    "num_bedrooms": (3, 2, 4),
-    "market_price": (350000, 250000, 550000),
-    "num_bathrooms": (2.5, 1.5, 3.5),
-}
-ROOFING_USE_GROUPS = ("Residential", "Single Family")
-# Length-of-residence bands (as written in lead files) -> midpoint years.
-RESIDENCE_YEARS = {"Less than 1 year": 0.5, "1-2 years": 1.5, "3-5 years": 4.0, "6-10 years": 8.0,
-                   "11-15 years": 13.0, "15+ years": 16.0}
-# Income bands scored as the optimal range for roofing.
-ROOFING_INCOME_BANDS = ("$80K-$99K", "$100K-$149K", "$150K+")
-QUALIFY_POINTS = 100
 
+def blended_score(demo: str, finance: str, solar: str) -> Column:
+    """0.5 demographic + 0.4 finance + 0.1 solar; 0 for apartments."""
+    parts = [F.lit(w) * F.coalesce(F.col(c), F.lit(0.0)) for w, c in ((0.5, demo), (0.4, finance), (0.1, solar))]
+    return F.when(F.col("in_apartment"), 0.0).otherwise(F.round(sum(parts[1:], parts[0]), 2))
 
-def roofing_points(inputs: DataFrame, as_of_year: int = 2026) -> DataFrame:
-    """Points-based roofing qualification with per-rule points.
-
-    Hard disqualifiers (public entity, failed address verification,
-    apartment, non-residential use) end the evaluation; otherwise optimal /
-    range fields (30 / 20), a home-age cycle of 22 years, owner, residence,
-    age, children, income, household size and residence-length bonuses, and
-    penalties add up; 100 points qualify.
-    """
-    x = inputs.withColumn("building_area", F.col("living_area_sqft"))
-    details = {}
-    for f, (opt, lo, hi) in ROOFING_RANGES.items():
-        v = F.col(f).cast("double")
-        details[f] = F.when(v == opt, 30).when((v >= lo) & (v <= hi), 20).otherwise(0)
-    details["use_group"] = F.when(F.col("use_group") == ROOFING_USE_GROUPS[0], 30) \
-        .when(F.col("use_group").isin(*ROOFING_USE_GROUPS), 20).otherwise(0)
-    age = F.lit(as_of_year) - F.coalesce(F.col("property_year_built"), F.col("year_built"))
-    m22 = F.pmod(age, F.lit(22))
-    details["home_age_cycle"] = (F.when(age.isNull(), 0).when(age <= 12, -80).when(m22 > 18, 50)
-                                 .when((m22 >= 12) & (m22 <= 18), 30).when((age > 22) & (m22 <= 5), 50)
-                                 .otherwise(0))
-    details["definite_owner"] = F.when(F.col("ownrent") == "Definite Owner", 30).otherwise(0)
-    details["current_resident"] = F.when(F.coalesce(F.col("demo_currently_lives_in_address"), F.lit(True)), 20)\
-        .otherwise(0)
-    a = F.col("age")
-    details["owner_age"] = F.when((a >= 45) & (a <= 55), 10).when(a >= 65, 10).when((a >= 55) & (a <= 65), 30)\
-        .otherwise(0)
-    details["children"] = F.when(F.col("presenceofchildren") == "Y", 20).otherwise(0)
-    details["income"] = F.when(F.col("householdincome").isin(*ROOFING_INCOME_BANDS), 30).otherwise(0)
-    details["household_size"] = F.when((F.col("householdsize") >= 2) & (F.col("householdsize") <= 5), 30)\
-        .otherwise(0)
-    res = F.try_element_at(F.create_map(*[F.lit(v) for kv in RESIDENCE_YEARS.items() for v in kv]),
-                           F.col("lengthofresidence"))
-    details["residence_length"] = F.when((res >= 5.5) & (res <= 10.5), 20).otherwise(0)
-    details["name_missing"] = F.when(X.is_blank("owner_full_name"), -20).otherwise(0)
-    details["business"] = F.when(F.col("is_business"), -20).otherwise(0)
-    details["po_box"] = F.when(F.col("is_po_box"), -30).otherwise(0)
-    details = {k: F.coalesce(v, F.lit(0)) for k, v in details.items()}
-    disq = (F.when(F.coalesce(F.col("is_public_entity"), F.lit(False)), "public_entity")
-            .when(F.coalesce(F.col("demo_address_verification_failed"), F.lit(False)), "address_verification")
-            .when(F.coalesce(F.col("is_apartment"), F.lit(False)), "apartment")
-            .when(~F.coalesce(F.col("use_group").isin(*ROOFING_USE_GROUPS), F.lit(True)), "property_use"))
-    total = sum(details.values(), F.lit(0))
-    dmap = F.create_map(*[x for k, v in details.items() for x in (F.lit(k), v.cast("int"))])
-    return x.select(*KEY, disq.alias("disqualified_by"),
-                    F.when(disq.isNull(), total).otherwise(0).cast("int").alias("points"),
-                    (disq.isNull() & (total >= QUALIFY_POINTS)).alias("is_qualified"),
-                    F.when(disq.isNull(), dmap).alias("rule_points"))
-
-
-def qualification_summary(points: DataFrame) -> DataFrame:
-    """Qualified rate, share of rows where each rule gave no points, and
-    mean / min / max / median points, per file. The median uses Spark's
-    exact percentile over integer points (few distinct values per file)."""
-    keys = F.map_keys(F.col("rule_points"))
-    per = points.select("file_id", "points", "is_qualified", F.explode_outer("rule_points").alias("rule", "pts"))
-    fails = per.filter(F.col("rule").isNotNull()).groupBy("file_id", "rule").agg(
-        (F.avg((F.col("pts") <= 0).cast("double")) * 100).alias("fail_pct"))
-    fail_map = fails.groupBy("file_id").agg(F.map_from_entries(F.collect_list(F.struct("rule", "fail_pct")))
-                                            .alias("rule_failure_pct"))
-    s = points.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("rows"), (F.avg(F.col("is_qualified").cast("double")) * 100).alias("qualified_pct"),
-        F.avg("points").alias("mean_points"), F.min("points").alias("min_points"),
-        F.max("points").alias("max_points"), F.percentile("points", 0.5).alias("median_points"))
-    return s.join(fail_map, "file_id", "left")
-
-
-# ------------------------------------------------------ demographic score
 
-def demographic_score(inputs: DataFrame) -> DataFrame:
-    """Demographic score with file-quartile age bands: +30 inside the
-    file's inter-quartile age range, +20 between the file minimum and Q1 or
-    Q3 and maximum; owner, household and residence bonuses; -195 for a
-    deceased owner; zero for renters, businesses, public bodies and
-    do-not-mail rows. Quartiles are per file (ages take few values)."""
-    q = inputs.filter(F.col("age").isNotNull()).groupBy("file_id").agg(
-        F.percentile("age", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"),
-        F.min("age").alias("_amin"), F.max("age").alias("_amax"))
-    x = inputs.join(q, "file_id", "left")
-    a = F.col("age")
-    q1, q3 = F.col("_q")[0], F.col("_q")[1]
-    pts = (F.when((a >= q1) & (a <= q3), 30).when(((a >= F.col("_amin")) & (a < q1)) | ((a > q3) & (a <= F.col("_amax"))), 20)
-           .otherwise(0)
-           + F.when(F.col("ownrent") == "Definite Owner", 20).when(F.col("ownrent") == "Probable Owner", 10).otherwise(0)
-           + F.when(F.col("householdsize") == 5, 10).otherwise(0)
-           + F.when(F.col("lengthofresidence").isin("6-10 years", "11-15 years"), 10).otherwise(0)
-           + F.when(F.col("presenceofchildren") == "Y", 10).otherwise(0)
-           + F.when(F.coalesce(X.read_flag("deceased"), F.lit(False)) | F.col("date_of_death").isNotNull(), -195)
-           .otherwise(0))
-    pts = F.coalesce(pts, F.lit(0))
-    zero = (F.coalesce(F.col("ownrent") == "Definite Renter", F.lit(False)) | F.col("is_business")
-            | F.col("is_public_entity") | F.coalesce(F.col("do_not_mail_flag"), F.lit(False)))
-    return x.withColumn("demo_score", F.when(zero, 0).otherwise(pts).cast("double")).drop("_q", "_amin", "_amax")
-
-
-def blended_score(df: DataFrame, demo: str = "demo_score", finance: str = "finance_score",
-                  solar: str = "solar_score") -> Column:
-    """0.5 demographic + 0.4 finance + 0.1 solar; 0 for apartments."""
-    b = 0.5 * F.coalesce(F.col(demo), F.lit(0.0)) + 0.4 * F.coalesce(F.col(finance), F.lit(0.0)) \
-        + 0.1 * F.coalesce(F.col(solar), F.lit(0.0))
-    return F.when(F.coalesce(F.col("is_apartment"), F.lit(False)), 0.0).otherwise(F.round(b, 2))
+# ------------------------------------------------- roofing qualification
 
+MIN_SCORE, MIN_ROOF, MIN_HOUSEHOLD = 100, 50, 20
 
-# -------------------------------------------- demographic answer codes
 
-# Ordered integer codes of questionnaire and demographic answers (unmapped -> 0).
-ORDINAL_CODES = {
-    "ownrent": ["Definite Renter", "Probable Renter", "Unknown", "Probable Owner", "Definite Owner"],
-    "maritalstatus": ["Single", "Inferred Single", "Inferred Married", "Married"],
-    "householdincome": ["Under $20K", "$20K-$39K", "$40K-$59K", "$60K-$79K", "$80K-$99K", "$100K-$149K", "$150K+"],
-    "education": ["Unknown", "High School", "Some College", "Bachelor", "Graduate"],
-    "lengthofresidence": ["Less than 1 year", "1-2 years", "3-5 years", "6-10 years", "11-15 years", "15+ years"],
-    "presenceofchildren": ["N", "Y"],
-    "demo_gender": ["F", "M"],
-}
+def roofing_flags(inputs: DataFrame) -> DataFrame:
+    """Five tests of a roofing prospect; all must hold to qualify."""
+    tests = {
+        "meets_score": points(ROOFING_RULES, base=100) >= MIN_SCORE,
+        "meets_roof_score": points(ROOF_RULES) >= MIN_ROOF,
+        "meets_demo_score": F.col("demo_score") >= MIN_HOUSEHOLD,
+        "is_current_resident": F.col("lives_there"),
+        "is_valid_entity": F.expr("NOT is_business AND NOT is_public_entity"),
+    }
+    rows = demographic_score(inputs).select(*KEY, *[t.alias(name) for name, t in tests.items()])
+    return rows.withColumn("is_qualified", F.expr(" AND ".join(tests)))
+
+
+QUALIFY_POINTS = 100
+#: The best range of a field earns more than the acceptable one around it.
+QUALIFICATION_RULES = [
+    Scale("roof_age", "roof_age", ((10, -30), (15, 10), (19, 20), (INF, 30))),
+    Scale("living_area", "living_area_sqft", ((1000, 0), (1600, 10), (3000, 20), (5000, 10), (INF, 0))),
+    Scale("market_price", "market_price", ((120000, 0), (220000, 10), (600000, 20), (1000000, 10), (INF, 0))),
+    Scale("bedrooms", "num_bedrooms", ((2, 0), (3, 5), (5, 10), (INF, 5))),
+    Scale("equity_percent", "equity_percent", ((20, 0), (45, 10), (INF, 20))),
+    Scale("owner_age", "age", ((35, 0), (50, 10), (70, 20), (INF, 10))),
+    Scale("income", "householdincome_code", ((4, 0), (5, 10), (INF, 20))),
+    Scale("household_size", "householdsize", ((2, 0), (6, 10), (INF, 5))),
+    Flag("owner", "ownrent_code >= 4", 15),
+    Flag("lives_there", "lives_there", 15),
+    Flag("no_name", "no_name", -25),
+    Flag("company_owner", "is_business", -25),
+    Flag("po_box", r"lower(mail_street_address) RLIKE '\\bp\\.?o\\.? box'", -15),
+]
 
 
-def ordinal_encoding(leads: DataFrame, codes: dict = ORDINAL_CODES) -> DataFrame:
-    """Ordered integers (1..n) for known answers, 0 for anything else."""
-    out = []
-    for c, values in codes.items():
-        m = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i + 1))])
-        out.append(F.coalesce(F.try_element_at(m, F.col(c)), F.lit(0)).cast("int").alias(c))
-    return leads.select(*KEY, *out)
+def roofing_points(inputs: DataFrame) -> DataFrame:
+    """Points towards a roofing qualification with each rule's part, or the
+    first reason that rules a lead out, whatever its points."""
+    reason = (F.when(F.col("is_public_entity"), "public_entity").when(F.col("verification_failed"), "address_verification")
+              .when(F.col("in_apartment"), "apartment").when(F.col("kind").isin("land", "business"), "property_use"))
+    rows = inputs.select(*KEY, reason.alias("disqualified_by"), points(QUALIFICATION_RULES).alias("points"),
+                         points_by_rule(QUALIFICATION_RULES).alias("rule_points"))
+    fits = F.col("disqualified_by").isNull()
+    return rows.select(*KEY, "disqualified_by", F.when(fits, F.col("points")).otherwise(0).alias("points"),
+                       (fits & (F.col("points") >= QUALIFY_POINTS)).alias("is_qualified"),
+                       F.when(fits, F.col("rule_points")).alias("rule_points"))
+
+
+def qualification_summary(qualified: DataFrame) -> DataFrame:
+    """Per file: qualified rate, mean, least, most and median points, and for
+    each rule the share of evaluated leads that got no points from it."""
+    names = [rule.name for rule in QUALIFICATION_RULES]
+    missed = [F.lit(100.0) * F.avg((F.col("rule_points")[n] <= 0).cast("double")) for n in names]
+    shares = F.create_map(*[c for n, m in zip(names, missed) for c in (F.lit(n), m)])
+    return qualified.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("rows"), (100 * F.avg(F.col("is_qualified").cast("double"))).alias("qualified_pct"),
+        F.avg("points").alias("mean_points"), F.min("points").alias("min_points"), F.max("points").alias("max_points"),
+        F.percentile("points", 0.5).alias("median_points"), shares.alias("rule_failure_pct"))

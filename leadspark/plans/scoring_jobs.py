@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspark.functions.scores import equity_score
 from leadspark.operators import calibration as C
 from leadspark.operators import enrich as E
+from leadspark.operators import ledger as L
 from leadspark.operators import models as M
 from leadspark.operators import names as N
 from leadspark.operators import quality as Q
@@ -23,14 +23,13 @@ KEY = ["file_id", "line_no"]
 AS_OF_YEAR = 2026
 
 
-def _inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+def _inputs(spark: SparkSession, base_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     t = Tables(spark, base_dir)
-    return R.rule_inputs(E.enrich_rows(t.leads, t.zip_ref, t.person_cache, t.property_cache))
+    return R.rule_inputs(E.enrich_rows(t.leads, t.zip_ref, t.person_cache, t.property_cache), as_of_year)
 
 
 def real_estate_score(spark: SparkSession, base_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    s = R.real_estate_score(_inputs(spark, base_dir), as_of_year)
-    return s.select(*KEY, F.col("score").cast("int").alias("score"))
+    return R.real_estate_score(_inputs(spark, base_dir, as_of_year)).select(*KEY, "score")
 
 
 def solar_rule_score(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,19 +40,12 @@ def demographic_rules_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.demographic_score(_inputs(spark, base_dir)).select(*KEY, "demo_score")
 
 
-def _roofing(spark: SparkSession, base_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    x = R.roof_inputs(_inputs(spark, base_dir), as_of_year)
-    x = R.apply_rules(x, R.roofing_rules(as_of_year), base=100.0, out="score")
-    x = R.apply_rules(x, R.ROOF_RULES, base=0.0, out="roof_score")
-    return R.demographic_score(x)
-
-
 def roofing_qualification_flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.roofing_flags(_roofing(spark, base_dir))
+    return R.roofing_flags(_inputs(spark, base_dir))
 
 
 def roofing_qualification_points(spark: SparkSession, base_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    return R.roofing_points(_inputs(spark, base_dir), as_of_year)
+    return R.roofing_points(_inputs(spark, base_dir, as_of_year))
 
 
 def qualification_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,16 +53,15 @@ def qualification_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def blended_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Demographic (x10 scale to 0..100 range of the other parts is not
-    applied: points are already comparable), finance quartile score of
-    responders' money columns and solar score, blended 0.5/0.4/0.1."""
-    x = R.solar_score(R.demographic_score(_inputs(spark, base_dir)).withColumnRenamed("demo_score", "demographic"))
-    x = x.withColumnRenamed("score", "solar_score")
+    """Demographic points, finance points against the responders' quartiles
+    and the solar score in one score per lead."""
+    x = R.demographic_score(_inputs(spark, base_dir)).withColumnRenamed("demo_score", "demographic")
+    x = R.solar_score(x).withColumnRenamed("score", "solar_score")
     t = Tables(spark, base_dir)
     x = S.quartile_score(x, t.leads.filter(F.col("inquiry") == 1), keep_columns=True, name="finance_score",
                          test_stats=t.leads)
     return x.select(*KEY, "demographic", "finance_score", "solar_score",
-                    R.blended_score(x, demo="demographic").alias("score"))
+                    R.blended_score("demographic", "finance_score", "solar_score").alias("score"))
 
 
 def ordinal_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,56 +89,52 @@ def score_recalibration(spark: SparkSession, base_dir: str) -> DataFrame:
     return r.select(*KEY, "score", "predicted", F.col("recalibrated").cast("int").alias("recalibrated"), "shift", "in_band")
 
 
-def score_uploaded_file(spark: SparkSession, base_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+def score_uploaded_file(spark: SparkSession, base_dir: str, as_of_year: int = AS_OF_YEAR,
+                        model_path: str | None = None) -> DataFrame:
     """The main job over every mapped lead file.
 
-    Enrich and derive rule inputs; score each file by its owner's industry
-    (roofing rules, solar rules, or real-estate rules); files whose share
-    above 100 misses the 30..75 % band get labels from the response model
-    and are recalibrated; confidence and the acceptance gate are computed
-    per file; rows get their delivery position.
+    Enrich the leads and score each file by the rules of its owner's industry.
+    Files outside the accepted band get their labels from the response model
+    stored at ``model_path`` (fitted here if none is given) and are
+    recalibrated. Every row carries its delivery position and its file's
+    confidence, share below the industry's threshold and gate result
+    (``passes``, ``reason``); only files that pass should be delivered.
     """
     t = Tables(spark, base_dir)
-    x = R.roof_inputs(R.rule_inputs(E.enrich_rows(t.leads, t.zip_ref, t.person_cache, t.property_cache)),
-                      as_of_year)
-    x = R.apply_rules(_with_mode(x), R.real_estate_rules(as_of_year), base=100.0, out="re_score")
-    x = R.apply_rules(x, R.roofing_rules(as_of_year), base=100.0, out="roof_rules_score")
-    x = R.solar_score(x).withColumnRenamed("score", "solar_score")
-    owners = t.upload_files.dropDuplicates(["file_id"]).select("file_id", "email")
+    owners = t.upload_files.select("file_id", "email").dropDuplicates(["file_id"])
     prof = bounded_broadcast(t.industry_profiles.select(norm_key("industry").alias("_ik"), "industry", "threshold",
                                                         "skip_check"))
     acc = t.accounts.select("email", norm_key("industry_type").alias("_ik")).join(prof, "_ik", "left")
-    fi = owners.join(acc, "email", "left").select("file_id", "industry", "threshold", "skip_check")
-    x = x.join(fi, "file_id", "left")
-    ind = F.lower(F.coalesce(F.col("industry"), F.lit("")))
-    score = (F.when(ind.contains("roof"), F.col("roof_rules_score"))
-             .when(ind.contains("solar"), F.col("solar_score") * 2)
-             .otherwise(F.col("re_score")))
+    files = owners.join(acc, "email", "left").select(
+        "file_id", F.lower(F.coalesce("industry", F.lit(""))).alias("industry"),
+        F.coalesce("threshold", F.lit(100)).alias("threshold"), F.coalesce("skip_check", F.lit(False)).alias("skip_check"))
+    x = R.solar_score(_inputs(spark, base_dir, as_of_year)).withColumnRenamed("score", "solar_score")
+    x = R.real_estate_score(x, name="sale_score").join(files.select("file_id", "industry"), "file_id", "left")
+    score = (F.when(F.col("industry").contains("roof"), R.points(R.ROOFING_RULES, base=100))
+             .when(F.col("industry").contains("solar"), F.col("solar_score") * 2)
+             .otherwise(F.col("sale_score")))
     checkpoint_root(spark)
     # The scored rows feed the acceptance check, the model labels and the
     # recalibration; a checkpoint stores them once instead of re-running
     # enrichment and rules in every branch.
     x = x.withColumn("rule_score", F.round(score, 0).cast("int")).checkpoint()
-    good = Q.score_acceptance_check(x.select("file_id", F.col("rule_score").alias("score"))) \
-        .select("file_id", "good")
-    model, _ = M.train_response_model(t.leads)
+    good = Q.score_acceptance_check(x.select("file_id", F.col("rule_score").alias("score"))).select("file_id", "good")
+    model = PipelineModel.load(model_path) if model_path else M.train_response_model(t.leads)[0]
     x = M.with_probability(model, x.join(good, "file_id", "left"))
-    label = F.when(F.col("good"), F.when(F.col("rule_score") > 100, "CONTACT").otherwise("DO_NOT_CONTACT")) \
-        .otherwise(F.when(F.coalesce(F.col("p"), F.lit(0.0)) >= Q.CONTACT_THRESHOLD, "CONTACT")
-                   .otherwise("DO_NOT_CONTACT"))
-    x = x.withColumn("predicted", label)
+    contact = F.when(F.col("good"), F.col("rule_score") > 100).otherwise(F.coalesce("p", F.lit(0.0)) >= Q.CONTACT_THRESHOLD)
+    x = x.withColumn("predicted", F.when(contact, "CONTACT").otherwise("DO_NOT_CONTACT"))
     r = C.recalibrate(x.select(*KEY, F.col("rule_score").alias("score"), "predicted", "good",
                                "full_name_missing", "dist_km", "person_matched", "person_date_of_birth",
                                "currently_lives", "verification_failed"))
     r = r.withColumn("final_score", F.col("recalibrated").cast("int")).checkpoint()
-    conf = Q.confidence_score(r).select("file_id", F.col("score").alias("confidence"))
-    ml_calls = r.groupBy("file_id").agg(F.max(F.when(~F.col("good"), 1).otherwise(0)).alias("ml_calls"))
-    conf = conf.join(ml_calls, "file_id").withColumn("confidence", F.col("confidence") - 10 * F.col("ml_calls"))
+    scores = r.join(files, "file_id", "left").groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.first("skip_check").alias("skip"), F.max((~F.col("good")).cast("int")).alias("ml_calls"),
+        (100 * F.avg((F.col("final_score") < F.coalesce("threshold", F.lit(100))).cast("double"))).alias("pct_below"))
+    gate = scores.join(Q.confidence_score(r).select("file_id", "score"), "file_id") \
+        .withColumn("confidence", F.col("score") - 10 * F.col("ml_calls"))
+    passes, reason = L.acceptance(F.col("confidence"), F.col("pct_below"), F.col("rows"), F.coalesce("skip", F.lit(False)))
+    gate = gate.select("file_id", "confidence", "pct_below", passes.alias("passes"), reason.alias("reason"))
     delivered = Q.delivery_order(r.select(*KEY, F.col("final_score").alias("score"), "predicted", "shift", "in_band"),
                                  t.upload_files, min_status=0, carry=("predicted", "shift", "in_band"))
-    out = delivered.join(conf, "file_id", "left")
-    return out.select(*KEY, "score", "predicted", "pos", "shift", "in_band", "confidence")
-
-
-def _with_mode(x: DataFrame) -> DataFrame:
-    return R.with_file_mode(x, "property_type")
+    return delivered.join(gate, "file_id", "left").select(
+        *KEY, "score", "predicted", "pos", "shift", "in_band", "confidence", "pct_below", "passes", "reason")
