@@ -23,6 +23,7 @@ import json
 import struct
 import unicodedata
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -200,7 +201,10 @@ class BpeTransducer:
 
     def __init__(self, spec_text: str):
         spec = json.loads(spec_text)
-        self.library = Tokenizer.from_str(spec_text)
+        self.spec_text = spec_text
+        # Cutting texts into words needs no vocabulary, which takes 40 MB there.
+        words_only = spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}}
+        self.cut = Tokenizer.from_str(json.dumps(words_only)).pre_tokenizer
         self.merges = _Merges(spec)
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.lower = spec["normalizer"] is not None
@@ -208,6 +212,11 @@ class BpeTransducer:
         self.kind_of = np.full(0x110000, -1, np.int8)
         self._reset()
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The tokenizer itself, for the rare texts that spell out a special token."""
+        return Tokenizer.from_str(self.spec_text)
+
     # -- the transducer -------------------------------------------------
 
     def _reset(self) -> None:
@@ -316,7 +325,7 @@ class BpeTransducer:
         return self.kind_of[points]
 
     def _pieces(self, text: str) -> list:
-        return self.library.pre_tokenizer.pre_tokenize_str(text)
+        return self.cut.pre_tokenize_str(text)
 
     def _words(self, texts: list[str]):
         """Symbols of all texts, and start, size and text number of each word."""
