@@ -24,8 +24,10 @@ PRIORITY = ["lengthofresidence", "demo_gender", "maritalstatus", "householdincom
 def _grouped_counts(train: DataFrame, features: list[str], cube: bool) -> DataFrame:
     """Counts per grouping set; rows whose grouped keys hold a data null are
     dropped (nulls never match). ``_gid`` bit i set = feature i rolled up."""
-    g = (train.cube(*features) if cube else train.rollup(*features)).agg(
-        F.count(F.lit(1)).alias("_m"), F.sum("label").alias("_p"), F.grouping_id().alias("_gid"))
+    # Rows are counted per full tuple first, so only the tuples are expanded.
+    tuples = train.groupBy(*features).agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_l"))
+    g = (tuples.cube(*features) if cube else tuples.rollup(*features)).agg(
+        F.sum("_n").alias("_m"), F.sum("_l").alias("_p"), F.grouping_id().alias("_gid"))
     k = len(features)
     for i, f in enumerate(features):
         rolled = F.shiftright(F.col("_gid"), k - 1 - i).bitwiseAND(1) == 1

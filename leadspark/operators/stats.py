@@ -193,28 +193,30 @@ def top_values(df: DataFrame, by: str, column: str, k: int) -> DataFrame:
 def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None,
                     prefix: str = "q") -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics,
-    without gathering any group's values in one place: rows are numbered by
-    the skew-safe ``number_rows`` and only the two rows around each quantile
-    position are kept. Output: one row per group with ``{prefix}{i}``."""
+    one row per group with ``{prefix}{i}``.
+
+    Rows are counted per value first, so a very common value is no hot key.
+    A running sum over the values (``number_rows``) tells which positions each
+    one takes, and only the values at the quantiles' positions are kept.
+    """
     by = by or []
-    x = df.filter(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
-    num = number_rows(x, by, ["_v"], name="_pos")
+    x = df.filter(F.col(value).isNotNull()).groupBy(*by, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    num = number_rows(x, by, ["_v"], name="_k", running={"_upto": "_c"})
     if by:
-        n = x.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-        num = num.join(n, by)
+        num = num.join(x.groupBy(*by).agg(F.sum("_c").alias("_n")), by)
     else:
-        num = num.withColumn("_n", x.agg(F.count(F.lit(1))).scalar())
-    outs = []
+        num = num.withColumn("_n", x.agg(F.sum("_c")).scalar())
+
+    def holds(position: Column) -> Column:
+        return (position <= F.col("_upto")) & (position > F.col("_upto") - F.col("_c"))
+
+    outs, near = [], F.lit(False)
     for i, p in enumerate(probs):
         h = (F.col("_n") - 1) * F.lit(p)
         lo = F.floor(h) + 1
-        outs.append(F.max(F.when(F.col("_pos") == lo, F.col("_v"))).alias(f"_lo{i}"))
-        outs.append(F.max(F.when(F.col("_pos") == lo + 1, F.col("_v"))).alias(f"_hi{i}"))
-        outs.append(F.first(h - F.floor(h)).alias(f"_f{i}"))
-    near = F.lit(False)
-    for p in probs:
-        h = (F.col("_n") - 1) * F.lit(p)
-        near = near | (F.col("_pos") == F.floor(h) + 1) | (F.col("_pos") == F.floor(h) + 2)
+        outs += [F.max(F.when(holds(lo), F.col("_v"))).alias(f"_lo{i}"), F.max(F.when(holds(lo + 1), F.col("_v"))).alias(f"_hi{i}"),
+                 F.first(h - F.floor(h)).alias(f"_f{i}")]
+        near = near | holds(lo) | holds(lo + 1)
     g = num.filter(near).groupBy(*by).agg(*outs) if by else num.filter(near).agg(*outs)
     res = [F.when(F.col(f"_hi{i}").isNull(), F.col(f"_lo{i}"))
            .otherwise(F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"{prefix}{i}")

@@ -62,7 +62,9 @@ def deliver_scored_files(spark: SparkSession, base_dir: str, out_dir: str,
     scored = t.leads.select(*KEY, "inquiry", equity_score("equity_percent").alias("score"))
     rows = Q.delivery_order(scored, t.upload_files)
     paths = {"files": os.path.join(out_dir, "scored_files"), "ledger": os.path.join(out_dir, "upload_files")}
-    rows.select("file_id", "pos", "line_no", "score").sortWithinPartitions("file_id", "pos") \
+    # Ranges of (file, position) are written in order: a large file's parts,
+    # taken by name, hold its rows by position.
+    rows.select("file_id", "pos", "line_no", "score").repartitionByRange("file_id", "pos").sortWithinPartitions("file_id", "pos") \
         .write.mode("overwrite").option("header", True).partitionBy("file_id").csv(paths["files"])
     done = rows.select("file_id").distinct().withColumn("_done", F.lit(True))
     when = F.lit(delivered_at).cast("timestamp") if delivered_at else F.current_timestamp()

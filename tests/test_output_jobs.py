@@ -4,6 +4,7 @@ corresponding queries."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -36,6 +37,9 @@ def test_delivery_writes_files_and_marks_ledger(spark, sf001):
     want = quality_jobs.deliver_scored_file(spark, sf001)
     assert files.count() == want.count()
     assert files.select("file_id").distinct().count() == want.select("file_id").distinct().count()
+    for folder in glob.glob(os.path.join(p["files"], "file_id=*")):
+        lines = [line for part in sorted(glob.glob(os.path.join(folder, "*.csv"))) for line in open(part).read().split()[1:]]
+        assert [int(line.split(",")[0]) for line in lines] == list(range(1, len(lines) + 1))
     ledger = spark.read.parquet(p["ledger"])
     delivered = want.select("file_id").distinct()
     assert ledger.join(delivered, "file_id", "left_semi").filter(F.col("status") != 7).count() == 0
