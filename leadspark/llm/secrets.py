@@ -9,12 +9,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A word with this in it may hold a secret.
-CANDIDATE = "[A-Za-z0-9+/_-]{16,}"
-VALUE = "([A-Za-z0-9+/_-]{16,}={0,2})[^A-Za-z0-9]*$"
+#: A run of these signs may be a secret; equals signs belong to it as padding only.
+RUN = r"[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=\"'-]))?"
+#: Characters before a value that are searched for its name.
+CONTEXT = 40
 #: Words that often name a secret, and words that often mark a harmless value.
 NAMES = "(?i)(key|token|secret|passw|pwd|auth|credential|login)"
 HARMLESS = "(?i)(example|sample|test|dummy|placeholder|checksum|sha\\d|md5|commit|uuid)"
@@ -32,25 +33,37 @@ def frequent_words(docs: DataFrame, text_col: str = "text", words: int = DICTION
     return [r.word for r in top.collect()]
 
 
+def _matches(docs: DataFrame, pattern: str, id_col: str, text_col: str, path_col: str) -> DataFrame:
+    """Texts with all matches of a pattern (``found``), the text ``between``
+    them, and the number of characters up to the end of each (``ends``, from 0)."""
+    text = F.col(text_col)
+    sizes = F.zip_with("between", "found", lambda b, f: F.length(b) + F.length(f))
+    return (docs.select(F.col(id_col).alias("doc_id"), F.col(path_col).cast("string").alias("path"),
+                        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
+                        F.split(text, pattern, -1).alias("between"))
+            .where(F.size("found") > 0)
+            .withColumn("ends", F.aggregate(sizes, F.array(F.lit(0)), lambda ends, n: F.concat(
+                ends, F.array(F.element_at(ends, -1) + n)))))
+
+
+def _item(column: str, i: Column) -> Column:
+    return F.coalesce(F.get(F.col(column), i), F.lit(""))
+
+
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """Every word that may hold a secret, with the words around it: ``doc_id``,
-    ``path``, ``word_no`` (from 0), ``value``, ``before`` and ``after``.
+    """Everything that may be a secret, with the text around it: ``doc_id``,
+    ``path``, ``start`` (characters before it), ``value``, ``before`` and
+    ``after`` (the next word). Runs joined by other signs, as in JSON or
+    URLs, are candidates of their own.
 
-    A null text has no words; repeated rows and null ids are searched alike.
+    A null text has no candidates; repeated rows and null ids are searched alike.
     """
-    words = F.split(F.col(text_col), r"[\x20\x09-\x0D]+")
-    rows = docs.where(F.col(text_col).rlike(CANDIDATE)).select(
-        F.col(id_col).alias("doc_id"), F.col(path_col).cast("string").alias("path"), words.alias("words"))
-    at = F.filter(F.transform("words", lambda w, i: F.when(w.rlike(CANDIDATE), i)), lambda i: i.isNotNull())
-    word = lambda i: F.coalesce(F.get(F.col("words"), i), F.lit(""))
-    around = F.transform(at, lambda i: F.struct(
-        i.alias("word_no"), word(i).alias("word"),
-        F.concat_ws(" ", word(i - 3), word(i - 2), word(i - 1)).alias("before"), word(i + 1).alias("after")))
-    value = F.regexp_extract("word", VALUE, 1)
-    return (rows.select("doc_id", "path", F.inline(around))
-            .withColumn("value", F.when(value != "", value).otherwise(F.regexp_extract("word", CANDIDATE, 0)))
-            .withColumn("before", F.concat_ws(" ", "before", F.expr("substring_index(word, value, 1)")))
-            .drop("word"))
+    runs = _matches(docs, RUN, id_col, text_col, path_col)
+    around = F.transform("found", lambda run, i: F.struct(
+        (F.get("ends", i) + F.length(_item("between", i))).alias("start"), run.alias("value"),
+        F.right(F.concat(_item("found", i - 1), _item("between", i)), F.lit(CONTEXT)).alias("before"),
+        F.regexp_extract(F.concat(_item("between", i + 1), _item("found", i + 1)), r"^\S*\s+(\S+)", 1).alias("after")))
+    return runs.select("doc_id", "path", F.inline(around))
 
 
 def add_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -88,11 +101,11 @@ def fit_filter(findings: DataFrame, dictionary: list[str], per_label: int = SAMP
 
 def scan_secrets(docs: DataFrame, model: PipelineModel, dictionary: list[str], **columns) -> DataFrame:
     """All findings of whole texts with the forest's judgement: ``doc_id``,
-    ``word_no``, ``masked`` (first four characters), ``value_sha256``,
+    ``start``, ``masked`` (first four characters), ``value_sha256``,
     ``length``, ``probability`` and ``is_secret``. Documents without a
     candidate give no row."""
     judged = model.transform(add_features(find_candidates(docs, **columns), dictionary))
     return judged.select(
-        "doc_id", "word_no", F.concat(F.substring("value", 1, 4), F.lit("...")).alias("masked"),
+        "doc_id", "start", F.concat(F.substring("value", 1, 4), F.lit("...")).alias("masked"),
         F.sha2("value", 256).alias("value_sha256"), F.col("length").cast("int").alias("length"),
         vector_to_array("probability")[1].alias("probability"), (F.col("prediction") == 1).alias("is_secret"))

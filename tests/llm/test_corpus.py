@@ -241,3 +241,18 @@ def test_secret_filter(spark):
     assert (judged.is_secret == (judged.doc_id < 1000)).all()
     odd = spark.createDataFrame([(None, None, None), (1, "", "x")], "doc_id long, text string, source string")
     assert secrets.scan_secrets(odd, model, ["the"]).count() == 0
+
+
+def test_every_joined_secret_is_a_candidate(spark):
+    """The tokens below are made up for the test."""
+    one, two, three = "0a1b2c3d4e" * 4, "f9e8d7c6b5" * 4, "Zm9vYmFyYmF6cXV4MTIzNA=="
+    texts = [f'{{"token":"{one}","secret":"{two}"}}', f"é https://api.example.com/oauth/callback/v2/session?token={one}&state=1",
+             f"a;{one};{two};pwd={three};b", f"MY_LONG_SECRET_TOKEN={one}", f"{one}\n{one}"]
+    table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, source string")
+    rows = secrets.find_candidates(table).collect()
+    assert all(texts[r.doc_id][r.start:].startswith(r.value) for r in rows)
+    values = [sorted(r.value for r in rows if r.doc_id == i) for i in range(len(texts))]
+    assert values == [[one, two], sorted([one, "com/oauth/callback/v2/session"]), sorted([one, two, three]),
+                      sorted(["MY_LONG_SECRET_TOKEN", one]), [one, one]]
+    before = {r.value: r.before for r in rows if r.doc_id == 0}
+    assert before[one] == '{"token":"' and before[two].endswith('","secret":"')
