@@ -19,6 +19,12 @@ CONTEXT = 40
 #: Words that often name a secret, and words that often mark a harmless value.
 NAMES = "(?i)(key|token|secret|passw|pwd|auth|credential|login)"
 HARMLESS = "(?i)(example|sample|test|dummy|placeholder|checksum|sha\\d|md5|commit|uuid)"
+#: The value of such a name: up to its closing quote or, without quotes, to a
+#: blank, ``;``, ``&`` or the quote that starts the next name.
+QUOTED = r""""[^"\\]*+(?:\\[\s\S][^"\\]*+)*+"|'[^'\\]*+(?:\\[\s\S][^'\\]*+)*+'"""
+BARE = r"""(?:\\?["'])?(?:(?![,)\]}]*+(?:[\s;&]|\z)|,?\\["']|,["'])\S)++"""
+#: A name and the sign after it. The value is only looked at, so names inside it are found too.
+ASSIGNED = (NAMES + r"""[\w.-]{0,100}+[\\"'\])]*+\s*+(?:=>|[:=]=?+=?+)\s*+(?![\[{]++\\?["'])""" + f"(?=({QUOTED}|{BARE}))")
 FEATURES = ["length", "digits", "upper", "lower", "changes", "kinds", "covered", "named", "assigned", "harmless", "in_path"]
 #: Labelled findings of each label that the forest learns from.
 SAMPLE_PER_LABEL = 5_000
@@ -33,14 +39,14 @@ def frequent_words(docs: DataFrame, text_col: str = "text", words: int = DICTION
     return [r.word for r in top.collect()]
 
 
-def _matches(docs: DataFrame, pattern: str, id_col: str, text_col: str, path_col: str) -> DataFrame:
+def _matches(docs: DataFrame, pattern: str, id_col: str, text_col: str, path_col: str, *more: Column) -> DataFrame:
     """Texts with all matches of a pattern (``found``), the text ``between``
     them, and the number of characters up to the end of each (``ends``, from 0)."""
     text = F.col(text_col)
     sizes = F.zip_with("between", "found", lambda b, f: F.length(b) + F.length(f))
     return (docs.select(F.col(id_col).alias("doc_id"), F.col(path_col).cast("string").alias("path"),
                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
-                        F.split(text, pattern, -1).alias("between"))
+                        F.split(text, pattern, -1).alias("between"), *more)
             .where(F.size("found") > 0)
             .withColumn("ends", F.aggregate(sizes, F.array(F.lit(0)), lambda ends, n: F.concat(
                 ends, F.array(F.element_at(ends, -1) + n)))))
@@ -53,8 +59,8 @@ def _item(column: str, i: Column) -> Column:
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """Everything that may be a secret, with the text around it: ``doc_id``,
     ``path``, ``start`` (characters before it), ``value``, ``before`` and
-    ``after`` (the next word). Runs joined by other signs, as in JSON or
-    URLs, are candidates of their own.
+    ``after`` (the next word). These are all long runs, also those joined by
+    other signs as in JSON or URLs, and whatever is assigned to one of ``NAMES``.
 
     A null text has no candidates; repeated rows and null ids are searched alike.
     """
@@ -63,7 +69,26 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         (F.get("ends", i) + F.length(_item("between", i))).alias("start"), run.alias("value"),
         F.right(F.concat(_item("found", i - 1), _item("between", i)), F.lit(CONTEXT)).alias("before"),
         F.regexp_extract(F.concat(_item("between", i + 1), _item("found", i + 1)), r"^\S*\s+(\S+)", 1).alias("after")))
-    return runs.select("doc_id", "path", F.inline(around))
+    return runs.select("doc_id", "path", F.inline(around)).unionByName(
+        _assigned_values(docs, id_col, text_col, path_col))
+
+
+def _assigned_values(docs: DataFrame, id_col: str, text_col: str, path_col: str) -> DataFrame:
+    """Values of ``NAMES`` as candidates, whatever their length and signs, but
+    for those that are one long run."""
+    values = F.regexp_extract_all(F.col(text_col), F.lit(ASSIGNED), F.lit(2)).alias("values")
+    named = _matches(docs, ASSIGNED, id_col, text_col, path_col, values)
+    around = F.transform("values", lambda value, i: F.struct(
+        F.get("ends", i + 1).alias("start"), value.alias("value"),
+        F.right(F.concat(_item("between", i), _item("found", i)), F.lit(CONTEXT)).alias("before"),
+        F.regexp_extract(F.substring(_item("between", i + 1), F.length(value) + 1, F.lit(2 * CONTEXT)),
+                         r"^\S*\s+(\S+)", 1).alias("after")))
+    quote = F.regexp_extract("value", r"""^\\?["']""", 0)
+    bare = F.regexp_replace("value", r"""^(\\?["'])([\s\S]*?)\1?\z""", "$2")
+    return (named.select("doc_id", "path", F.inline(around))
+            .select("doc_id", "path", (F.col("start") + F.length(quote)).alias("start"), bare.alias("value"),
+                    F.concat("before", quote).alias("before"), "after")
+            .where((F.col("value") != "") & ~F.col("value").rlike(f"^(?:{RUN})\\z")))
 
 
 def add_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -81,7 +106,7 @@ def add_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
             .withColumn("kinds", F.size(F.array_distinct(F.split(value, ""))) / size)
             .withColumn("covered", 1 - covered / size)
             .withColumn("named", flag(F.col("before").rlike(NAMES)))
-            .withColumn("assigned", flag(F.col("before").rlike("[=:]\\s*[\"']?$")))
+            .withColumn("assigned", flag(F.col("before").rlike("[=:]>?\\s*\\\\?[\"']?$")))
             .withColumn("harmless", flag(F.concat_ws(" ", "before", "after", path).rlike(HARMLESS)))
             .withColumn("in_path", flag(F.col("before").rlike("[/\\\\.@]$") | value.contains("/"))))
 

@@ -256,3 +256,26 @@ def test_every_joined_secret_is_a_candidate(spark):
                       sorted(["MY_LONG_SECRET_TOKEN", one]), [one, one]]
     before = {r.value: r.before for r in rows if r.doc_id == 0}
     assert before[one] == '{"token":"' and before[two].endswith('","secret":"')
+
+
+def test_values_of_telling_names_are_candidates(spark):
+    """The passwords below are made up for the test."""
+    one = "0a1b2c3d4e" * 4
+    wanted = {
+        'password="S3cr!t#2024.prod"': ["S3cr!t#2024.prod"],
+        "é DB_PWD = 'two words' # x": ["two words"],
+        '{"login":"ab","password":"c,d;\\"e","n":1}': ["ab", 'c,d;\\"e'],
+        '{"key":12,"x":1} Password=a#b;Server=z': ["12", "a#b"],
+        "connect(pwd=x!y, auth: login=p$q)": ["x!y", "login=p$q", "p$q"],
+        '{\\"token\\":\\"x.y\\",\\"b\\":\\"c\\"}': ["x.y"],
+        'secrets: {"token": "s!"}': ["s!"],
+        f'token = "{one}"': [one],
+        'password = ""': [],
+        "pwd: 'tis": ["tis"],
+    }
+    texts = list(wanted)
+    table = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, source string")
+    rows = secrets.find_candidates(table).collect()
+    assert all(texts[r.doc_id][r.start:].startswith(r.value) for r in rows)
+    found = {t: sorted(r.value for r in rows if r.doc_id == i) for i, t in enumerate(texts)}
+    assert found == {t: sorted(v) for t, v in wanted.items()}
