@@ -18,7 +18,7 @@ RUN = r"[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=\"'-]))?"
 CONTEXT = 40
 #: Words that often name a secret, and words that often mark a harmless value.
 NAMES = "(?i)(key|token|secret|passw|pwd|auth|credential|login)"
-HARMLESS = "(?i)(example|sample|test|dummy|placeholder|checksum|sha\\d|md5|commit|uuid)"
+HARMLESS = "(?i)(?<![a-z])(example|sample|test|dummy|placeholder|checksum|sha\\d|md5|commit|uuid)"
 #: The value of such a name: up to its closing quote or, without quotes, to a
 #: blank, ``;``, ``&`` or the quote that starts the next name.
 QUOTED = r""""[^"\\]*+(?:\\[\s\S][^"\\]*+)*+"|'[^'\\]*+(?:\\[\s\S][^'\\]*+)*+'"""
@@ -91,6 +91,12 @@ def _assigned_values(docs: DataFrame, id_col: str, text_col: str, path_col: str)
             .where((F.col("value") != "") & ~F.col("value").rlike(f"^(?:{RUN})\\z")))
 
 
+def looks_harmless() -> Column:
+    """A harmless word is near the value, and no telling name between them."""
+    return (F.col("before").rlike(f"{HARMLESS}(?![\\s\\S]*{NAMES})")
+            | F.concat_ws(" ", "after", "path").rlike(HARMLESS))
+
+
 def add_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
     """Shape of the value, its share of dictionary words, and its surroundings."""
     value, size = F.col("value"), F.length("value")
@@ -99,7 +105,6 @@ def add_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
     letters = sorted((w for w in dictionary if w.isalpha()), key=lambda w: (-len(w), w))
     covered = F.length(F.regexp_replace(F.lower(value), "|".join(letters), "")) if letters else size
     flag = lambda c: c.cast("double")
-    path = F.coalesce("path", F.lit(""))
     return (candidates.withColumn("length", size.cast("double")).withColumn("digits", share("[0-9]"))
             .withColumn("upper", share("[A-Z]")).withColumn("lower", share("[a-z]"))
             .withColumn("changes", (F.length(shape) - 1) / size)
@@ -107,7 +112,7 @@ def add_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
             .withColumn("covered", 1 - covered / size)
             .withColumn("named", flag(F.col("before").rlike(NAMES)))
             .withColumn("assigned", flag(F.col("before").rlike("[=:]>?\\s*\\\\?[\"']?$")))
-            .withColumn("harmless", flag(F.concat_ws(" ", "before", "after", path).rlike(HARMLESS)))
+            .withColumn("harmless", flag(looks_harmless()))
             .withColumn("in_path", flag(F.col("before").rlike("[/\\\\.@]$") | value.contains("/"))))
 
 
@@ -115,13 +120,16 @@ def fit_filter(findings: DataFrame, dictionary: list[str], per_label: int = SAMP
     """Random forest on labelled findings: the columns of ``find_candidates``
     and ``label`` (1 for a secret, 0 for a false alarm). At most ``per_label``
     findings of each label are used, chosen by a hash of their value."""
+    findings = findings.where("label in (0, 1)").persist()  # found once for both labels and all trees
     sample = None
     for label in (0, 1):
         some = findings.where(F.col("label") == label).orderBy(F.xxhash64("value"), "value").limit(per_label)
         sample = some if sample is None else sample.unionByName(some)
     rows = add_features(sample, dictionary).select(*FEATURES, F.col("label").cast("double").alias("label"))
     forest = RandomForestClassifier(numTrees=30, maxDepth=8, seed=11, featureSubsetStrategy="sqrt")
-    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows)
+    model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows)
+    findings.unpersist()
+    return model
 
 
 def scan_secrets(docs: DataFrame, model: PipelineModel, dictionary: list[str], **columns) -> DataFrame:
