@@ -60,6 +60,14 @@ def _grams(points: np.ndarray) -> list[np.ndarray]:
     return out
 
 
+def _sequences(texts: list[str]) -> pd.DataFrame:
+    """Counts ``n`` of all sequences ``c0``, ``c1`` ... of ``ORDER`` characters."""
+    points, sizes = _LETTERS(texts)
+    at = np.concatenate([np.arange(e - s, e) for s, e in zip(sizes, np.cumsum(sizes + ORDER))])
+    _, first, n = np.unique(_grams(points)[-1][at], return_index=True, return_counts=True)
+    return pd.DataFrame({f"c{i}": points[at[first] - (ORDER - 1 - i)].astype(np.int32) for i in range(ORDER)} | {"n": n})
+
+
 @dataclass
 class LanguageModels:
     """Interpolated probabilities of all languages in sorted hash arrays."""
@@ -186,13 +194,9 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
         for batch in text_steps(batches):
             langs = np.array(batch.column("lang").to_pylist(), object)
             for lang in sorted(set(langs)):
-                points, sizes = _LETTERS([t for t, l in zip(texts_of(batch), langs) if l == lang])
-                at = np.concatenate([np.arange(e - s, e) for s, e in zip(sizes, np.cumsum(sizes + ORDER))])
-                _, first, n = np.unique(_grams(points)[-1][at], return_index=True, return_counts=True)
-                grams = np.stack([points[at[first] - k] for k in range(ORDER - 1, -1, -1)], axis=1)
+                found = _sequences([t for t, l in zip(texts_of(batch), langs) if l == lang])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(n)), *[pa.array(c.astype(np.int32)) for c in grams.T], pa.array(n)],
-                    ["lang", *[f"c{i}" for i in range(ORDER)], "n"])
+                    [pa.array([lang] * len(found)), *[pa.array(found[c]) for c in found]], ["lang", *found])
 
     columns = ", ".join(f"c{i} int" for i in range(ORDER))
     counts = (sample.where(F.col("at") % HELD_BACK > 0).mapInArrow(count, f"lang string, {columns}, n long")
@@ -201,7 +205,29 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
         return None
     models = build_models(counts, sorted(counts["lang"].unique()))
     own = spark_scores(sample.where(F.col("at") % HELD_BACK == 0), models).toPandas()
-    return calibrate(models, own)
+    models = calibrate(models, own)
+    few = sorted(set(models.languages) - set(own["lang"]))
+    if few and not own.empty:
+        texts = sample.where(F.col("lang").isin(few) & (F.col("at") < HELD_BACK)).toPandas()
+        highest = float(models.usual.max())
+        for lang, group in texts.groupby("lang"):
+            models.usual[models.languages.index(lang)] = left_out_entropy(list(group["text"]), highest)
+    return models
+
+
+def left_out_entropy(texts: list[str], default: float) -> float:
+    """Stands for the usual cross-entropy of a language with too few texts to
+    hold any back: the largest that one of them has under a model of the
+    others. A single text is halved; ``default`` if it is too short for that."""
+    if len(texts) == 1:
+        middle = len(texts[0]) // 2
+        texts = [texts[0][:middle], texts[0][middle:]]
+    found = []
+    for i, text in enumerate(texts):
+        others = _sequences(texts[:i] + texts[i + 1:])
+        if len(others):
+            found += build_models(others.assign(lang=""), [""]).cross_entropy([text])[0][:, 0].tolist()
+    return max((e for e in found if np.isfinite(e)), default=default)
 
 
 def spark_scores(rows: DataFrame, models: LanguageModels) -> DataFrame:

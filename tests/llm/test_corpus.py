@@ -193,6 +193,18 @@ def test_languages(spark):
     assert language_id.fit_languages(known.limit(0)) is None
 
 
+@pytest.mark.parametrize("few", [1, 2, 4])
+def test_languages_with_few_labelled_texts_are_kept(spark, few):
+    pick = random.Random(2)
+    sounds = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ung", "er", "ich"]}
+    text = lambda lang: " ".join("".join(pick.choices(sounds[lang], k=3)) for _ in range(60))
+    rows = [(i, text("aa"), "aa") for i in range(60)] + [(100 + i, text("bb"), "bb" if i < few else None) for i in range(40)]
+    rows.append((200, "жщцы фъэю " * 20, None))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in language_id.drop_unknown_languages(docs).collect()}
+    assert kept == {r[0] for r in rows} - {200}
+
+
 def test_language_models_are_distributions():
     import pandas as pd
     points, counts = language_id._LETTERS(["abab abba", "ba ab"])
