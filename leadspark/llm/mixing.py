@@ -64,8 +64,9 @@ def permuted(index: np.ndarray, size: np.ndarray, seed: np.ndarray) -> np.ndarra
 
 
 def draw_counts(shares: list[Share], shards: int, seed: int) -> list[tuple]:
-    """Blocks of each source in each output shard: multinomial draws by what
-    the sources still have to give, so all draws together meet every target."""
+    """Blocks of each source in each output shard, drawn without replacement
+    (multivariate hypergeometric) from what the sources still have to give, so
+    all draws together meet every target exactly."""
     left = np.array([s.slots for s in shares], np.int64)
     random = np.random.default_rng(seed)
     out, given = [], np.zeros(len(shares), np.int64)
