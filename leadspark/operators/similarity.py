@@ -30,7 +30,14 @@ def lead_vector(market="market_price", area="living_area_sqft", equity="equity_p
     return F.when(m.isNotNull() & a.isNotNull() & e.isNotNull(), v)
 
 
-def _block_stats_fn(dims: int):
+def file_vectors(leads: DataFrame, file_id: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Leads of all files, or of one, with their ``vec``; and the responders among them."""
+    rows = leads.withColumn("vec", lead_vector())
+    rows = rows if file_id is None else rows.filter(F.col("file_id") == file_id)
+    return rows, rows.filter(F.col("inquiry") == 1)
+
+
+def _block_stats_fn(dims: int, by: list[str]):
     """cogroup function: one test block x one train chunk -> per test
     vector min / max / sum / count of each measure (numpy, in sub-blocks
     so memory stays bounded). Built here so it is shipped by value."""
@@ -39,13 +46,14 @@ def _block_stats_fn(dims: int):
     def fn(key, left, right):
         import numpy as np
         import pandas as pd
-        cols = ["vec"] + [f"{m}_{k}" for m in ("cos", "euc", "man") for k in ("min", "max", "sum", "n")]
+        stats = [f"{m}_{k}" for m in ("cos", "euc", "man") for k in ("min", "max", "sum", "n")]
+        cols = [*by, "vec", *stats]
         if len(left) == 0 or len(right) == 0:
             return pd.DataFrame({c: [] for c in cols})
         tv = np.stack(left["vec"].to_numpy()).astype("float64").reshape(len(left), dims)
         rv = np.stack(right["vec"].to_numpy()).astype("float64").reshape(len(right), dims)
         nr = np.sqrt((rv * rv).sum(axis=1))
-        out = {c: [] for c in cols[1:]}
+        out = {c: [] for c in stats}
         for i in range(0, len(tv), sub):
             t = tv[i:i + sub]
             nt = np.sqrt((t * t).sum(axis=1))
@@ -64,6 +72,7 @@ def _block_stats_fn(dims: int):
                 out[f"{name}_n"].append(cnt.astype("int64"))
         res = {k: np.concatenate(v) for k, v in out.items()}
         res["vec"] = list(left["vec"].to_numpy())
+        res |= {c: left[c].to_numpy() for c in by}
         return pd.DataFrame({c: res[c] for c in cols})
 
     return fn
@@ -73,7 +82,8 @@ BLOCK_ROWS = 4096
 
 
 def similarity_stats(test: DataFrame, train: DataFrame, chunk_rows: int = CHUNK_ROWS,
-                     carry: tuple = (), block_rows: int = BLOCK_ROWS, dims: int = 3) -> DataFrame:
+                     carry: tuple = (), block_rows: int = BLOCK_ROWS, dims: int = 3,
+                     by: tuple = ()) -> DataFrame:
     """Per test row: min, max and mean of cosine similarity, euclidean and
     manhattan distance to every training row (rows need a ``vec``).
 
@@ -81,30 +91,40 @@ def similarity_stats(test: DataFrame, train: DataFrame, chunk_rows: int = CHUNK_
     training rows into chunks of exactly ``chunk_rows`` (positions from the
     skew-safe ``number_rows``); every (block, chunk) pair is one cogroup
     computed with numpy; partial statistics are combined per test vector.
+    With ``by``, only rows of the same group are compared; test rows of groups
+    without training rows get nulls.
     """
     from leadspark.operators.ordering import number_rows
-    tv = test.filter(F.col("vec").isNotNull()).select("vec").distinct()
-    tr = train.filter(F.col("vec").isNotNull()).select("vec")
-    n_blocks = F.greatest(F.lit(1), F.ceil(tv.agg(F.count(F.lit(1))).scalar() / F.lit(block_rows)))
-    n_chunks = F.greatest(F.lit(1), F.ceil(tr.agg(F.count(F.lit(1))).scalar() / F.lit(chunk_rows)))
-    left = tv.withColumn("b", F.pmod(F.xxhash64("vec"), n_blocks)) \
-        .withColumn("c", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)))
-    num = number_rows(tr.withColumn("_h", F.xxhash64("vec")), [], ["_h"], name="_pos")
-    right = num.select("vec", F.floor((F.col("_pos") - 1) / chunk_rows).alias("c")) \
-        .withColumn("b", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)))
+    by = list(by)
+    tv = test.filter(F.col("vec").isNotNull()).select(*by, "vec").distinct()
+    tr = train.filter(F.col("vec").isNotNull()).select(*by, "vec")
+    blocks = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(block_rows))).alias("n_blocks")
+    chunks = F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(chunk_rows))).alias("n_chunks")
+    if by:
+        sizes = tv.groupBy(*by).agg(blocks).join(tr.groupBy(*by).agg(chunks), by)
+        sized = lambda rows: rows.join(sizes, by)
+    else:
+        n_blocks, n_chunks = tv.agg(blocks).scalar(), tr.agg(chunks).scalar()
+        sized = lambda rows: rows.withColumn("n_blocks", n_blocks).withColumn("n_chunks", n_chunks)
+    left = sized(tv).withColumn("b", F.pmod(F.xxhash64("vec"), F.col("n_blocks"))) \
+        .withColumn("c", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_chunks") - 1)))
+    num = number_rows(tr.withColumn("_h", F.xxhash64("vec")), by, ["_h"], name="_pos")
+    right = sized(num).withColumn("c", F.floor((F.col("_pos") - 1) / chunk_rows)) \
+        .withColumn("b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
     stat_cols = [f"{m}_{k}" for m in MEASURES for k in ("min", "max", "sum", "n")]
-    schema = "vec array<double>, " + ", ".join(f"{c} {'long' if c.endswith('_n') else 'double'}"
+    schema = "".join(f"{c} {test.schema[c].dataType.simpleString()}, " for c in by) + "vec array<double>, " + ", ".join(f"{c} {'long' if c.endswith('_n') else 'double'}"
                                                 for c in stat_cols)
-    left = left.select(F.col("b"), F.col("c"), F.col("vec").alias("vec"))
-    right = right.select(F.col("b"), F.col("c"), F.col("vec").alias("vec"))
-    part = left.groupBy("b", "c").cogroup(right.groupBy("b", "c")).applyInPandas(_block_stats_fn(dims), schema)
+    # New names for the columns, as both sides may come from one table.
+    left, right = (side.select(*[F.col(c).alias(c) for c in [*by, "b", "c", "vec"]]).groupBy(*by, "b", "c")
+                   for side in (left, right))
+    part = left.cogroup(right).applyInPandas(_block_stats_fn(dims, by), schema)
     aggs = []
     for m in MEASURES:
         aggs += [F.min(f"{m}_min").alias(f"{m}_min"), F.max(f"{m}_max").alias(f"{m}_max"),
                  F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_n")).alias(f"{m}_avg")]
-    per_vec = part.groupBy("vec").agg(*aggs)
+    per_vec = part.groupBy(*by, "vec").agg(*aggs)
     out_cols = [f"{m}_{k}" for m in MEASURES for k in ("min", "max", "avg")]
-    j = test.filter(F.col("vec").isNotNull()).join(per_vec, "vec")
+    j = test.filter(F.col("vec").isNotNull()).join(per_vec, [*by, "vec"], "left" if by else "inner")
     return j.select(*KEY, *carry, *out_cols)
 
 
@@ -115,65 +135,69 @@ def files_by_size(leads: DataFrame) -> DataFrame:
     return number_rows(c, [], [F.col("rows").desc(), F.col("file_id").asc()], name="size_rank")
 
 
-def lookalike_score(stats: DataFrame, measure: str = "euc_avg") -> DataFrame:
+def lookalike_score(stats: DataFrame, measure: str = "euc_avg", by: tuple = (), carry: tuple = ()) -> DataFrame:
     """Min-max scale a measure to -100..400 and shift so the median is 100.
 
     score = 500 * (m - median m) / (max m - min m) + 100; the exact median
-    is computed without gathering values (``exact_quantiles``)."""
+    is computed without gathering values (``exact_quantiles``). With ``by``,
+    each group has its own scale."""
+    if by:
+        scale = exact_quantiles(stats, measure, [0.0, 0.5, 1.0], by=list(by), prefix="q")
+        score = F.when(F.col("q2") > F.col("q0"),
+                       500.0 * (F.col(measure) - F.col("q1")) / (F.col("q2") - F.col("q0")) + 100.0)
+        return stats.join(scale, list(by), "left").select(*KEY, *carry, score.cast("double").alias("score"))
     med = exact_quantiles(stats, measure, [0.5], prefix="q").select("q0").scalar()
     lo = stats.agg(F.min(measure)).scalar()
     hi = stats.agg(F.max(measure)).scalar()
     score = F.when(hi > lo, 500.0 * (F.col(measure) - med) / (hi - lo) + 100.0)
-    return stats.select(*KEY, score.cast("double").alias("score"))
-
+    return stats.select(*KEY, *carry, score.cast("double").alias("score"))
 
-def centroid_outliers(test: DataFrame, train: DataFrame, q: float = 0.95) -> DataFrame:
-    """Flag test rows farther from the training centroid than the ``q``
-    quantile of training rows' own distances to it."""
-    dims = 3
-    cen = train.filter(F.col("vec").isNotNull()).agg(
-        *[F.avg(F.element_at("vec", i + 1)).alias(f"c{i}") for i in range(dims)])
-    c = [cen.select(f"c{i}").scalar() for i in range(dims)]
 
-    def dist(v):
-        return F.sqrt(sum((F.element_at(v, i + 1) - c[i]) * (F.element_at(v, i + 1) - c[i]) for i in range(dims)))
-
-    tr = train.filter(F.col("vec").isNotNull()).select(dist(F.col("vec")).alias("_d"))
-    cut = exact_quantiles(tr, "_d", [q], prefix="q").select("q0").scalar()
-    t = test.filter(F.col("vec").isNotNull()).withColumn("distance", dist(F.col("vec")))
-    return t.select(*KEY, "distance", (F.col("distance") > cut).alias("is_outlier"))
+def centroid_outliers(test: DataFrame, train: DataFrame, q: float = 0.95, dims: int = 3) -> DataFrame:
+    """Flag test rows farther from the centroid of their file's training rows
+    than the ``q`` quantile of those rows' own distances to it. Rows of a file
+    without training rows get nulls."""
+    tr = train.filter(F.col("vec").isNotNull())
+    centroid = tr.groupBy("file_id").agg(F.array(*[F.avg(F.element_at("vec", i + 1)) for i in range(dims)]).alias("_c"))
+    distance = F.sqrt(sum(F.pow(F.element_at("vec", i + 1) - F.element_at("_c", i + 1), 2) for i in range(dims)))
+    cut = exact_quantiles(tr.join(centroid, "file_id").select("file_id", distance.alias("_d")), "_d", [q],
+                          by=["file_id"], prefix="_cut")
+    t = test.filter(F.col("vec").isNotNull()).join(centroid, "file_id", "left").join(cut, "file_id", "left")
+    return t.select(*KEY, distance.alias("distance"), (distance > F.col("_cut0")).alias("is_outlier"))
 
 
 def noise_controls(rows: DataFrame, seed: int = 7, widen: float = 3.0, train_share: float = 0.67,
                    dims: int = 3) -> DataFrame:
     """Real rows plus one generated control row each, drawn uniformly in
-    [Q1 - widen * IQR, Q3 + widen * IQR] per dimension; every row is
+    [Q1 - widen * IQR, Q3 + widen * IQR] of its file per dimension; every row is
     assigned to 'train' (share ``train_share``) or 'test' by a seeded hash.
     Quartiles are exact (``exact_quantiles``)."""
     from leadspark.operators.sampling import row_uniform
     r = rows.filter(F.col("vec").isNotNull())
-    bounds = []
-    for i in range(dims):
-        q = exact_quantiles(r.select(F.element_at("vec", i + 1).alias("_x")), "_x", [0.25, 0.75], prefix="q")
-        q1, q3 = q.select("q0").scalar(), q.select("q1").scalar()
-        bounds.append((q1 - widen * (q3 - q1), q3 + widen * (q3 - q1)))
     real = r.select(*KEY, "vec", F.lit(False).alias("is_generated"))
-    gen = r.select(*KEY, F.array(*[lo + row_uniform(seed + i, *KEY) * (hi - lo) for i, (lo, hi) in enumerate(bounds)])
-                   .alias("vec"), F.lit(True).alias("is_generated"))
+    gen, drawn = r.select(*KEY), []
+    for i in range(dims):
+        x = r.select("file_id", F.element_at("vec", i + 1).alias("_x"))
+        gen = gen.join(exact_quantiles(x, "_x", [0.25, 0.75], by=["file_id"], prefix=f"_q{i}_"), "file_id")
+        q1, q3 = F.col(f"_q{i}_0"), F.col(f"_q{i}_1")
+        lo, hi = q1 - widen * (q3 - q1), q3 + widen * (q3 - q1)
+        drawn.append(lo + row_uniform(seed + i, *KEY) * (hi - lo))
+    gen = gen.select(*KEY, F.array(*drawn).alias("vec"), F.lit(True).alias("is_generated"))
     both = real.unionByName(gen)
     u = row_uniform(seed + 100, *KEY, "is_generated")
     return both.withColumn("split", F.when(u < train_share, "train").otherwise("test"))
 
 
 def best_measure(stats: DataFrame, measures=("cos_avg", "euc_avg", "man_avg")) -> DataFrame:
-    """Per measure, the share of real rows among the most similar half of
-    real and generated rows; the best measure has the largest share.
+    """Per file and measure, the share of real rows among the most similar half
+    of real and generated rows; the best measure has the largest share.
     Cosine is a similarity (higher is closer), the others distances."""
     from leadspark.operators.ordering import number_rows
-    long = stats.select("is_generated", *[(-F.col(m) if m.startswith("cos") else F.col(m)).alias(m)
-                                          for m in measures]) \
-        .unpivot(["is_generated"], list(measures), "measure", "value").filter(F.col("value").isNotNull())
-    num = number_rows(long, ["measure"], ["value"], name="_pos")
-    n = long.groupBy("measure").agg(F.count(F.lit(1)).alias("_n"))
-    half = num.join(n, "measure").filter(F.col("_pos") <= F.col("_n") / 2)
-    return half.groupBy("measure").agg((F.avg((~F.col("is_generated")).cast("double")) * 100).alias("real_pct"))
+    by = ["file_id", "measure"]
+    long = stats.select("file_id", "is_generated", *[(-F.col(m) if m.startswith("cos") else F.col(m)).alias(m)
+                                                     for m in measures]) \
+        .unpivot(["file_id", "is_generated"], list(measures), "measure", "value").filter(F.col("value").isNotNull())
+    num = number_rows(long, by, ["value"], name="_pos")
+    n = long.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    half = num.join(n, by).filter(F.col("_pos") <= F.col("_n") / 2)
+    return half.groupBy(*by).agg((F.avg((~F.col("is_generated")).cast("double")) * 100).alias("real_pct"))

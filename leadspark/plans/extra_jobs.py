@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadspark.functions.text import zip5
 from leadspark.operators import geo as G
 from leadspark.operators import ledger as L
 from leadspark.operators import mapping as MP
@@ -15,6 +16,7 @@ from leadspark.operators import models as M
 from leadspark.operators import similarity as SIM
 from leadspark.operators import stats as ST
 from leadspark.operators.common import norm_key
+from leadspark.operators.ordering import number_rows
 from leadspark.session import checkpoint_root, scratch_path
 from leadspark.sources.tables import Tables
 
@@ -76,77 +78,73 @@ def batch_scoring(spark: SparkSession, base_dir: str, model_dir: str | None = No
                       F.when(F.col("p") >= 0.5, "CONTACT").otherwise("DO_NOT_CONTACT").alias("predicted"))
 
 
-def _lookalike_sets(leads: DataFrame):
-    sizes = SIM.files_by_size(leads)
-    first = sizes.filter(F.col("size_rank") == 1).select("file_id").scalar()
-    second = sizes.filter(F.col("size_rank") == 2).select("file_id").scalar()
-    v = leads.withColumn("vec", SIM.lead_vector())
-    return v.filter(F.col("file_id") == first), v.filter((F.col("file_id") == second) & (F.col("inquiry") == 1))
+def noise_controls(spark: SparkSession, base_dir: str, seed: int = 7, file_id: str | None = None) -> DataFrame:
+    """Control rows of every file, or of ``file_id`` only."""
+    return SIM.noise_controls(SIM.file_vectors(Tables(spark, base_dir).leads, file_id)[0], seed)
 
 
-def noise_controls(spark: SparkSession, base_dir: str, seed: int = 7) -> DataFrame:
-    test, _ = _lookalike_sets(Tables(spark, base_dir).leads)
-    return SIM.noise_controls(test, seed)
-
-
-def lookalike_sort(spark: SparkSession, base_dir: str, seed: int = 7) -> DataFrame:
-    """Controls are added to the new file, similarity to the responders is
-    measured, the measure that best separates real from generated rows is
-    chosen, and real rows are scored on it (closer = higher)."""
+def lookalike_sort(spark: SparkSession, base_dir: str, seed: int = 7, file_id: str | None = None) -> DataFrame:
+    """For every file (or ``file_id`` only), controls are added to its leads,
+    similarity to its responders is measured, the measure that best separates
+    real from generated rows is chosen, and real rows are scored on it
+    (closer = higher)."""
     checkpoint_root(spark)
-    test, train = _lookalike_sets(Tables(spark, base_dir).leads)
+    test, train = SIM.file_vectors(Tables(spark, base_dir).leads, file_id)
     # Checkpoints cut the lineage between the stages of this job, so each
     # stage's statistics are planned over a stored table, not re-derived.
     rows = SIM.noise_controls(test, seed).checkpoint()
     train = train.select(*KEY, "vec").checkpoint()
     stats = SIM.similarity_stats(rows.select(*KEY, "vec", "is_generated"), train,
-                                 carry=("is_generated",)).checkpoint()
-    best = SIM.best_measure(stats).orderBy(F.col("real_pct").desc(), F.col("measure")).first()
-    measure = best["measure"] if best else "euc_avg"
-    real = stats.filter(~F.col("is_generated"))
-    m = F.col("cos_avg") if measure == "cos_avg" else -F.col(measure)
-    scored = SIM.lookalike_score(real.withColumn("_m", m), "_m")
-    return scored.withColumn("measure", F.lit(measure))
+                                 carry=("is_generated",), by=("file_id",)).checkpoint()
+    best = SIM.best_measure(stats).groupBy("file_id").agg(
+        F.min(F.struct((-F.col("real_pct")).alias("worst"), "measure"))["measure"].alias("measure"))
+    real = stats.filter(~F.col("is_generated")).join(best, "file_id", "left")
+    closeness = F.when(F.col("measure") == "cos_avg", F.col("cos_avg")).when(
+        F.col("measure") == "man_avg", -F.col("man_avg")).otherwise(-F.col("euc_avg"))
+    return SIM.lookalike_score(real.withColumn("_m", closeness), "_m", by=("file_id",), carry=("measure",)) \
+        .select(*KEY, "score", "measure")
 
 
 def build_lead_generation_model(spark: SparkSession, base_dir: str, file_id: str | None = None,
                                 top: int = G.TOP_ZIPS) -> DataFrame:
-    """Lead-generation model of one customer file (default: the file with
-    the most responders): ZIP clusters, responder density, conversion
-    likelihood within clusters, the ranked target ZIP list and purchase
-    criteria, as one model row."""
+    """Lead-generation models of all customer files (or of ``file_id`` only),
+    one row each: ZIP clusters, responder density, conversion likelihood
+    within clusters, the ranked target ZIP list and purchase criteria."""
     t = Tables(spark, base_dir)
-    leads = t.leads
-    if file_id is None:
-        fid = leads.filter(F.col("inquiry") == 1).groupBy("file_id").count() \
-            .orderBy(F.col("count").desc(), F.col("file_id")).select("file_id").limit(1).scalar()
-    else:
-        fid = F.lit(file_id)
-    own = leads.filter(F.col("file_id") == fid)
+    own = t.leads if file_id is None else t.leads.filter(F.col("file_id") == file_id)
     keep = G.clean_zip_table(t.zip_ref).select("zip")
     clusters = M.zip_clusters(t.zip_ref.join(keep, "zip", "left_semi")).select("zip", "cluster")
-    zips = t.zip_ref
-    dens = G.zip_density(own)
-    z = G.located_zips(zips, clusters)
-    probs = _cluster_probability(z, dens)
-    ranked = G.rank_zips(t.zip_ref, probs, top)
-    target = ranked.filter("in_top40").agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "zip"))),
-                                                       lambda s: s["zip"]).alias("target_zips"))
-    crit = ST.lead_criteria(own)
-    return crit.withColumn("target_zips", target.select("target_zips").scalar())
-
-
-def _cluster_probability(z: DataFrame, dens: DataFrame) -> DataFrame:
-    p = G._pairs(z)
-    d = dens.select(F.col("zip").alias("zip_b"), "count_density")
-    p = p.join(d, "zip_b", "left")
-    w = F.coalesce(F.exp(F.lit(G.DENSITY_WEIGHT) * F.col("count_density")), F.lit(1.0))
-    g = p.groupBy("zip_a").agg(F.sum(F.when(F.col("d") > 0, w / F.col("d"))).alias("_s"),
-                               F.sum(F.when(F.col("d") == 0, w)).alias("_w0"),
-                               F.min(F.when(F.col("d") > 0, F.col("d"))).alias("_dmin"))
-    prob = F.when(F.col("_dmin").isNotNull(),
-                  F.coalesce(F.col("_s"), F.lit(0.0)) + F.coalesce(F.col("_w0"), F.lit(0.0)) / F.col("_dmin"))
-    return g.select(F.col("zip_a").alias("zip"), prob.alias("prob"))
+    probs = file_probability(G.located_zips(t.zip_ref, clusters), own)
+    middle = probs.groupBy("file_id").agg(F.percentile("prob", 0.5).alias("_median"))
+    # A ZIP without a likelihood takes the file's median.
+    ranked = middle.crossJoin(keep).join(probs, ["file_id", "zip"], "left") \
+        .withColumn("prob", F.coalesce("prob", "_median"))
+    ranked = number_rows(ranked.select("file_id", "zip", "prob"), ["file_id"],
+                         [F.col("prob").desc(), F.col("zip").asc()], name="rank")
+    target = ranked.filter(F.col("rank") <= top).groupBy("file_id").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("rank", "zip"))), lambda s: s["zip"]).alias("target_zips"))
+    return ST.lead_criteria(own).join(target, "file_id", "left")
+
+
+def file_probability(z: DataFrame, leads: DataFrame) -> DataFrame:
+    """``G.conversion_probability`` for each file's own responders: ``file_id``,
+    ``zip``, ``prob``. Distances are summed once for all files; a file adds
+    only what its responders' ZIPs weigh above 1."""
+    pairs = G._pairs(z)
+    near = F.min(F.when(F.col("d") > 0, F.col("d")))
+    base = pairs.groupBy("zip_a").agg(F.sum(F.when(F.col("d") > 0, 1 / F.col("d"))).alias("_s"),
+                                      F.count_if(F.col("d") == 0).alias("_n0"), near.alias("_dmin"))
+    dens = leads.filter(F.col("inquiry") == 1).select("file_id", zip5("property_zip_code").alias("zip_b")) \
+        .filter(F.col("zip_b").isNotNull()).groupBy("file_id", "zip_b").agg(F.count(F.lit(1)).alias("_c"))
+    dens = dens.join(dens.groupBy("file_id").agg(F.sum("_c").alias("_all")), "file_id")
+    more = F.exp(F.lit(G.DENSITY_WEIGHT) * F.col("_c") / F.col("_all")) - 1
+    added = pairs.join(dens.select("file_id", "zip_b", more.alias("_w")), "zip_b").groupBy("file_id", "zip_a").agg(
+        F.sum(F.when(F.col("d") > 0, F.col("_w") / F.col("d"))).alias("_more"),
+        F.sum(F.when(F.col("d") == 0, F.col("_w"))).alias("_more0"))
+    rows = leads.select("file_id").distinct().crossJoin(base).join(added, ["file_id", "zip_a"], "left")
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0.0))
+    prob = zero("_s") + zero("_more") + (F.col("_n0") + zero("_more0")) / F.col("_dmin")
+    return rows.select("file_id", F.col("zip_a").alias("zip"), prob.alias("prob"))
 
 
 def bucket_sequence(spark: SparkSession, base_dir: str) -> DataFrame:

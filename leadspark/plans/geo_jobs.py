@@ -70,6 +70,6 @@ def lookalike_score_map(spark: SparkSession, base_dir: str) -> DataFrame:
     return SIM.lookalike_score(similarity_stats(spark, base_dir), "euc_avg")
 
 
-def outlier_flag(spark: SparkSession, base_dir: str) -> DataFrame:
-    test, train = _lookalike_files(Tables(spark, base_dir).leads)
-    return SIM.centroid_outliers(test, train)
+def outlier_flag(spark: SparkSession, base_dir: str, file_id: str | None = None) -> DataFrame:
+    """Leads of every file (or of ``file_id`` only) that are unlike its responders."""
+    return SIM.centroid_outliers(*SIM.file_vectors(Tables(spark, base_dir).leads, file_id))
