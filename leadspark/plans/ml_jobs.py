@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadspark.operators import classifiers as C
 from leadspark.operators import geo as G
 from leadspark.operators import models as M
 from leadspark.operators import textsim as TS
@@ -44,3 +45,13 @@ def cluster_members(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sorted ZIP list of every ZIP cluster."""
     from leadspark.operators.files import cluster_members as members
     return members(zip_clusters(spark, base_dir))
+
+
+def compare_classifiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidate response models compared on the same held-out leads."""
+    return C.compare_classifiers(Tables(spark, base_dir).leads)
+
+
+def oversample_responders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Made-up responders that balance the labelled leads."""
+    return C.oversample_responders(Tables(spark, base_dir).leads)
