@@ -73,7 +73,9 @@ def entity_classification(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def split_owners(spark: SparkSession, base_dir: str) -> DataFrame:
-    return N.split_owners(Tables(spark, base_dir).leads)
+    """First and second owner of every lead, by word odds from leads and cached persons."""
+    t = Tables(spark, base_dir)
+    return N.split_owners(t.leads, N.learn_word_odds(t.leads, t.person_cache))
 
 
 def majority_name_order(spark: SparkSession, base_dir: str) -> DataFrame:
