@@ -13,8 +13,9 @@ ADDRESS_PATTERN = r"^(.*?),\s*([^,]+),\s*([A-Z]{2})\s+([0-9]{5})(?:-[0-9]{4})?$"
 
 
 def full_address(street, city, state, zip_code) -> Column:
-    """'street, city, ST 12345' from its parts (missing parts left out)."""
-    return F.concat_ws(", ", street, city, F.concat_ws(" ", state, zip_code))
+    """'street, city, ST 12345' from its parts (missing and empty parts left out)."""
+    filled = [F.nullif(F.trim(part), F.lit("")) for part in (street, city, F.concat_ws(" ", state, zip_code))]
+    return F.concat_ws(", ", *filled)
 
 
 def is_full_address(c) -> Column:

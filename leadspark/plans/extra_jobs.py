@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import uuid
+import zlib
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +12,10 @@ from leadspark.functions.text import zip5
 from leadspark.operators import geo as G
 from leadspark.operators import ledger as L
 from leadspark.operators import mapping as MP
+from leadspark.operators import model_store as MS
 from leadspark.operators import models as M
 from leadspark.operators import similarity as SIM
 from leadspark.operators import stats as ST
-from leadspark.operators.common import norm_key
 from leadspark.operators.ordering import number_rows
 from leadspark.session import checkpoint_root, scratch_path
 from leadspark.sources.tables import Tables
@@ -46,36 +46,35 @@ def monthly_billing_run(spark: SparkSession, base_dir: str, year: int = 2025, mo
     return L.monthly_billing_run(t.accounts, t.upload_files, t.payments, t.price_tiers, year, month)
 
 
-# Model kind used for each industry profile's stored model.
-INDUSTRY_MODELS = {"finance": "forest", "solar": "logistic", "insurance": "gbt", "roofing": "gbt"}
+def industry_leads(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return MS.with_industry(t.leads, t.upload_files, t.accounts)
 
 
-def batch_scoring(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Fit and store one model per kind, reload them and score every lead
-    with the model of its file owner's industry (logistic otherwise)."""
-    t = Tables(spark, base_dir)
-    model_dir = model_dir or scratch_path(spark, "models")
-    kinds = sorted(set(INDUSTRY_MODELS.values()) | {"logistic"})
-    for kind in kinds:
-        model, _ = M.train_response_model(t.leads, kind)
-        model.write().overwrite().save(os.path.join(model_dir, kind))
-    owners = t.upload_files.dropDuplicates(["file_id"]).select("file_id", "email")
-    acc = t.accounts.select("email", norm_key("industry_type").alias("_ind"))
-    kind = F.lit("logistic")
-    for ind, k in INDUSTRY_MODELS.items():
-        kind = F.when(F.col("_ind").contains(ind), F.lit(k)).otherwise(kind)
-    leads = t.leads.join(owners.join(acc, "email", "left").withColumn("model_kind", kind)
-                         .select("file_id", "model_kind"), "file_id", "left") \
-        .withColumn("model_kind", F.coalesce("model_kind", F.lit("logistic")))
-    parts = []
-    for k in kinds:
-        m = PipelineModel.load(os.path.join(model_dir, k))
-        parts.append(M.score_with(m, leads.filter(F.col("model_kind") == k)).withColumn("model_kind", F.lit(k)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*KEY, "model_kind", "p", F.floor(F.col("p") * 100).cast("int").alias("score"),
-                      F.when(F.col("p") >= 0.5, "CONTACT").otherwise("DO_NOT_CONTACT").alias("predicted"))
+def publish_industry_models(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Train and publish one response model per industry, and score the leads held out.
+
+    Every fifth line of a file is held out of training. The probabilities come
+    from the published models as a later scoring run reads them.
+    """
+    store = store or scratch_path(spark, f"industry-models-{uuid.uuid4().hex}")
+    leads = industry_leads(spark, base_dir).where("inquiry is not null")
+    held_out = F.col("line_no") % 5 == 0
+    version = MS.publish(spark, MS.fit_industry_models(leads.where(~held_out)), store)
+    return MS.score_by_industry(leads.where(held_out), MS.load_models(spark, version)).select("industry", *KEY, "p")
+
+
+def batch_scoring(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Score all leads with the stored model of their industry.
+
+    Nothing is trained if ``store`` holds published models. Without ``store``,
+    each table folder has one of its own in the shared checkpoint folder.
+    """
+    store = store or scratch_path(spark, f"industry-models-{zlib.crc32(base_dir.encode()):08x}")
+    leads = industry_leads(spark, base_dir)
+    scored = MS.score_by_industry(leads, MS.stored_models(spark, store, lambda: MS.fit_industry_models(leads)))
+    return scored.select(*KEY, "industry", "p", F.floor(F.col("p") * 100).cast("int").alias("score"),
+                         F.when(F.col("p") >= 0.5, "CONTACT").otherwise("DO_NOT_CONTACT").alias("predicted"))
 
 
 def noise_controls(spark: SparkSession, base_dir: str, seed: int = 7, file_id: str | None = None) -> DataFrame:

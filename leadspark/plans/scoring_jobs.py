@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +11,14 @@ from leadspark.functions.scores import equity_score
 from leadspark.operators import calibration as C
 from leadspark.operators import enrich as E
 from leadspark.operators import ledger as L
+from leadspark.operators import model_store as MS
 from leadspark.operators import models as M
 from leadspark.operators import names as N
 from leadspark.operators import quality as Q
 from leadspark.operators import rules as R
 from leadspark.operators import sampling as S
 from leadspark.operators.common import bounded_broadcast, norm_key
-from leadspark.session import checkpoint_root
+from leadspark.session import checkpoint_root, scratch_path
 from leadspark.sources.tables import Tables
 
 KEY = ["file_id", "line_no"]
@@ -92,13 +94,13 @@ def score_recalibration(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_uploaded_file(spark: SparkSession, base_dir: str, as_of_year: int = AS_OF_YEAR,
-                        model_path: str | None = None) -> DataFrame:
+                        store: str | None = None) -> DataFrame:
     """The main job over every mapped lead file.
 
     Enrich the leads and score each file by the rules of its owner's industry.
     Files outside the accepted band get their labels from the response model
-    stored at ``model_path`` (fitted here if none is given) and are
-    recalibrated. Every row carries its delivery position and its file's
+    published in ``store`` and are recalibrated; only a store without a model is
+    filled first (by default one per table folder, in the checkpoint folder). Every row carries its delivery position and its file's
     confidence, share below the industry's threshold and gate result
     (``passes``, ``reason``); only files that pass should be delivered.
     """
@@ -121,7 +123,8 @@ def score_uploaded_file(spark: SparkSession, base_dir: str, as_of_year: int = AS
     # enrichment and rules in every branch.
     x = x.withColumn("rule_score", F.round(score, 0).cast("int")).checkpoint()
     good = Q.score_acceptance_check(x.select("file_id", F.col("rule_score").alias("score"))).select("file_id", "good")
-    model = PipelineModel.load(model_path) if model_path else M.train_response_model(t.leads)[0]
+    store = store or scratch_path(spark, f"response-model-{zlib.crc32(base_dir.encode()):08x}")
+    model = MS.stored_models(spark, store, lambda: {"all": M.train_response_model(t.leads)[0]})["all"]
     x = M.with_probability(model, x.join(good, "file_id", "left"))
     contact = F.when(F.col("good"), F.col("rule_score") > 100).otherwise(F.coalesce("p", F.lit(0.0)) >= Q.CONTACT_THRESHOLD)
     x = x.withColumn("predicted", F.when(contact, "CONTACT").otherwise("DO_NOT_CONTACT"))

@@ -45,3 +45,9 @@ def test_auc_matches_pairwise_count(spark):
     pos, neg = p[y == 1], p[y == 0]
     want = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
     assert abs(got.auc - want) < 1e-12
+
+
+def test_addresses_without_state_and_zip_have_no_trailing_comma(spark):
+    parts = [("1 Elm St", "Kelton", None, None), ("1 Elm St", "", "NJ", "07901"), (None, None, None, None)]
+    df = spark.createDataFrame(parts, "s string, c string, st string, z string")
+    assert [r[0] for r in df.select(A.full_address("s", "c", "st", "z")).collect()] == ["1 Elm St, Kelton", "1 Elm St, NJ 07901", ""]
