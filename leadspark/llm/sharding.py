@@ -104,7 +104,7 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
         F.xxhash64(text, F.lit(1)).alias("h2")))
     total, count = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count(F.lit(1))).first()
     bundles = shards * FINE
-    limit, even = total // bundles, total // shards
+    limit, even = total // bundles, max(1, total // shards)
     # At most one group in each ``limit`` bytes is above it.
     large = (rows.groupBy("h1", "h2").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > limit)
              .select("h1", "h2", F.when(F.col("bytes") > even, F.ceil(F.col("bytes") * 8 / even)).otherwise(1)
