@@ -89,7 +89,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
     task, and the best of all blocks are merged. Equal distances rank by id.
     Vectors that are null, zero, hold a null or non-finite component or are not
     of the commonest length take no part, nor do null ids. A repeated id is one
-    candidate for each of its rows, but never its own neighbour.
+    candidate for each of its rows, but never its own neighbour; it asks once,
+    with the smallest of its vectors.
     """
     sound = F.forall(F.col("vector"), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"),
@@ -102,7 +103,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
     blocks, parts = -(-count // BLOCK_VECTORS) or 1, -(-asking // BLOCK_QUERIES) or 1
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     data = rows.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), every(parts).alias("part"))
-    queries = rows.where("asks").select(
+    queries = rows.where("asks").groupBy("vec_id").agg(F.min("vector").alias("vector")).select(
         "vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part"), every(blocks).alias("block"))
 
     def search(data, queries):
