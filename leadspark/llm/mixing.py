@@ -64,15 +64,18 @@ def permuted(index: np.ndarray, size: np.ndarray, seed: np.ndarray) -> np.ndarra
 
 
 def draw_counts(shares: list[Share], shards: int, seed: int) -> list[tuple]:
-    """Blocks of each source in each output shard, drawn without replacement
-    (multivariate hypergeometric) from what the sources still have to give, so
-    all draws together meet every target exactly."""
+    """Blocks of each source in each output shard: multinomial draws, in proportion
+    to what the sources still have to give. What a draw takes beyond that is drawn
+    again from the others, so all draws together meet every target exactly."""
     left = np.array([s.slots for s in shares], np.int64)
     random = np.random.default_rng(seed)
     out, given = [], np.zeros(len(shares), np.int64)
     for shard in range(shards):
         wanted = int(left.sum()) // (shards - shard)
-        count = random.multivariate_hypergeometric(left, wanted, method="marginals") if wanted else 0 * left
+        count = 0 * left
+        while missing := wanted - int(count.sum()):
+            rest = left - count
+            count = np.minimum(count + random.multinomial(missing, rest / rest.sum()), left)
         out += [(shard, i, int(given[i]), int(n)) for i, n in enumerate(count) if n]
         given, left = given + count, left - count
     return out
