@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from leadspark.llm import (exact_dedup, language_id, mixing, near_duplicates, nearest_vectors, secrets, sharding,
                            substring_dedup)
@@ -291,3 +292,29 @@ def test_values_of_telling_names_are_candidates(spark):
     assert all(texts[r.doc_id][r.start:].startswith(r.value) for r in rows)
     found = {t: sorted(r.value for r in rows if r.doc_id == i) for i, t in enumerate(texts)}
     assert found == {t: sorted(v) for t, v in wanted.items()}
+
+
+def test_shards_of_fewer_bytes_than_shards(spark):
+    rows = sharding.shard_documents(spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r["size"]) for r in rows) == [(1, 2), (2, 1)] and all(0 <= r.shard < 16 for r in rows)
+
+
+def test_repeated_query_vectors_ask_once(spark):
+    rows = [(i % 40, [float(i % 40), 1.0]) for i in range(80)]
+    found = nearest_vectors.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, k=4).collect()
+    assert [(r.rank, r.vec_id, r.score) for r in sorted(found, key=lambda r: r.rank)] == [(1, 1, 1.0), (2, 1, 1.0), (3, 2, 2.0), (4, 2, 2.0)]
+
+
+@pytest.mark.parametrize("slots", [[0, 5, 1, 30], [3_000_000_000, 7, 1_000_000_001], [0]])
+def test_draws_meet_all_targets(slots):
+    shares = [mixing.Share(str(i), 1, 1.0, 1, n) for i, n in enumerate(slots)]
+    drawn = mixing.draw_counts(shares, 8, 1)
+    given = Counter()
+    for shard, source, before, count in drawn:
+        assert before == given[source]
+        given[source] += count
+    assert [given[i] for i in range(len(slots))] == slots
+    per_shard = Counter()
+    for shard, _, _, count in drawn:
+        per_shard[shard] += count
+    assert max(per_shard.values(), default=0) - min([per_shard[s] for s in range(8)]) <= 1
