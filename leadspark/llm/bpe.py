@@ -410,6 +410,12 @@ class BpeTransducer:
 _LOADED: dict[int, BpeTransducer] = {}
 
 
+def forget_transducers() -> None:
+    """Free the tokenizer tables that a reused worker keeps from earlier tasks."""
+    _LOADED.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def transducer(spec_text: str) -> BpeTransducer:
     """The worker's own compiled transducer of this tokenizer file."""
     pa.default_memory_pool().release_unused()  # a reused worker may hold what earlier stages freed

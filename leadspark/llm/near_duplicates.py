@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadspark.llm.bpe import forget_transducers
 from leadspark.llm.common import checkpointed, documents, stored, text_steps
 from leadspark.llm.words import FACTOR, mixed, window_hashes, word_hashes
 
@@ -33,6 +34,8 @@ SMALL = 100
 #: Splits of a bucket at most. What is large after them is compared in blocks.
 DEPTH = 3
 BLOCK = 500
+#: Groups of buckets per shuffle partition. A worker holds one group's sets at a time.
+GROUPS_PER_TASK = 32
 
 
 def runs_needed(threshold: float = THRESHOLD, recall: float = RECALL) -> int:
@@ -199,7 +202,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     paths = paths.select("rep", F.transform(F.sequence(F.lit(0), F.lit(runs - 1)),
                                             lambda r: F.coalesce(F.col("by_run")[r], F.lit(0).cast("long"))).alias("paths"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = (_blocks(members).withColumn("task", F.pmod("task", F.lit(4 * tasks)))
+    placed = (_blocks(members).withColumn("task", F.pmod("task", F.lit(GROUPS_PER_TASK * tasks)))
               .select("task", "run", "path", "block", "low", "high", "rep", "chosen").join(paths, "rep"))
 
     def columns(table):
@@ -209,6 +212,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return chosen, paths, table["run"].to_numpy(), table["block"].to_numpy(), table["low"].to_numpy(), table["high"].to_numpy()
 
     def choose(table):
+        forget_transducers()
         chosen, paths, run, block, low, high = columns(table)
         wanted = np.zeros(table.num_rows, bool)
         for rows in _buckets(table):
@@ -222,6 +226,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     wanted = checkpointed(placed.groupBy("task").applyInArrow(choose, kinds))
 
     def collect_sets(batches):
+        forget_transducers()
         for batch in text_steps(batches):
             hashes, counts = shingle_sets(batch.column("text"))
             parts = np.split(hashes, np.cumsum(counts)[:-1])
@@ -233,6 +238,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sizes = sets.select("rep", "copies")
 
     def verify(table):
+        forget_transducers()
         chosen, paths, run, block, low, high = columns(table)
         rep, copies = table["rep"].to_numpy(), table["copies"].to_numpy()
         hashes = table["hashes"]
