@@ -30,8 +30,8 @@ def usage_meter_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def incremental_upload_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     root = _run_dir(spark, "upload-ingest")
-    paths = {k: os.path.join(root, k) for k in ("bronze", "cells", "quarantine", "checkpoint")}
-    q = S.start_upload_ingest(spark, os.path.join(base_dir, "upload_lines.parquet"), paths["bronze"],
-                              paths["cells"], paths["quarantine"], paths["checkpoint"])
+    out = os.path.join(root, "lines")
+    q = S.start_upload_ingest(spark, os.path.join(base_dir, "upload_lines.parquet"), out,
+                              os.path.join(root, "checkpoint"))
     q.awaitTermination()
-    return S.read_cells(spark, paths["cells"])
+    return S.read_cells(spark, out)

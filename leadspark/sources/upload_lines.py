@@ -50,33 +50,54 @@ def header_positions(lines: DataFrame) -> DataFrame:
                     (F.col("position") == F.col("_first")).alias("kept")))
 
 
+def with_header(rows: DataFrame, header) -> DataFrame:
+    """Adds the raw fields (``hdr``) of a header line, their normalised ``names``
+    and whether each is the first of its name (``kept``)."""
+    return rows.withColumn("hdr", csv_fields(header)) \
+        .withColumn("names", F.transform("hdr", lambda f: normalise_header(f))) \
+        .withColumn("kept", F.transform("names", lambda n, i: F.array_position("names", n) == i + 1))
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """One row per file: raw header fields, normalised names and kept flags."""
-    h = lines.filter(F.col("line_no") == 0).select("file_id", csv_fields("line").alias("hdr"))
-    names = F.transform("hdr", lambda f: normalise_header(f))
-    kept = F.transform(names, lambda n, i: F.array_position(names, n) == i + 1)
-    return h.select("file_id", "hdr", names.alias("names"), kept.alias("kept"))
+    return with_header(lines.filter(F.col("line_no") == 0), "line").select("file_id", "hdr", "names", "kept")
+
+
+def rejection(first_no) -> Column:
+    """Why a line with ``fields`` is rejected under the header ``hdr`` (null = kept).
+
+    Reasons, first match wins: no_header, field_count, empty, header_repeat,
+    duplicate (same text at ``first_no``, a smaller line_no of the file).
+    """
+    empty = F.forall("fields", lambda f: strip(f) == "")
+    header_repeat = F.forall(F.arrays_zip("fields", "hdr"), lambda z: z["fields"] == z["hdr"])
+    return (F.when(F.col("hdr").isNull(), "no_header")
+            .when(F.size("fields") != F.size("hdr"), "field_count")
+            .when(empty, "empty")
+            .when(header_repeat, "header_repeat")
+            .when(F.col(first_no) < F.col("line_no"), "duplicate"))
+
+
+def line_cells() -> Column:
+    """array<struct<column_name, value>> of a line's counted columns, values
+    trimmed, '' -> null."""
+    counted = F.filter(F.arrays_zip(F.col("names").alias("n"), F.col("fields").alias("v"), F.col("kept").alias("k")),
+                       lambda z: z["k"])
+    return F.transform(counted, lambda z: F.struct(
+        z["n"].alias("column_name"), F.when(strip(z["v"]) != "", strip(z["v"])).alias("value")))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its fields and rejection reason (null = kept).
 
-    Reasons, first match wins: no_header, field_count, empty, header_repeat,
-    duplicate (same text at a smaller line_no of the file). The duplicate
-    test is a grouped min over (file_id, line), joined back.
+    The smallest line_no of a text is a grouped min over (file_id, line),
+    joined back.
     """
     data = lines.filter(F.col("line_no") > 0)
     first_seen = lines.groupBy("file_id", "line").agg(F.min("line_no").alias("_first_no"))
     d = data.join(first_seen, ["file_id", "line"], "left")
     d = d.join(headers(lines), "file_id", "left").withColumn("fields", csv_fields("line"))
-    empty = F.forall("fields", lambda f: strip(f) == "")
-    header_repeat = F.forall(F.arrays_zip("fields", "hdr"), lambda z: z["fields"] == z["hdr"])
-    reason = (F.when(F.col("hdr").isNull(), "no_header")
-              .when(F.size("fields") != F.size("hdr"), "field_count")
-              .when(empty, "empty")
-              .when(header_repeat, "header_repeat")
-              .when(F.col("_first_no") < F.col("line_no"), "duplicate"))
-    return d.withColumn("reason", reason)
+    return d.withColumn("reason", rejection("_first_no"))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
@@ -88,12 +109,7 @@ def parse_cells(lines: DataFrame) -> DataFrame:
     """One row per kept data line and counted header column:
     (file_id, line_no, column_name, value) with values trimmed, '' -> null."""
     kept = classify_lines(lines).filter(F.col("reason").isNull())
-    cells = F.filter(F.arrays_zip(F.col("names").alias("n"), F.col("fields").alias("v"), F.col("kept").alias("k")),
-                     lambda z: z["k"])
-    x = kept.select("file_id", "line_no", F.explode(cells).alias("z"))
-    v = strip("z.v")
-    return x.select("file_id", "line_no", F.col("z.n").alias("column_name"),
-                    F.when(v != "", v).alias("value"))
+    return kept.select("file_id", "line_no", F.inline(line_cells()))
 
 
 def column_valid_data(lines: DataFrame) -> DataFrame:

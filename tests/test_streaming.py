@@ -14,26 +14,49 @@ from leadspark.streaming import jobs as S
 from tests.conftest import rows_of
 
 
+LINE = "file_id string, line_no long, line string"
+
+
 def test_ingest_restarts_without_duplicates_or_gaps(spark):
     root = tempfile.mkdtemp(prefix="ingest-")
-    src = os.path.join(root, "source")
+    src, out, checkpoint = (os.path.join(root, k) for k in ("source", "lines", "checkpoint"))
     # Made-up upload lines; the header of f2 and the original of a repeated
-    # f1 line arrive after the lines that depend on them.
+    # f1 line arrive after the lines that depend on them, f3 never gets one.
     batches = [
-        [("f1", 0, "name,zip"), ("f1", 3, "Ann,07901"), ("f2", 1, "Bo,1234")],
-        [("f1", 2, "Ann,07901"), ("f2", 0, "name,zip"), ("f1", 4, "bad,line,x")],
-        [("f1", 5, ","), ("f2", 2, "Cy,99")],
+        [("f1", 0, "name,zip"), ("f1", 3, "Ann,07901"), ("f2", 1, "Bo,1234"), ("f2", 7, "Bo,1234"), ("f3", 1, "x")],
+        [("f1", 2, "Ann,07901"), ("f2", 0, "name,zip"), ("f1", 4, "bad,line,x"), ("f1", 9, "Ann,07901")],
+        [("f1", 5, ","), ("f2", 2, "Cy,99"), ("f1", 1, "Ann,07901"), ("f1", 6, "name,zip"), ("f1", 8, None)],
+        [("f1", 1, "Ann,07901"), ("f1", 9, "Ann,07901")],  # sent again
     ]
-    paths = {k: os.path.join(root, k) for k in ("bronze", "cells", "quarantine", "checkpoint")}
     for i, b in enumerate(batches):
-        spark.createDataFrame(b, "file_id string, line_no long, line string") \
-            .write.mode("overwrite").parquet(os.path.join(src, f"part{i}"))
-        q = S.start_upload_ingest(spark, os.path.join(src, "*"), paths["bronze"], paths["cells"],
-                                  paths["quarantine"], paths["checkpoint"])
+        spark.createDataFrame(b, LINE).write.mode("overwrite").parquet(os.path.join(src, f"part{i}"))
+        S.start_upload_ingest(spark, os.path.join(src, "*"), out, checkpoint).awaitTermination()
+        everything = spark.createDataFrame([r for b in batches[:i + 1] for r in b], LINE).distinct()
+        assert rows_of(S.read_cells(spark, out)) == rows_of(U.parse_cells(everything))
+        assert rows_of(S.read_quarantine(spark, out)) == rows_of(U.quarantine(everything))
+
+
+def test_growing_file_costs_only_its_new_lines(spark):
+    root = tempfile.mkdtemp(prefix="grow-")
+    src, out, checkpoint = (os.path.join(root, k) for k in ("source", "lines", "checkpoint"))
+    sizes = []
+    for i in range(3):
+        # Made-up lines: 200 new ones of the same file each time.
+        new = [("f", n, f"name {n},{n}" if n else "name,zip") for n in range(i * 200, i * 200 + 200)]
+        spark.createDataFrame(new, LINE).coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+        q = S.start_upload_ingest(spark, os.path.join(src, "*"), out, checkpoint)
         q.awaitTermination()
-    everything = spark.createDataFrame([r for b in batches for r in b], "file_id string, line_no long, line string")
-    assert rows_of(S.read_cells(spark, paths["cells"])) == rows_of(U.parse_cells(everything))
-    assert rows_of(S.read_quarantine(spark, paths["quarantine"])) == rows_of(U.quarantine(everything))
+        sizes.append(sum(p.numInputRows for p in q.recentProgress))
+        assert S.read_cells(spark, out).count() == 2 * (i * 200 + 199)
+    assert sizes == [200, 200, 200]
+
+
+def test_ingest_of_an_empty_table(spark):
+    root = tempfile.mkdtemp(prefix="empty-")
+    src, out = os.path.join(root, "source"), os.path.join(root, "lines")
+    spark.createDataFrame([], LINE).write.parquet(src)
+    S.start_upload_ingest(spark, src, out, os.path.join(root, "checkpoint")).awaitTermination()
+    assert S.read_cells(spark, out).count() == 0 and S.read_quarantine(spark, out).count() == 0
 
 
 def test_usage_meter_counts_late_rows_once(spark):
