@@ -88,22 +88,29 @@ def nearest_zip(leads: DataFrame, zips: DataFrame, radius_miles: float = 30.0) -
     return j.select(*KEY, F.col("b.zip").alias("zip"), F.col("b.miles").alias("miles"))
 
 
+def letter_groups(c) -> Column:
+    """All distinct runs of up to three characters in a text, the empty one included."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(c), F.lit(1)))
+    run = lambda n: F.transform(starts, lambda i: F.substr(F.col(c), i, F.lit(n)))
+    return F.array_distinct(F.concat(*[run(n) for n in range(4)]))
+
+
 def zip_from_county(leads: DataFrame, zips: DataFrame) -> DataFrame:
     """Smallest ZIP whose county and state contain the lead's county and
     state (case-insensitive, trimmed) for leads without a usable ZIP.
 
-    The containment test runs between distinct (county, state) probes and
-    distinct ZIP-table counties, both bounded by geography rather than by
-    the number of leads; the result is joined back by equality.
+    Counties are indexed by their letter groups. A text that contains the
+    lead's county also contains its first three letters, so an equality join
+    on these finds all candidates.
     """
     need = leads.filter(X.zip5("property_zip_code").isNull() & F.col("property_county").isNotNull()
                         & F.col("property_state_name_short_code").isNotNull()) \
         .select(*KEY, norm_key("property_county").alias("_c"), norm_key("property_state_name_short_code").alias("_s"))
-    probes = need.select("_c", "_s").distinct()
-    counties = bounded_broadcast(zips.filter(F.col("county_name").isNotNull())
-                                 .groupBy(norm_key("county_name").alias("_zc"), norm_key("state_id").alias("_zs"))
-                                 .agg(F.min("zip").alias("_zip")))
-    hit = probes.join(counties, F.col("_zc").contains(F.col("_c")) & F.col("_zs").contains(F.col("_s")))
+    probes = need.select("_c", "_s").distinct().withColumn("_group", F.substring("_c", 1, 3))
+    counties = zips.filter(F.col("county_name").isNotNull()) \
+        .groupBy(norm_key("county_name").alias("_zc"), norm_key("state_id").alias("_zs")).agg(F.min("zip").alias("_zip")) \
+        .withColumn("_group", F.explode(letter_groups("_zc")))
+    hit = probes.join(counties, "_group").filter(F.col("_zc").contains(F.col("_c")) & F.col("_zs").contains(F.col("_s")))
     best = hit.groupBy("_c", "_s").agg(F.min("_zip").alias("zip"))
     return need.join(best, ["_c", "_s"], "left").select(*KEY, "zip")
 

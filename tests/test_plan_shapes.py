@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from leadspark.operators import enrich as E
 from leadspark.operators.ordering import number_rows
 from leadspark.plans import lead_jobs, ledger_jobs, stream_jobs
 from leadspark.sources.tables import Tables
@@ -45,3 +46,19 @@ def test_positions_spread_a_hot_group_over_tasks(spark):
 def test_streaming_ingest_equals_batch_parse(spark, sf001):
     assert rows_of(stream_jobs.incremental_upload_ingest(spark, sf001)) == \
         rows_of(lead_jobs.parse_upload_lines(spark, sf001))
+
+
+def test_county_containment_uses_an_equality_join(spark):
+    counties = [("Orange", "CA", "90001"), ("Orange", "FL", "32801"), ("St. John's", "FL", "32003"), ("", "TX", "70001"),
+                ("Fort Orange", "CA", "90000"), (None, "CA", "10000"), ("Ora", "CA", "95000")]
+    probes = [" orange", "ORA", "an", "n", "", "john's", "orange county", "o", None, "St. ", "orange"]
+    zips = spark.createDataFrame(counties, "county_name string, state_id string, zip string")
+    asked = [("f", i, None, c, s) for i, (c, s) in enumerate((c, s) for c in probes for s in ("CA", "fl", "", None))]
+    leads = spark.createDataFrame(asked, "file_id string, line_no long, property_zip_code string, "
+                                         "property_county string, property_state_name_short_code string")
+    found = E.zip_from_county(leads, zips)
+    assert "NestedLoop" not in plan(found) and "Cartesian" not in plan(found)
+    want = {i: min((z for n, t, z in counties if n is not None and c.strip(" ").lower() in n.strip(" ").lower()
+                    and s.lower() in t.lower()), default=None)
+            for _, i, _, c, s in asked if c is not None and s is not None}
+    assert {r.line_no: r.zip for r in found.collect()} == want
