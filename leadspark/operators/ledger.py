@@ -621,3 +621,13 @@ def monthly_billing_run(accounts: DataFrame, uploads: DataFrame, payments: DataF
 def write_billing_run(run: DataFrame, path: str, year: int, month: int) -> None:
     """Write the run's account updates to ``path/period=YYYY-MM`` (idempotent)."""
     run.write.mode("overwrite").parquet(f"{path}/period={year:04d}-{month:02d}")
+
+
+def account_promotions(accounts: DataFrame, promos: DataFrame, as_of="2025-06-15") -> DataFrame:
+    """Promotions that run on a day, for every account whose plan they name."""
+    day = as_date(as_of)
+    running = promos.filter((F.col("start_date") <= day) & (F.col("end_date") >= day)).select(
+        "coupon_code", "offer_name", "discount_percent",
+        F.explode(F.array_distinct("applicable_pricing_plans")).alias("plan"))
+    return accounts.select("email", F.col("pricing_plan.plan").alias("plan")).join(bounded_broadcast(running), "plan") \
+        .select("email", "coupon_code", "offer_name", "discount_percent")

@@ -81,13 +81,15 @@ NAME_SUFFIX_SQL = "SELECT file_id, line_no, CASE " + " ".join(
     f"replace(upper(regexp_extract(owner_full_name, '(?i){p}', 0)), '.', '')" for p, _ in SUFFIXES) + \
     " END AS suffix FROM leads"
 
-PERSON_APPEND_SQL = f"""
-WITH p AS (SELECT full_name, street,
+LATEST_PERSON = """(SELECT full_name, street,
              arg_min(struct_pack(gender := gender, date_of_birth := date_of_birth, date_of_death := date_of_death,
                                  education := education, household_income := household_income, results := results),
                      (-epoch_us(uploaded_at), gender IS NULL, gender, results IS NULL, results, date_of_birth IS NULL, date_of_birth,
                       date_of_death IS NULL, date_of_death, education IS NULL, education, household_income IS NULL, household_income)) AS b
-           FROM person_cache GROUP BY full_name, street)
+           FROM person_cache GROUP BY full_name, street)"""
+
+PERSON_APPEND_SQL = f"""
+WITH p AS {LATEST_PERSON}
 SELECT l.file_id, l.line_no, p.b IS NOT NULL AS person_matched, p.b.gender AS gender,
        p.b.date_of_birth AS date_of_birth, p.b.date_of_death AS date_of_death, p.b.education AS education,
        p.b.household_income AS household_income, p.b.results AS results

@@ -10,7 +10,7 @@ from __future__ import annotations
 import importlib
 
 SQL_MODULES = ["leadspark.operators.ledger_sql", "leadspark.operators.leads_sql", "leadspark.operators.more_sql",
-               "leadspark.operators.imports_sql"]
+               "leadspark.operators.imports_sql", "leadspark.operators.services_sql"]
 
 
 def all_sql() -> dict[str, str]:
