@@ -18,7 +18,7 @@ from leadspark.operators import similarity as SIM
 from leadspark.operators import stats as ST
 from leadspark.operators.ordering import number_rows
 from leadspark.session import checkpoint_root, scratch_path
-from leadspark.sources.tables import Tables
+from leadspark.sources.tables import Tables, new_folder
 
 KEY = ["file_id", "line_no"]
 
@@ -41,9 +41,14 @@ def deduct_credits(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.deduct_credits(t.upload_files, t.accounts, t.price_tiers)
 
 
-def monthly_billing_run(spark: SparkSession, base_dir: str, year: int = 2025, month: int = 6) -> DataFrame:
+def monthly_billing_run(spark: SparkSession, base_dir: str, year: int = 2025, month: int = 6,
+                        out_dir: str | None = None) -> DataFrame:
+    """The month's account updates, stored in a new folder (below ``out_dir`` if given)."""
     t = Tables(spark, base_dir)
-    return L.monthly_billing_run(t.accounts, t.upload_files, t.payments, t.price_tiers, year, month)
+    run = L.monthly_billing_run(t.accounts, t.upload_files, t.payments, t.price_tiers, year, month)
+    path = new_folder(spark, "billing_run", out_dir)
+    L.write_billing_run(run, path, year, month)
+    return spark.read.parquet(path).select(*run.columns)
 
 
 def industry_leads(spark: SparkSession, base_dir: str) -> DataFrame:
