@@ -310,9 +310,9 @@ def cycle_credits(accounts: DataFrame, uploads: DataFrame, as_of="2025-06-15") -
     end = F.date_add(d, 1).cast("timestamp")
     # No cycle is longer than 31 days.
     recent = uploads.filter((F.col("completion_date") >= F.date_sub(d, 31).cast("timestamp")) & (F.col("completion_date") < end))
-    ups = delivered_uploads(recent).select("email", "completion_date", "rows")
-    j = a.join(ups, (a["email"] == ups["email"]) & (ups["completion_date"] >= a["cycle_start"].cast("timestamp"))
-               & (ups["completion_date"] < end), "left")
+    # At most 32 days per account meet its cycle, however many files it has.
+    ups = delivered_uploads(recent).groupBy("email", F.to_date("completion_date").alias("day")).agg(F.sum("rows").alias("rows"))
+    j = a.join(ups, (a["email"] == ups["email"]) & (ups["day"] >= a["cycle_start"]), "left")
     return (j.groupBy(a["email"], a["cycle_start"])
             .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("used"))
             .select(F.col("email"), "cycle_start", "used"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspark.operators import geo as G
+from leadspark.operators import isolation as IS
 from leadspark.operators import similarity as SIM
 from leadspark.sources.tables import Tables
 
@@ -73,3 +74,8 @@ def lookalike_score_map(spark: SparkSession, base_dir: str) -> DataFrame:
 def outlier_flag(spark: SparkSession, base_dir: str, file_id: str | None = None) -> DataFrame:
     """Leads of every file (or of ``file_id`` only) that are unlike its responders."""
     return SIM.centroid_outliers(*SIM.file_vectors(Tables(spark, base_dir).leads, file_id))
+
+
+def isolation_outliers(spark: SparkSession, base_dir: str, file_id: str | None = None) -> DataFrame:
+    """Leads of every file (or of ``file_id`` only) whose mix of values is rare among its responders."""
+    return IS.isolation_outliers(*SIM.file_vectors(Tables(spark, base_dir).leads, file_id))
