@@ -26,7 +26,7 @@ def _tree_functions():
         """Cuts that set one of n random rows apart, on average."""
         return 0.0 if n < 2 else 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n if n > 2 else 1.0
 
-    def grow(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def grow(key, rows):
         points = np.stack(rows.sort_values("order").vec)
         rng = np.random.default_rng([int(key[1]), len(points)])
         deepest = int(np.ceil(np.log2(max(len(points), 2))))
@@ -50,7 +50,7 @@ def _tree_functions():
         return pd.DataFrame([(*key, dim, cut, child, cuts, usual_cuts(len(points)))],
                             columns=["file_id", "tree", "dim", "cut", "child", "cuts", "usual"])
 
-    def score(key, rows: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
+    def score(key, rows, trees):
         out = rows[["file_id", "line_no"]].assign(rarity=None)
         if len(rows) and len(trees):
             points, every = np.stack(rows.vec), np.arange(len(rows))
