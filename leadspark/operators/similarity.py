@@ -3,11 +3,10 @@
 For every test row the minimum, maximum and mean of cosine similarity,
 euclidean and manhattan distance to all training rows are needed. The
 training vectors are cut into chunks of at most ``CHUNK_ROWS`` vectors
-(one array per chunk); each distinct test vector meets each chunk through
-an equi-join on the chunk number, the chunk is folded with a JVM
-higher-order ``aggregate``, and partial results are combined per test
-vector. No pair is ever materialised as a row, and no side has to fit on
-one machine beyond one chunk.
+and the distinct test vectors into blocks; every block meets every chunk
+in one cogroup, and partial results are combined per test vector. No pair
+is ever materialised as a row, and no side has to fit on one machine
+beyond one chunk. The work grows with test rows times training rows.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from leadspark.operators.common import bounded_broadcast
 from leadspark.operators.stats import exact_quantiles
 
 KEY = ["file_id", "line_no"]
-CHUNK_ROWS = 4096
+CHUNK_ROWS = 16_384
 MEASURES = ["cos", "euc", "man"]
 
 
@@ -39,9 +38,18 @@ def file_vectors(leads: DataFrame, file_id: str | None = None) -> tuple[DataFram
 
 def _block_stats_fn(dims: int, by: list[str]):
     """cogroup function: one test block x one train chunk -> per test
-    vector min / max / sum / count of each measure (numpy, in sub-blocks
-    so memory stays bounded). Built here so it is shipped by value."""
-    sub = 512
+    vector min / max / sum / count of each measure. Pairs are compared in
+    tiles that fit a processor's cache, so memory stays small and each
+    number is fetched once. Built here so it is shipped by value."""
+    tile_pairs = 1 << 16
+
+    def usual(m):
+        """Row-wise min, max, sum and count without NaN."""
+        import numpy as np
+        ok = ~np.isnan(m)
+        n = ok.sum(axis=1)
+        low, high = np.where(ok, m, np.inf).min(axis=1), np.where(ok, m, -np.inf).max(axis=1)
+        return np.where(n > 0, low, np.nan), np.where(n > 0, high, np.nan), np.where(ok, m, 0.0).sum(axis=1), n
 
     def fn(key, left, right):
         import numpy as np
@@ -52,33 +60,44 @@ def _block_stats_fn(dims: int, by: list[str]):
             return pd.DataFrame({c: [] for c in cols})
         tv = np.stack(left["vec"].to_numpy()).astype("float64").reshape(len(left), dims)
         rv = np.stack(right["vec"].to_numpy()).astype("float64").reshape(len(right), dims)
-        nr = np.sqrt((rv * rv).sum(axis=1))
-        out = {c: [] for c in stats}
-        for i in range(0, len(tv), sub):
-            t = tv[i:i + sub]
-            nt = np.sqrt((t * t).sum(axis=1))
-            diff = t[:, None, :] - rv[None, :, :]
-            euc = np.sqrt((diff * diff).sum(axis=2))
-            man = np.abs(diff).sum(axis=2)
-            den = nt[:, None] * nr[None, :]
-            with np.errstate(invalid="ignore", divide="ignore"):
-                cos = np.where(den > 0, (t @ rv.T) / np.where(den > 0, den, 1.0), np.nan)
+        with np.errstate(over="ignore", invalid="ignore"):
+            nt, nr = (np.sqrt((v * v).sum(axis=1)) for v in (tv, rv))
+        # A zero vector has no direction, so it has no cosine.
+        finite, directed = bool(np.isfinite(nt).all() and np.isfinite(nr).all()), bool((nt > 0).all() and (nr > 0).all())
+        out = {c: np.empty(len(tv), "int64" if c.endswith("_n") else "float64") for c in stats}
+        columns, n = np.ascontiguousarray(rv.T), len(rv)
+        step = max(1, tile_pairs // n)
+        tile = np.empty((5, min(step, len(tv)), n))
+        for i in range(0, len(tv), step):
+            t, at = tv[i:i + step], slice(i, i + step)
+            diff, man, euc, cos, den = tile[:, :len(t)]
+            man.fill(0)
+            euc.fill(0)
+            with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
+                for d in range(dims):
+                    np.subtract(t[:, d, None], columns[d], out=diff)
+                    np.abs(diff, out=diff)
+                    man += diff
+                    diff *= diff
+                    euc += diff
+                np.sqrt(euc, out=euc)
+                np.matmul(t, columns, out=cos)
+                cos /= np.multiply(nt[at, None], nr, out=den)
+            if not directed:
+                cos[den == 0] = np.nan
             for name, m in (("cos", cos), ("euc", euc), ("man", man)):
-                ok = ~np.isnan(m)
-                cnt = ok.sum(axis=1)
-                out[f"{name}_min"].append(np.where(cnt > 0, np.nanmin(np.where(ok, m, np.inf), axis=1), np.nan))
-                out[f"{name}_max"].append(np.where(cnt > 0, np.nanmax(np.where(ok, m, -np.inf), axis=1), np.nan))
-                out[f"{name}_sum"].append(np.where(ok, m, 0.0).sum(axis=1))
-                out[f"{name}_n"].append(cnt.astype("int64"))
-        res = {k: np.concatenate(v) for k, v in out.items()}
-        res["vec"] = list(left["vec"].to_numpy())
-        res |= {c: left[c].to_numpy() for c in by}
-        return pd.DataFrame({c: res[c] for c in cols})
+                plain = finite and (directed or name != "cos")
+                found = (m.min(axis=1), m.max(axis=1), m.sum(axis=1), n) if plain else usual(m)
+                for k, v in zip(("min", "max", "sum", "n"), found):
+                    out[f"{name}_{k}"][at] = v
+        out["vec"] = left["vec"].to_numpy()
+        out |= {c: left[c].to_numpy() for c in by}
+        return pd.DataFrame({c: out[c] for c in cols})
 
     return fn
 
 
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 16_384
 
 
 def similarity_stats(test: DataFrame, train: DataFrame, chunk_rows: int = CHUNK_ROWS,
