@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tracemalloc
 
 import numpy as np
@@ -9,6 +10,7 @@ import pandas as pd
 
 from leadspark.operators import models as M
 from leadspark.operators import similarity as SIM
+from leadspark.plans import extra_jobs
 
 
 def test_compared_block_needs_little_memory():
@@ -29,3 +31,16 @@ def test_compared_block_needs_little_memory():
         rows = ~np.isnan(m).all(1)
         assert np.allclose(got[f"{name}_min"][rows], np.nanmin(m[rows], 1)) and np.allclose(got[f"{name}_max"][rows], np.nanmax(m[rows], 1))
         assert got[f"{name}_min"][~rows].isna().all()
+
+
+def test_target_zips_come_from_few_candidates(spark, data_root, monkeypatch):
+    base = os.path.join(data_root, "sf0.01")
+    found = []
+    choose = extra_jobs.hopeful_zips
+    monkeypatch.setattr(extra_jobs, "hopeful_zips", lambda plain, top: found.append((plain, choose(plain, top))) or found[-1][1])
+    quick = extra_jobs.build_lead_generation_model(spark, base).toPandas().set_index("file_id").target_zips
+    plain, hopeful = found[0]
+    assert hopeful.count() < plain.count() / 2
+    monkeypatch.setattr(extra_jobs, "hopeful_zips", lambda plain, top: None)
+    every = extra_jobs.build_lead_generation_model(spark, base).toPandas().set_index("file_id").target_zips
+    assert {f: list(z) for f, z in quick.items()} == {f: list(z) for f, z in every.items()}
