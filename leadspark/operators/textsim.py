@@ -10,23 +10,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadspark.operators.common import bounded_broadcast
+from leadspark.session import checkpoint_root
+
 KEY = ["file_id", "line_no"]
 TEXT_COLUMNS = ["owner_full_name", "property_address", "property_city", "property_type"]
 # A term is a run of two or more Unicode word characters.
 TERM_PATTERN = r"(?U)\w{2,}"
+#: Terms that are sent to every executor at most; more are joined by a shuffle.
+MAX_SENT_TERMS = 2_000_000
 
 
 def row_text_tfidf(leads: DataFrame, columns: list[str] = TEXT_COLUMNS) -> DataFrame:
     """(file_id, line_no, term, weight): smoothed tf-idf, L2-normalised
-    per document; idf = ln((1 + N) / (1 + df)) + 1."""
-    docs = leads.select(*KEY, F.concat_ws(" ", *columns).alias("text")) \
-        .groupBy(*KEY, "text").agg(F.count(F.lit(1)).alias("_mult"))
-    n_docs = docs.agg(F.sum("_mult")).scalar()
-    terms = docs.select(*KEY, "text", "_mult",
-                        F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), 0)).alias("term"))
-    tf = terms.groupBy(*KEY, "text", "_mult", "term").agg(F.count(F.lit(1)).alias("tf"))
-    df = tf.groupBy("term").agg(F.sum("_mult").alias("df"))
-    j = tf.join(df, "term")
+    per document; idf = ln((1 + N) / (1 + df)) + 1.
+
+    Texts cross the network once, to meet their copies. Their terms are then
+    counted and weighed where the text lies, as the table of terms, which grows
+    much slower than the leads, is sent to the texts (up to ``MAX_SENT_TERMS``)."""
+    checkpoint_root(leads.sparkSession)
+    texts = leads.select(*KEY, F.concat_ws(" ", *columns).alias("text"))
+    terms = F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), 0)
+    df = texts.select(F.explode(F.array_distinct(terms)).alias("term")).groupBy("term") \
+        .agg(F.count(F.lit(1)).alias("df")).checkpoint()
+    n_docs = texts.agg(F.count(F.lit(1))).scalar()
+    docs = texts.groupBy(*KEY, "text").agg(F.count(F.lit(1)).alias("_mult"))
+    tf = docs.select(*KEY, "text", "_mult", F.explode(terms).alias("term")) \
+        .groupBy(*KEY, "text", "_mult", "term").agg(F.count(F.lit(1)).alias("tf"))
+    j = tf.join(bounded_broadcast(df, MAX_SENT_TERMS), "term")
     w = F.col("tf") * (F.log((1 + n_docs) / (1 + F.col("df"))) + 1)
     j = j.withColumn("_w", w)
     doc = Window.partitionBy(*KEY, "text")

@@ -7,10 +7,28 @@ import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from leadspark.operators import models as M
 from leadspark.operators import similarity as SIM
+from leadspark.operators import textsim as TS
 from leadspark.plans import extra_jobs
+from leadspark.sources.tables import Tables
+
+
+@pytest.fixture
+def large(spark):
+    """Plans as for tables whose size forbids automatic broadcasts."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield lambda df: df._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set(setting, before)
+
+
+def test_texts_are_shuffled_once(sf0001, spark, large):
+    plan = large(TS.row_text_tfidf(Tables(spark, sf0001).leads))
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
 
 
 def test_compared_block_needs_little_memory():
