@@ -31,6 +31,11 @@ def test_texts_are_shuffled_once(sf0001, spark, large):
     assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
 
 
+def test_clustered_leads_stay_in_place(sf0001, spark, large):
+    plan = large(M.file_kmeans(Tables(spark, sf0001).leads, iterations=1))
+    assert "SortMergeJoin" not in plan
+
+
 def test_compared_block_needs_little_memory():
     rng = np.random.default_rng(5)
     test, train = rng.normal(size=(600, 3)), rng.normal(size=(4096, 3))
