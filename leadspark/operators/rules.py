@@ -4,7 +4,7 @@ A rule set is data: flags give points when a condition holds, scales give
 points by the range a number lies in. All rules of a set are evaluated in one
 projection, and each can report its own points. The only statistics they need
 (ages per file, the usual property type of a file) are grouped aggregates
-joined back by file.
+sent back to the rows, one small row per file.
 """
 
 from __future__ import annotations
@@ -135,7 +135,7 @@ def with_usual_kind(df: DataFrame) -> DataFrame:
     """Add ``usual_kind``: the commonest property kind of the row's file."""
     counts = df.filter("kind IS NOT NULL").groupBy("file_id", "kind").count()
     usual = counts.groupBy("file_id").agg(F.max(F.struct("count", "kind"))["kind"].alias("usual_kind"))
-    return df.join(usual, "file_id", "left")
+    return df.join(F.broadcast(usual), "file_id", "left")
 
 
 # --------------------------------------------------------------- rule sets
@@ -221,7 +221,7 @@ def demographic_score(inputs: DataFrame) -> DataFrame:
     half = inputs.groupBy("file_id").agg(F.percentile("age", F.array(F.lit(0.25), F.lit(0.75))).alias("_half"))
     age = F.when(F.col("age").between(F.col("_half")[0], F.col("_half")[1]), 30).when(F.col("age").isNotNull(), 15).otherwise(0)
     score = F.when(F.expr(NO_PROSPECT), 0).otherwise(points(DEMOGRAPHIC_RULES) + age)
-    return inputs.join(half, "file_id", "left").withColumn("demo_score", score.cast("double")).drop("_half")
+    return inputs.join(F.broadcast(half), "file_id", "left").withColumn("demo_score", score.cast("double")).drop("_half")
 
 
 def blended_score(demo: str, finance: str, solar: str) -> Column:

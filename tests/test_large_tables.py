@@ -12,7 +12,7 @@ import pytest
 from leadspark.operators import models as M
 from leadspark.operators import similarity as SIM
 from leadspark.operators import textsim as TS
-from leadspark.plans import extra_jobs
+from leadspark.plans import extra_jobs, scoring_jobs
 from leadspark.sources.tables import Tables
 
 
@@ -36,6 +36,12 @@ def test_clustered_leads_stay_in_place(sf0001, spark, large):
     assert "SortMergeJoin" not in plan
 
 
+def test_scores_skip_unused_lookups(sf0001, spark, large):
+    for job in (scoring_jobs.demographic_rules_score,):
+        plan = large(job(spark, sf0001))
+        assert "is_mailing_address" not in plan and plan.count("SortMergeJoin") <= 2
+
+
 def test_compared_block_needs_little_memory():
     rng = np.random.default_rng(5)
     test, train = rng.normal(size=(600, 3)), rng.normal(size=(4096, 3))
