@@ -37,7 +37,7 @@ def test_clustered_leads_stay_in_place(sf0001, spark, large):
 
 
 def test_scores_skip_unused_lookups(sf0001, spark, large):
-    for job in (scoring_jobs.demographic_rules_score,):
+    for job in (scoring_jobs.demographic_rules_score, scoring_jobs.real_estate_score):
         plan = large(job(spark, sf0001))
         assert "is_mailing_address" not in plan and plan.count("SortMergeJoin") <= 2
 
