@@ -42,6 +42,11 @@ def test_scores_skip_unused_lookups(sf0001, spark, large):
         assert "is_mailing_address" not in plan and plan.count("SortMergeJoin") <= 2
 
 
+def test_roofing_leads_meet_each_lookup_once(sf0001, spark, large):
+    """Three look-ups for the rules and one for the ages of a file."""
+    assert large(scoring_jobs.roofing_qualification_flags(spark, sf0001)).count("SortMergeJoin") <= 4
+
+
 def test_compared_block_needs_little_memory():
     rng = np.random.default_rng(5)
     test, train = rng.normal(size=(600, 3)), rng.normal(size=(4096, 3))
