@@ -33,3 +33,18 @@ def test_few_and_no_points(spark):
     one = nb.nearest(queries, spark.createDataFrame([([1.0],)], "vec array<double>"), 5).collect()
     assert {r.query[0]: [x.distance for x in r.near] for r in one} == {0.0: [1.0], 5.0: [4.0]}
     assert nb.nearest(queries, spark.createDataFrame([], "vec array<double>"), 5).count() == 0
+
+
+def test_a_query_meets_few_points_of_a_cell(monkeypatch):
+    rng = np.random.default_rng(3)
+    points = np.concatenate([rng.normal(size=(30_000, 4)), rng.integers(0, 9, (10_000, 4))])
+    points = np.unique(points, axis=0)
+    queries, compared = points[::400], []
+    measure = nb._distance
+    monkeypatch.setattr(nb, "_distance", lambda x, y: compared.append(np.prod(np.broadcast_shapes(x.shape, y.shape)[:-1])) or measure(x, y))
+    row, point, distance = nb._nearest_points(queries, np.full(len(queries), np.inf), points, 5)
+    assert sum(compared) < len(queries) * len(points) / 10
+    for i, q in enumerate(queries):
+        every = measure(q[None], points)
+        best = np.lexsort((np.arange(len(points)), every))[:5]
+        assert (point[row == i] == best).all() and (distance[row == i] == every[best]).all()
