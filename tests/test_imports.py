@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 import tempfile
 
 import pytest
@@ -103,6 +104,15 @@ def test_stored_table_keeps_keys_and_reads_one(spark):
     assert T.read_by(spark, path, df.schema, "file_id", "b").count() == 0
 
 
+def test_delivered_rows_are_served_without_opening_their_folders(spark):
+    df = spark.createDataFrame([(f"order {i % 40}", i) for i in range(200)], "order_id string, n long")
+    path = T.new_folder(spark, "lists", tempfile.mkdtemp(prefix="lists-"))
+    rows = T.deliver_by(df, "order_id", path)
+    assert "FileScan" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(rows) == rows_of(df) == rows_of(T.read_by(spark, path, df.schema, "order_id"))
+    assert len([f for f in os.listdir(path) if f.startswith("order_id_key=")]) == 40
+
+
 def test_search_pages_and_rejects_unknown_sorts(spark, sf001):
     uploads = T.table(spark, sf001, "upload_files")
     for sort in L.SEARCH_SORTS:
