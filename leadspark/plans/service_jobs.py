@@ -1,6 +1,6 @@
 """Jobs on cached service answers, CRM contacts, owners and promotions. Jobs
 that store a table write it to a new folder (below ``out_dir`` if given) and
-return what they read back."""
+return the stored rows."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from leadspark.operators import drift as D
 from leadspark.operators import ledger as L
 from leadspark.operators import owners as O
 from leadspark.operators import services as S
-from leadspark.sources.tables import Tables, new_folder, write_by, write_table
+from leadspark.sources.tables import Tables, deliver_by, new_folder, write_table
 
 
 def account_promotions(spark: SparkSession, base_dir: str, as_of="2025-06-15") -> DataFrame:
@@ -39,7 +39,7 @@ def crm_contact_enrichment(spark: SparkSession, base_dir: str, out_dir: str | No
     t = Tables(spark, base_dir)
     rows = S.crm_contact_enrichment(t.crm_contacts, t.service_cache)
     uploads = rows.withColumn("upload", F.concat_ws("\n", "email", "platform"))
-    return write_by(uploads, "upload", new_folder(spark, "crm_uploads", out_dir)).drop("upload")
+    return deliver_by(uploads, "upload", new_folder(spark, "crm_uploads", out_dir)).drop("upload")
 
 
 def owner_identity_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -113,6 +113,17 @@ def test_delivered_rows_are_served_without_opening_their_folders(spark):
     assert len([f for f in os.listdir(path) if f.startswith("order_id_key=")]) == 40
 
 
+def test_many_small_folders_are_written_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(T, "TASK_ROWS", 50)
+    df = spark.createDataFrame([(f"order {i}" if i < 60 else "large", i) for i in range(400)], "order_id string, n long")
+    path = T.new_folder(spark, "lists", tempfile.mkdtemp(prefix="lists-"))
+    T.deliver_by(df, "order_id", path)
+    files = [(folder, f) for folder, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
+    assert len({f.split("-")[1] for _, f in files}) > 2
+    assert len(files) > 61 and len({folder for folder, _ in files}) == 61
+    assert rows_of(T.read_by(spark, path, df.schema, "order_id")) == rows_of(df)
+
+
 def test_search_pages_and_rejects_unknown_sorts(spark, sf001):
     uploads = T.table(spark, sf001, "upload_files")
     for sort in L.SEARCH_SORTS:
