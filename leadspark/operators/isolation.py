@@ -19,35 +19,47 @@ TREE_SCHEMA = ("file_id string, tree int, dim array<int>, cut array<double>, chi
 def _tree_functions():
     """The functions that grow a tree and that score rows by a file's trees.
     Built here so they are shipped by value."""
+    from itertools import compress
+
     import numpy as np
     import pandas as pd
 
+    usual = []  # usual_cuts by number of rows
+
     def usual_cuts(n: int) -> float:
         """Cuts that set one of n random rows apart, on average."""
         return 0.0 if n < 2 else 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n if n > 2 else 1.0
 
-    def grow(key, rows):
-        points = np.stack(rows.sort_values("order").vec)
-        rng = np.random.default_rng([int(key[1]), len(points)])
-        deepest = int(np.ceil(np.log2(max(len(points), 2))))
+    def grow(points, tree):
+        """One tree. Its few points are kept as plain lists, one for each
+        dimension, as array operations cost more than they save at this size."""
+        n, rng = len(points), np.random.default_rng([int(tree), len(points)])
+        columns = points.T.tolist()
+        deepest = int(np.ceil(np.log2(max(n, 2))))
         dim, cut, child, cuts = [-1], [0.0], [0], [0.0]
-        open_nodes = [(0, points, 0)]
+        open_nodes = [(0, columns, 0)]
         while open_nodes:
             node, own, depth = open_nodes.pop()
-            low, high = own.min(axis=0), own.max(axis=0)
-            uneven = np.flatnonzero(high > low)
-            if depth == deepest or not len(uneven):
-                cuts[node] = depth + usual_cuts(len(own))
+            ranges = [(d, low, high) for d, c in enumerate(own) if (low := min(c)) < (high := max(c))] if depth < deepest else []
+            if not ranges:
+                cuts[node] = depth + usual[len(own[0])]
                 continue
-            dim[node] = int(rng.choice(uneven))
-            cut[node] = float(rng.uniform(low[dim[node]], high[dim[node]]))
-            child[node] = len(dim)
-            below = own[:, dim[node]] <= cut[node]
-            for side in (below, ~below):
-                open_nodes.append((len(dim), own[side], depth + 1))
+            at, low, high = ranges[rng.integers(0, len(ranges))]
+            border = low + (high - low) * rng.random()
+            dim[node], cut[node], child[node] = at, border, len(dim)
+            below = [x <= border for x in own[at]]
+            above = [not x for x in below]
+            for side in (below, above):
+                open_nodes.append((len(dim), [list(compress(c, side)) for c in own], depth + 1))
                 for column, start in ((dim, -1), (cut, 0.0), (child, 0), (cuts, 0.0)):
                     column.append(start)
-        return pd.DataFrame([(*key, dim, cut, child, cuts, usual_cuts(len(points)))],
+        return dim, cut, child, cuts, usual[n]
+
+    def grow_all(key, rows):
+        rows = rows.sort_values(["tree", "order"])
+        points, (trees, starts) = np.stack(rows.vec), np.unique(rows.tree, return_index=True)
+        usual.extend(usual_cuts(n) for n in range(len(usual), len(points) + 1))
+        return pd.DataFrame([(*key, t, *grow(own, t)) for t, own in zip(trees, np.split(points, starts[1:]))],
                             columns=["file_id", "tree", "dim", "cut", "child", "cuts", "usual"])
 
     def score(key, rows, trees):
@@ -64,17 +76,22 @@ def _tree_functions():
             out["rarity"] = 2.0 ** (-total / max(trees.usual.sum(), 1e-9))
         return out
 
-    return grow, score
+    return grow_all, score
 
 
 def isolation_trees(train: DataFrame, trees: int = TREES, sample: int = SAMPLE) -> DataFrame:
-    """Trees for each file, each grown on about ``sample`` of its rows (with ``vec``)."""
+    """Trees for each file, each grown on about ``sample`` of its rows (with ``vec``).
+
+    A file's trees are grown together, and files are dealt to all cores: growing
+    takes far longer than the size of the rows suggests.
+    """
     sizes = train.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
     drawn = train.join(sizes, "file_id").select(
         "file_id", "vec", F.xxhash64(*KEY, "vec").alias("order"), (F.lit(sample) / F.col("n")).alias("share"),
         F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")) \
         .filter(row_uniform(11, "order", "tree") < F.col("share")).drop("share")
-    return drawn.groupBy("file_id", "tree").applyInPandas(_tree_functions()[0], TREE_SCHEMA)
+    return drawn.repartition(4 * train.sparkSession.sparkContext.defaultParallelism, "file_id") \
+        .groupBy("file_id").applyInPandas(_tree_functions()[0], TREE_SCHEMA)
 
 
 def rarity(rows: DataFrame, trees: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from leadspark.operators import isolation as IS
 from leadspark.operators import similarity as SIM
@@ -27,3 +28,12 @@ def test_outliers_between_two_groups(spark, monkeypatch):
     monkeypatch.setattr(IS, "ROWS_AT_ONCE", 50)  # scoring in parts changes nothing
     again = {(r.file_id, r.line_no): r for r in IS.isolation_outliers(test, train).collect()}
     assert again == got
+
+
+def test_small_files_are_spread_over_tasks(spark):
+    rng = np.random.default_rng(4)
+    train = spark.createDataFrame([(f"f{i % 12}", i, [float(x) for x in rng.normal(0, 1, 3)]) for i in range(600)],
+                                  "file_id string, line_no long, vec array<double>")
+    trees = IS.isolation_trees(train).select("file_id", "tree", F.spark_partition_id().alias("task")).toPandas()
+    assert len(trees) == 12 * IS.TREES and trees.task.nunique() > 1
+    assert (trees.groupby("file_id").task.nunique() == 1).all()
