@@ -107,27 +107,39 @@ def property_kind(c="property_type") -> Column:
     return kind
 
 
-def rule_inputs(enriched: DataFrame, as_of_year: int) -> DataFrame:
-    """Add what the rules read to enriched leads (``enrich.enrich_rows``)."""
-    def yes(c: Column) -> Column:
-        return F.coalesce(c, F.lit(False))
-
+def own_facts(leads: DataFrame) -> DataFrame:
+    """Add what the rules read of the leads alone. Done before look-ups, these
+    then carry short facts along instead of names and addresses."""
     entity = entity_flags("owner_full_name")
-    year = F.lit(as_of_year)
-    return enriched.withColumns({
-        **{name: yes(entity[name]) for name in ("is_business", "is_trust", "is_public_entity")},
+    return leads.withColumns({
+        **{name: _yes(entity[name]) for name in ("is_business", "is_trust", "is_public_entity")},
         "no_name": X.is_blank("owner_full_name"),
-        "lives_there": yes(X.read_flag("owner_occupied")) | yes(F.col("currently_lives")),
-        "lives_elsewhere": yes(X.read_flag("absentee_owner")),
-        "no_mail": yes(X.read_flag("do_not_mail")),
-        "owner_died": yes(X.read_flag("deceased")) | F.col("person_date_of_death").isNotNull(),
+        "owner_lives_there": _yes(X.read_flag("owner_occupied")),
+        "lives_elsewhere": _yes(X.read_flag("absentee_owner")),
+        "no_mail": _yes(X.read_flag("do_not_mail")),
+        "known_dead": _yes(X.read_flag("deceased")),
         "has_phone": ~X.is_blank("phone1") | ~X.is_blank("phone2"),
         "kind": property_kind(),
-        "in_apartment": yes(property_kind() == "shared") | yes(F.lower("property_address").rlike(r"\b(apt|apartment|unit)\b|#")),
-        "years_owned": year - F.year("last_sale_date"),
-        "home_age": year - F.coalesce("property_year_built", "year_built"),
+        "in_apartment": _yes(property_kind() == "shared") | _yes(F.lower("property_address").rlike(r"\b(apt|apartment|unit)\b|#")),
         "price_growth": F.try_divide("market_price", F.nullif("last_sale_price", F.lit(0.0))),
         **{f"{c}_code": answer_code(c) for c in ("ownrent", "householdincome", "lengthofresidence", "presenceofchildren")},
+    })
+
+
+def _yes(c: Column) -> Column:
+    return F.coalesce(c, F.lit(False))
+
+
+def rule_inputs(enriched: DataFrame, as_of_year: int) -> DataFrame:
+    """Add what the rules read to enriched leads (``enrich.enrich_rows``),
+    with or without their ``own_facts``."""
+    rows = enriched if "known_dead" in enriched.columns else own_facts(enriched)
+    year = F.lit(as_of_year)
+    return rows.withColumns({
+        "lives_there": F.col("owner_lives_there") | _yes(F.col("currently_lives")),
+        "owner_died": F.col("known_dead") | F.col("person_date_of_death").isNotNull(),
+        "years_owned": year - F.year("last_sale_date"),
+        "home_age": year - F.coalesce("property_year_built", "year_built"),
     }).withColumn("roof_age", F.pmod(F.greatest("home_age", F.lit(0)), F.lit(ROOF_LIFE_YEARS)))
 
 

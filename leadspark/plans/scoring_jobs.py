@@ -27,7 +27,7 @@ AS_OF_YEAR = 2026
 
 def _inputs(spark: SparkSession, base_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     t = Tables(spark, base_dir)
-    return R.rule_inputs(E.enrich_rows(t.leads, t.zip_ref, t.person_cache, t.property_cache), as_of_year)
+    return R.rule_inputs(E.enrich_rows(R.own_facts(t.leads), t.zip_ref, t.person_cache, t.property_cache), as_of_year)
 
 
 def real_estate_score(spark: SparkSession, base_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:

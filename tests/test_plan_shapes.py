@@ -5,11 +5,13 @@ equal to the batch parse."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from leadspark.operators import enrich as E
 from leadspark.operators.ordering import number_rows
-from leadspark.plans import lead_jobs, ledger_jobs, stream_jobs
+from leadspark.plans import lead_jobs, ledger_jobs, scoring_jobs, stream_jobs
 from leadspark.sources.tables import Tables
 
 from tests.conftest import rows_of
@@ -62,3 +64,17 @@ def test_county_containment_uses_an_equality_join(spark):
                     and s.lower() in t.lower()), default=None)
             for _, i, _, c, s in asked if c is not None and s is not None}
     assert {r.line_no: r.zip for r in found.collect()} == want
+
+
+def test_leads_travel_with_one_short_key_per_cache(spark, sf001):
+    p = scoring_jobs.roofing_qualification_flags(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    matched = re.findall(r"Join LeftOuter, \((_\w+)#\d+ = \1#\d+\)", p)
+    assert {"_person", "_property", "_mail"} <= set(matched)
+
+
+def test_match_keys(spark):
+    rows = spark.createDataFrame([("f", 1, "ab", "c"), ("f", 2, "a", "bc"), ("f", 3, None, "c"), ("f", 4, None, "c"), ("f", 5, "ab", "c")],
+                                 "file_id string, line_no long, x string, y string")
+    rows = rows.select("line_no", E.match_key("x", "y").alias("key"), E.own_match_key("x", "y").alias("own")).orderBy("line_no").collect()
+    assert rows[0].key == rows[4].key == rows[0].own != rows[1].key and rows[2].key is None
+    assert len(rows[2].own) == len(rows[3].own) == 8 and rows[2].own != rows[3].own
