@@ -25,9 +25,11 @@ KEY = ["file_id", "line_no"]
 AS_OF_YEAR = 2026
 
 
-def _inputs(spark: SparkSession, base_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
+def _inputs(spark: SparkSession, base_dir: str, as_of_year: int = AS_OF_YEAR, leads: DataFrame | None = None) -> DataFrame:
+    """What the rules read of all leads, or of ``leads`` with further columns."""
     t = Tables(spark, base_dir)
-    return R.rule_inputs(E.enrich_rows(R.own_facts(t.leads), t.zip_ref, t.person_cache, t.property_cache), as_of_year)
+    leads = t.leads if leads is None else leads
+    return R.rule_inputs(E.enrich_rows(R.own_facts(leads), t.zip_ref, t.person_cache, t.property_cache), as_of_year)
 
 
 def real_estate_score(spark: SparkSession, base_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -112,20 +114,22 @@ def score_uploaded_file(spark: SparkSession, base_dir: str, as_of_year: int = AS
     files = owners.join(acc, "email", "left").select(
         "file_id", F.lower(F.coalesce("industry", F.lit(""))).alias("industry"),
         F.coalesce("threshold", F.lit(100)).alias("threshold"), F.coalesce("skip_check", F.lit(False)).alias("skip_check"))
-    x = R.solar_score(_inputs(spark, base_dir, as_of_year)).withColumnRenamed("score", "solar_score")
+    checkpoint_root(spark)
+    store = store or scratch_path(spark, f"response-model-{zlib.crc32(base_dir.encode()):08x}")
+    model = MS.stored_models(spark, store, lambda: {"all": M.train_response_model(t.leads)[0]})["all"]
+    # The model reads the leads alone. Applied before the look-ups, its inputs needn't travel through them.
+    x = R.solar_score(_inputs(spark, base_dir, as_of_year, M.with_probability(model, t.leads))).withColumnRenamed("score", "solar_score")
     x = R.real_estate_score(x, name="sale_score").join(files.select("file_id", "industry"), "file_id", "left")
     score = (F.when(F.col("industry").contains("roof"), R.points(R.ROOFING_RULES, base=100))
              .when(F.col("industry").contains("solar"), F.col("solar_score") * 2)
              .otherwise(F.col("sale_score")))
-    checkpoint_root(spark)
     # The scored rows feed the acceptance check, the model labels and the
     # recalibration; a checkpoint stores them once instead of re-running
     # enrichment and rules in every branch.
-    x = x.withColumn("rule_score", F.round(score, 0).cast("int")).checkpoint()
+    x = x.select(*KEY, F.round(score, 0).cast("int").alias("rule_score"), "p", "full_name_missing", "dist_km", "person_matched",
+                 "person_date_of_birth", "currently_lives", "verification_failed").checkpoint()
     good = Q.score_acceptance_check(x.select("file_id", F.col("rule_score").alias("score"))).select("file_id", "good")
-    store = store or scratch_path(spark, f"response-model-{zlib.crc32(base_dir.encode()):08x}")
-    model = MS.stored_models(spark, store, lambda: {"all": M.train_response_model(t.leads)[0]})["all"]
-    x = M.with_probability(model, x.join(good, "file_id", "left"))
+    x = x.join(good, "file_id", "left")
     contact = F.when(F.col("good"), F.col("rule_score") > 100).otherwise(F.coalesce("p", F.lit(0.0)) >= Q.CONTACT_THRESHOLD)
     x = x.withColumn("predicted", F.when(contact, "CONTACT").otherwise("DO_NOT_CONTACT"))
     r = C.recalibrate(x.select(*KEY, F.col("rule_score").alias("score"), "predicted", "good",

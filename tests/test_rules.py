@@ -82,3 +82,18 @@ def test_scored_uploads_carry_the_gate(spark, sf0001):
     assert got.count() == t.leads.join(t.upload_files, "file_id", "left_semi").count()
     rows = got.select("file_id", "passes", "reason", "confidence").distinct().collect()
     assert all(r.passes == (r.reason is None) for r in rows) and len({r.file_id for r in rows}) == len(rows)
+
+
+def test_model_inputs_stay_out_of_lookups(spark, sf0001, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def look_up(leads, *caches):
+        raise Seen(leads.columns)
+
+    monkeypatch.setattr(scoring_jobs.MS, "stored_models", lambda *args: {"all": None})
+    monkeypatch.setattr(scoring_jobs.M, "with_probability", lambda model, rows: rows.withColumn("p", F.lit(0.5)))
+    monkeypatch.setattr(scoring_jobs.E, "enrich_rows", look_up)
+    with pytest.raises(Seen) as seen:
+        scoring_jobs.score_uploaded_file(spark, sf0001)
+    assert "p" in seen.value.args[0]
