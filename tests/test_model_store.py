@@ -44,3 +44,13 @@ def test_industry_of_leads(spark):
     accounts = spark.createDataFrame([("x", " Solar "), ("y", " ")], "email string, industry_type string")
     found = {r.file_id: r.industry for r in MS.with_industry(leads, files, accounts).collect()}
     assert found == {"a": "solar", "b": "other", "c": "other", "d": "other"}
+
+
+def test_models_open_their_own_industry_only(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(MS, "stored_models", lambda *args: {"real estate": None, "solar": None})
+    monkeypatch.setattr(MS, "with_probability", lambda model, rows: rows.withColumn("p", F.lit(0.5)))
+    scored = extra_jobs.batch_scoring(spark, sf0001)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == plan.count("PartitionFilters: [isnotnull(industry") == 2
+    expected = extra_jobs.industry_leads(spark, sf0001).where("industry IN ('real estate', 'solar')").select("file_id", "line_no", "industry")
+    assert sorted(scored.select("file_id", "line_no", "industry").collect()) == sorted(expected.collect())
