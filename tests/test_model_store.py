@@ -3,9 +3,11 @@
 import os
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from leadspark.operators import model_store as MS
+from leadspark.operators import models as M
 from leadspark.plans import extra_jobs
 from leadspark.sources.tables import Tables
 
@@ -54,3 +56,28 @@ def test_models_open_their_own_industry_only(spark, sf0001, monkeypatch):
     assert plan.count("FileScan") == plan.count("PartitionFilters: [isnotnull(industry") == 2
     expected = extra_jobs.industry_leads(spark, sf0001).where("industry IN ('real estate', 'solar')").select("file_id", "line_no", "industry")
     assert sorted(scored.select("file_id", "line_no", "industry").collect()) == sorted(expected.collect())
+
+
+class StandIn:
+    """Takes the place of a trained model and keeps the rows that it is given."""
+
+    def transform(self, rows):
+        self.rows = rows
+        return VectorAssembler(inputCols=["m_year_built", "m_owner_age"], outputCol="probability").transform(rows)
+
+
+def test_leads_are_prepared_once(spark, sf0001):
+    """They stay in place when they get their industry, and models read ready-made features."""
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        leads = extra_jobs.industry_leads(spark, sf0001)
+        assert "BroadcastHashJoin [file_id" in plan(leads)
+    finally:
+        spark.conf.set(setting, before)
+    model, industry = StandIn(), leads.first().industry
+    scored = MS.score_by_industry(MS.split_by_industry(leads), {industry: model})
+    assert scored.count() == leads.where(F.col("industry") == industry).count()
+    assert set(M.FEATURES) <= set(model.rows.columns) and "last_sale_date" not in model.rows.columns
