@@ -2,8 +2,11 @@
 
 import os
 
+import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from leadspark.operators import model_store as MS
@@ -81,3 +84,14 @@ def test_leads_are_prepared_once(spark, sf0001):
     scored = MS.score_by_industry(MS.split_by_industry(leads), {industry: model})
     assert scored.count() == leads.where(F.col("industry") == industry).count()
     assert set(M.FEATURES) <= set(model.rows.columns) and "last_sale_date" not in model.rows.columns
+
+
+def test_models_learn_from_sparse_vectors(spark, sf0001):
+    """A logistic regression predicts the same as with scaled, dense vectors."""
+    leads = MS.split_by_industry(extra_jobs.industry_leads(spark, sf0001).withColumn("industry", F.lit("solar")))
+    model = MS.fit_industry_models(leads)["solar"]
+    labelled = leads.where("inquiry is not null").withColumn("label", (F.col("inquiry") == 1).cast("double"))
+    scaled = Pipeline(stages=[*M.feature_pipeline(), M.response_estimator("logistic")]).fit(labelled)
+    p = [[r.p for r in M.with_probability(m, leads).orderBy(*M.KEY, "p").select("p").collect()] for m in (model, scaled)]
+    assert np.allclose(*p, atol=0.002)
+    assert isinstance(model.transform(leads).first().features, SparseVector)
