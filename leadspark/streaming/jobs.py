incremental_upload_ingest: read cells where they lie

Symptom: reading the ingested cells sent every one of them through a shuffle, only to leave out lines that a later-arriving copy had replaced.
Evidence: with 200,000 lines (10 MB) the job shuffled 100 MB; 70 MB of it were the 2.5 million cells, joined with an empty list of replaced lines.
Fix: replaced lines are counted first and, up to 200,000 of them, sent to the cells; a longer list is still joined by a shuffle.
Effect: at 1 GB of input CPU 4318 -> 3702 s, shuffle 1.07 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 48 -> 36 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 23304 -> 16463 s, shuffle 6.45 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 143 -> 136 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 1 GB of input CPU 4307 -> 4306 s, shuffle 1.07 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 39 -> 36 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadspark.functions.ledger import row_count
+from leadspark.operators.common import bounded_broadcast
 from leadspark.session import DEFAULTS
 from leadspark.sources import upload_lines as U
 
@@ -183,9 +184,13 @@ def _decided(spark: SparkSession, path: str, *outcomes: str) -> DataFrame:
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Cells of the lines that the ingest keeps."""
+    """Cells of the lines that the ingest keeps.
+
+    Lines are replaced only where an upload arrives out of order. As long as
+    these are few, they are sent to the cells, which are read where they lie.
+    """
     replaced = _decided(spark, path, "replaced").select("file_id", "line_no")
-    return _decided(spark, path, "kept").join(replaced, ["file_id", "line_no"], "left_anti") \
+    return _decided(spark, path, "kept").join(bounded_broadcast(replaced), ["file_id", "line_no"], "left_anti") \
         .select("file_id", "line_no", "column_name", "value")
 
 

@@ -59,6 +59,31 @@ def test_ingest_of_an_empty_table(spark):
     assert S.read_cells(spark, out).count() == 0 and S.read_quarantine(spark, out).count() == 0
 
 
+def test_cells_are_read_where_they_lie(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="in-place-")
+    src, out, checkpoint = (os.path.join(root, k) for k in ("source", "lines", "checkpoint"))
+    # Made-up upload lines, one upload without an id; the first copy of a text comes last.
+    batches = [[("f", 0, "name,zip"), ("f", 3, "Ann,07901"), ("f", 4, "Bo,"), (None, 0, "name"), (None, 2, "Cy"), (None, 3, None)],
+               [("f", 1, "Ann,07901"), ("f", 1, "Ann,07901")]]
+    for i, b in enumerate(batches):
+        spark.createDataFrame(b, LINE).write.parquet(os.path.join(src, f"part{i}"))
+        S.start_upload_ingest(spark, os.path.join(src, "*"), out, checkpoint).awaitTermination()
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        few = S.read_cells(spark, out)
+        assert "Exchange hashpartitioning" not in few._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(S, "bounded_broadcast", lambda df: df)  # as for too many replaced lines
+        many = S.read_cells(spark, out)
+        assert "Exchange hashpartitioning" in many._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(few) == rows_of(many) == rows_of(spark.createDataFrame(
+            [("f", 1, "name", "Ann"), ("f", 1, "zip", "07901"), ("f", 4, "name", "Bo"), ("f", 4, "zip", None), (None, 2, "name", "Cy")],
+            few.schema))
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_usage_meter_counts_late_rows_once(spark):
     root = tempfile.mkdtemp(prefix="meter-")
     src = os.path.join(root, "source")
