row_text_tfidf: keep a row per text in memory, not one per term

Symptom: tasks grouped and sorted every term of every lead, each with a copy of the whole text, and spilled once these rows outgrew memory.
Evidence: with 650,000 leads a task held up to 626 MB while it read 5 MB; with 6.5 million leads, six tasks and 4.8 GB of heap, 4,593 MB went to disk.
Fix: a text's terms are counted within its row, and its norm is summed first; a second pass over the text then gives the weights, so no sort is needed.
Effect: at 1 GB of input CPU 831 -> 620 s, shuffle 0.31 -> 0.31 GB, spill 2.63 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 51 -> 27 s, peak JVM execution memory of a task 2773 -> 422 MB; at 6 GB of input CPU 3278 -> 1949 s, shuffle 1.88 -> 1.88 GB, spill 27.02 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 95 -> 50 s, peak JVM execution memory of a task 5679 -> 975 MB; with hot keys, at 1 GB of input CPU 742 -> 526 s, shuffle 0.32 -> 0.32 GB, spill 2.61 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 44 -> 24 s, peak JVM execution memory of a task 2773 -> 422 MB.

@@ -7,7 +7,7 @@ output is expanded back to one set of rows per input row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadspark.operators.common import bounded_broadcast
@@ -27,20 +27,26 @@ def row_text_tfidf(leads: DataFrame, columns: list[str] = TEXT_COLUMNS) -> DataF
 
     Texts cross the network once, to meet their copies. Their terms are then
     counted and weighed where the text lies, as the table of terms, which grows
-    much slower than the leads, is sent to the texts (up to ``MAX_SENT_TERMS``)."""
+    much slower than the leads, is sent to the texts (up to ``MAX_SENT_TERMS``).
+    That is done twice, for a text's norm and for the result, so that a task
+    keeps a row per text but never one per term."""
     checkpoint_root(leads.sparkSession)
     texts = leads.select(*KEY, F.concat_ws(" ", *columns).alias("text"))
     terms = F.regexp_extract_all(F.lower("text"), F.lit(TERM_PATTERN), 0)
     df = texts.select(F.explode(F.array_distinct(terms)).alias("term")).groupBy("term") \
         .agg(F.count(F.lit(1)).alias("df")).checkpoint()
     n_docs = texts.agg(F.count(F.lit(1))).scalar()
-    docs = texts.groupBy(*KEY, "text").agg(F.count(F.lit(1)).alias("_mult"))
-    tf = docs.select(*KEY, "text", "_mult", F.explode(terms).alias("term")) \
-        .groupBy(*KEY, "text", "_mult", "term").agg(F.count(F.lit(1)).alias("tf"))
-    j = tf.join(bounded_broadcast(df, MAX_SENT_TERMS), "term")
+    known = bounded_broadcast(df, MAX_SENT_TERMS)
+    tf = F.size("terms") - F.size(F.array_remove("terms", F.col("term")))
     w = F.col("tf") * (F.log((1 + n_docs) / (1 + F.col("df"))) + 1)
-    j = j.withColumn("_w", w)
-    doc = Window.partitionBy(*KEY, "text")
-    j = j.withColumn("weight", F.col("_w") / F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(doc)))
+
+    def weighed(docs: DataFrame) -> DataFrame:
+        """A row per text and distinct term, with its weight ``_w`` before scaling."""
+        found = docs.withColumn("terms", terms).select("*", F.explode(F.array_distinct("terms")).alias("term"))
+        return found.withColumn("tf", tf).drop("terms").join(known, "term").withColumn("_w", w)
+
+    docs = texts.groupBy(*KEY, "text").agg(F.count(F.lit(1)).alias("_mult"))
+    normed = weighed(docs).groupBy(*KEY, "text", "_mult").agg(F.sqrt(F.sum(F.col("_w") * F.col("_w"))).alias("norm"))
+    j = weighed(normed).withColumn("weight", F.col("_w") / F.col("norm"))
     j = j.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_mult").cast("int"))))
     return j.select(*KEY, "term", F.col("weight").cast("double"))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
+import re
 import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -15,6 +18,8 @@ from leadspark.operators import textsim as TS
 from leadspark.plans import extra_jobs, scoring_jobs
 from leadspark.sources.tables import Tables
 
+from tests.conftest import rows_of
+
 
 @pytest.fixture
 def large(spark):
@@ -31,6 +36,31 @@ def test_texts_are_shuffled_once(sf0001, spark, large):
     assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
 
 
+def test_tasks_keep_texts_not_their_terms(sf0001, spark, large):
+    """Sorting or grouping by term would hold several long rows for every text."""
+    plan = large(TS.row_text_tfidf(Tables(spark, sf0001).leads))
+    assert "Sort" not in plan and "Window" not in plan
+    assert not re.search(r"HashAggregate\(keys=\[[^]]*text#\d+[^]]*term#", plan)
+
+
+def test_weights_of_odd_texts(spark, monkeypatch):
+    # Made-up leads: repeated words, a row that comes twice, one key with two texts, missing keys and texts.
+    rows = [("f", 1, "Ann ann ANN Lee", "1 Oak St"), ("f", 2, "Lee", None), ("f", 2, "Lee", None), ("f", 3, "Bo Ray", "9 Élan Way"),
+            ("f", 3, "Ray Bo", "9 Élan Way"), (None, None, "Lee Ray", "Oak"), (None, None, "Lee Ray", "Oak"), ("f", 4, None, None),
+            ("f", 5, "", "- 7"), ("g", 1, None, "Oak Oak")]
+    leads = spark.createDataFrame(rows, "file_id string, line_no long, name string, street string")
+    docs = [(f, n, Counter(re.findall(r"\w{2,}", " ".join(x for x in text if x is not None).lower()))) for f, n, *text in rows]
+    df = Counter(t for *_, terms in docs for t in terms)
+    want = []
+    for f, n, terms in docs:
+        w = {t: tf * (math.log((1 + len(docs)) / (1 + df[t])) + 1) for t, tf in terms.items()}
+        want += [(f, n, t, x / math.hypot(*w.values())) for t, x in w.items()]
+    want = rows_of(spark.createDataFrame(want, "file_id string, line_no long, term string, weight double"))
+    assert rows_of(TS.row_text_tfidf(leads, ["name", "street"])) == want
+    monkeypatch.setattr(TS, "MAX_SENT_TERMS", 0)
+    assert rows_of(TS.row_text_tfidf(leads, ["name", "street"])) == want
+
+
 def test_clustered_leads_stay_in_place(sf0001, spark, large):
     plan = large(M.file_kmeans(Tables(spark, sf0001).leads, iterations=1))
     assert "SortMergeJoin" not in plan
